@@ -1,0 +1,80 @@
+"""Results written per micro-batch: replace-on-replay writes and the views over them.
+
+A result folder holds one sub-folder per micro-batch, ``batch_id=<n>``. A batch
+is written by replacing its sub-folder, so writing the same batch twice leaves
+one copy. Three views read such a folder:
+
+* ``read_all`` - every row of every batch (append-only results);
+* ``read_latest`` - per key, the row of the newest batch (upserted results);
+* ``read_newest_batch`` - the rows of the newest batch only (whole snapshots).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH_COLUMN = "batch_id"
+
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def batch_path(folder: str, batch_id: int) -> str:
+    return f"{folder.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int,
+                partition_by: Sequence[str] = ()) -> None:
+    """Replace micro-batch ``batch_id``'s rows in ``folder`` with ``df``."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(folder, batch_id))
+
+
+def batch_written(spark: SparkSession, folder: str, batch_id: int, schema: T.StructType) -> bool:
+    """Whether micro-batch ``batch_id`` has already been written to ``folder``."""
+    try:
+        spark.read.schema(schema).parquet(batch_path(folder, batch_id) + "/_SUCCESS")
+        return True
+    except Exception as err:  # the path does not exist
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return False
+        raise
+
+
+def init_folder(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """Create ``folder`` with an empty batch -1 so its views read before any data arrives."""
+    empty = spark.createDataFrame([], schema)
+    write_batch(empty, folder, -1)
+
+
+def read_all(spark: SparkSession, folder: str, schema: T.StructType,
+             before: int | None = None) -> DataFrame:
+    """All rows of all batches (only batches before ``before`` when given)."""
+    df = spark.read.schema(_with_batch(schema)).option("basePath", folder).parquet(folder)
+    if before is not None:
+        df = df.where(F.col(BATCH_COLUMN) < before)
+    return df
+
+
+def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
+                before: int | None = None) -> DataFrame:
+    """Per key, the row written by the newest batch: the current state of an upserted result."""
+    df = read_all(spark, folder, schema, before)
+    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
+    return (df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+            .select(*[f.name for f in schema.fields]))
+
+
+def read_newest_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of the newest batch: the current version of a result replaced whole."""
+    df = read_all(spark, folder, schema)
+    newest = df.agg(F.max(BATCH_COLUMN).alias("_newest"))
+    return (df.join(F.broadcast(newest), F.col(BATCH_COLUMN) == F.col("_newest"), "left_semi")
+            .select(*[f.name for f in schema.fields]))
