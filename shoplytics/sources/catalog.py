@@ -1,4 +1,11 @@
-"""Managed catalog tables: replace a table whole, read it back."""
+"""Catalog tables: replace a table whole, append to one, read it back.
+
+Tables are Parquet files at ``<root>/<name>`` registered in the session's
+catalog; ``root`` defaults to the session's warehouse folder (with the usual
+``<database>.db`` level outside the default database). Giving the location
+explicitly means a table can be replaced again from a new session even when
+the catalog forgot it, as an in-memory catalog does.
+"""
 
 from __future__ import annotations
 
@@ -7,25 +14,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Drop and rewrite the managed table ``name`` with ``df``; returns the table.
+def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Where table ``name`` of the current database keeps its files."""
+    if root is None:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        database = spark.catalog.currentDatabase()
+        if database != "default":
+            root = f"{root}/{database}.db"
+    return f"{root.rstrip('/')}/{name}"
+
+
+def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
+                  root: str | None = None) -> DataFrame:
+    """Drop and rewrite table ``name`` with ``df``; returns the table as now stored.
 
     The table is replaced whole, whatever the session's partition overwrite
     mode, so a rerun on the same input leaves the same table.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    spark = df.sparkSession
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .option("path", table_location(spark, name, root)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
-def append_table(df: DataFrame, name: str) -> DataFrame:
-    """Append ``df`` to the managed table ``name``, creating it if needed."""
-    df.write.mode("append").saveAsTable(name)
-    return df.sparkSession.table(name)
+    return spark.table(name)
 
 
-def table_row_count(spark: SparkSession, name: str):
-    """The row count of a managed table as a one-row DataFrame (computed by Spark)."""
-    return spark.table(name).groupBy().count()
+def append_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Append ``df`` to table ``name``, creating it if needed; returns the table."""
+    spark = df.sparkSession
+    df.write.mode("append").option("path", table_location(spark, name, root)).saveAsTable(name)
+    return spark.table(name)
