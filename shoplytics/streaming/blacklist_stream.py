@@ -36,6 +36,7 @@ BATCH_SECONDS = 2
 BANS = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("banned_from", T.TimestampType()),
+    T.StructField("ban_batch", T.LongType()),
 ])
 COUNTS = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("user_id", T.StringType()),
@@ -54,11 +55,20 @@ def settle(clicks: DataFrame, prior_bans: DataFrame, prior_counts: DataFrame,
            threshold: int = DEFAULT_THRESHOLD, seconds: int = BATCH_SECONDS) -> tuple[DataFrame, DataFrame]:
     """Admitted clicks and new bans of one micro-batch.
 
-    ``clicks`` are parsed clicks with a ``lb`` (logical batch) column;
-    ``prior_bans`` the users banned before; ``prior_counts`` the admitted
-    clicks per (day, user, ad) before. Returns (admitted, new_bans).
+    ``clicks`` are parsed clicks with an ``lb`` (logical batch) column.
+    ``prior_bans`` holds the users banned before, with the logical batch
+    after which each ban took effect (``ban_batch``, null for users banned
+    before the stream). ``prior_counts`` holds admitted clicks per
+    (day, user, ad) before. Returns (admitted, new_bans).
     """
-    open_clicks = clicks.join(prior_bans.select("user_id"), "user_id", "left_anti")
+    judged = (clicks.join(prior_bans.select("user_id", "ban_batch", F.lit(True).alias("_banned")),
+                          "user_id", "left")
+              .where(F.col("_banned").isNull()
+                     | (F.col("ban_batch").isNotNull() & (F.col("lb") <= F.col("ban_batch")))))
+    # Clicks of users banned in an earlier micro-batch but inside their last
+    # admitted logical batch are admitted; those users need no new ban.
+    open_clicks = judged.where(F.col("_banned").isNull()).drop("ban_batch", "_banned")
+    late_admitted = judged.where(F.col("_banned").isNotNull()).select(*AD_CLICK_COLUMNS)
     per_batch = open_clicks.groupBy("day", "user_id", "ad_id", "lb").agg(F.count(F.lit(1)).alias("n"))
     # Rows per group are bounded by the logical batches in the micro-batch.
     w = (Window.partitionBy("day", "user_id", "ad_id").orderBy("lb")
@@ -67,13 +77,14 @@ def settle(clicks: DataFrame, prior_bans: DataFrame, prior_counts: DataFrame,
                               ["day", "user_id", "ad_id"], "left")
                .withColumn("total", F.coalesce(F.col("before"), F.lit(0)) + F.sum("n").over(w)))
     ban_batch = (running.where(F.col("total") > threshold)
-                 .groupBy("user_id").agg(F.min("lb").alias("ban_lb")))
+                 .groupBy("user_id").agg(F.min("lb").alias("ban_batch")))
     admitted = (open_clicks.join(ban_batch, "user_id", "left")
-                .where(F.col("ban_lb").isNull() | (F.col("lb") <= F.col("ban_lb")))
-                .select(*AD_CLICK_COLUMNS))
+                .where(F.col("ban_batch").isNull() | (F.col("lb") <= F.col("ban_batch")))
+                .select(*AD_CLICK_COLUMNS)
+                .unionByName(late_admitted))
     span = F.lit(seconds * 1_000_000).cast("bigint")
-    new_bans = ban_batch.select("user_id",
-                                F.timestamp_micros((F.col("ban_lb") + 1) * span).alias("banned_from"))
+    new_bans = ban_batch.select(
+        "user_id", F.timestamp_micros((F.col("ban_batch") + 1) * span).alias("banned_from"), "ban_batch")
     return admitted, new_bans
 
 
@@ -88,7 +99,8 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
     spark = log.sparkSession
     for name, schema in (("admitted", AD_CLICK), ("bans", BANS), ("counts", COUNTS)):
         batches.init_folder(spark, folders.out(name), schema)
-    initial = banned.select("user_id").where(F.col("user_id").isNotNull())
+    initial = (banned.where(F.col("user_id").isNotNull())
+               .select("user_id", F.lit(None).cast("bigint").alias("ban_batch")))
 
     def handle(df: DataFrame, batch_id: int) -> None:
         # Admitted clicks are written last; once they are there the batch is
@@ -98,7 +110,8 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
         clicks = (df.where(reject_reason("value").isNull())
                   .select("record_id", *click_columns("value"), logical_batch(seconds=seconds).alias("lb")))
         prior_bans = initial.unionByName(
-            batches.read_all(spark, folders.out("bans"), BANS, before=batch_id).select("user_id"))
+            batches.read_all(spark, folders.out("bans"), BANS, before=batch_id)
+            .select("user_id", "ban_batch"))
         prior_counts = (batches.read_all(spark, folders.out("counts"), COUNTS, before=batch_id)
                         .groupBy("day", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks")))
         admitted, new_bans = settle(clicks, prior_bans, prior_counts, threshold, seconds)
