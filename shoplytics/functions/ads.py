@@ -1,4 +1,10 @@
-"""Ad-click messages: ``ts,area,city,userId,adsId`` lines to typed clicks and back."""
+"""Ad-click messages: ``ts,area,city,userId,adsId`` lines to typed clicks and back.
+
+``parses`` decides with one anchored pattern and one number check, so the
+filter that keeps readable messages stays cheap even when the optimizer
+moves it ahead of the parsing projection; ``click_columns`` then splits each
+kept message once (Spark shares the split among the output columns).
+"""
 
 from __future__ import annotations
 
@@ -9,46 +15,53 @@ from shoplytics.functions.timeparts import minute_start, utc_day, utc_hour_minut
 
 # The first field: epoch milliseconds written as a decimal integer.
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+# A readable message: a decimal integer, then at least four more comma-separated fields.
+READABLE_MESSAGE = r"^[+-]?[0-9]+(,[^,]*){4}"
 # Instants Spark timestamps can hold: years 0001 to 9999.
 MIN_MILLIS = -62_135_596_800_000
 MAX_MILLIS = 253_402_300_799_999
 FIELD_COUNT = 5
 
 
-def message_fields(value: Column | str = "value") -> Column:
-    """The message split at every comma; trailing empty fields are kept."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.split(v, ",", -1)
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def message_millis(fields: Column) -> Column:
-    """Epoch milliseconds of the first field, or null when it is no decimal integer."""
-    first = F.get(fields, 0)
+def message_millis(value: Column | str = "value") -> Column:
+    """Epoch milliseconds of the first field when it is a decimal integer in range, else null."""
+    first = F.substring_index(_col(value), ",", 1)
     millis = F.when(first.rlike(DECIMAL_INTEGER), first.try_cast("bigint"))
     return F.when(millis.between(MIN_MILLIS, MAX_MILLIS), millis)
 
 
+def parses(value: Column | str = "value") -> Column:
+    """Whether a message parses: not null, five or more fields, a readable time."""
+    v = _col(value)
+    first = F.substring_index(v, ",", 1)
+    return (v.isNotNull() & v.rlike(READABLE_MESSAGE)
+            & first.try_cast("bigint").between(MIN_MILLIS, MAX_MILLIS))
+
+
 def reject_reason(value: Column | str = "value") -> Column:
     """Why a message cannot be parsed, or null when it parses.
 
     'null_value', else 'too_few_fields' (fewer than five), else 'bad_timestamp'.
     Extra fields are allowed.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    fields = message_fields(v)
+    v = _col(value)
     return (F.when(v.isNull(), F.lit("null_value"))
-            .when(F.size(fields) < FIELD_COUNT, F.lit("too_few_fields"))
-            .when(message_millis(fields).isNull(), F.lit("bad_timestamp")))
+            .when(F.size(F.split(v, ",", -1)) < FIELD_COUNT, F.lit("too_few_fields"))
+            .when(message_millis(v).isNull(), F.lit("bad_timestamp")))
 
 
 def click_columns(value: Column | str = "value") -> list[Column]:
-    """Typed click columns of a message: click_ts, day, minute, area, city, user_id, ad_id.
+    """Typed click columns of a message that parses: click_ts, day, minute, area, city, user_id, ad_id.
 
-    Only meaningful for messages whose ``reject_reason`` is null. Day and minute
-    are UTC; the other fields are taken verbatim.
+    Day and minute are UTC; the other fields are taken verbatim.
     """
-    fields = message_fields(value)
-    millis = message_millis(fields)
+    v = _col(value)
+    millis = F.substring_index(v, ",", 1).cast("bigint")
+    fields = F.split(v, ",", -1)
     return [
         F.timestamp_millis(millis).alias("click_ts"),
         utc_day(millis).alias("day"),
@@ -62,8 +75,7 @@ def click_columns(value: Column | str = "value") -> list[Column]:
 
 def click_minute(click_ts: Column | str = "click_ts") -> Column:
     """The instant the UTC minute of a click starts."""
-    ts = F.col(click_ts) if isinstance(click_ts, str) else click_ts
-    return minute_start(F.unix_millis(ts))
+    return minute_start(F.unix_millis(_col(click_ts)))
 
 
 def encode_message(click_ts: str = "click_ts", fields=("area", "city", "user_id", "ad_id")) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.ads import click_columns, encode_message, reject_reason
+from shoplytics.functions.ads import click_columns, encode_message, parses, reject_reason
 from shoplytics.schemas import AD_CLICK_COLUMNS
 
 
@@ -20,14 +20,13 @@ def parse_ad_clicks(log: DataFrame) -> DataFrame:
     fields and its first field is a decimal integer of epoch milliseconds.
     Extra fields are ignored; repeats under new record ids stay.
     """
-    return (log.where(reject_reason("value").isNull())
-            .select("record_id", *click_columns("value")))
+    return log.where(parses()).select("record_id", *click_columns())
 
 
 def quarantine_ad_lines(log: DataFrame) -> DataFrame:
     """The messages that do not parse, with the reason."""
-    return (log.select("record_id", "arrival_ts", "value", reject_reason("value").alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return (log.where(~parses())
+            .select("record_id", "arrival_ts", "value", reject_reason().alias("reason")))
 
 
 def parse_ad_clicks_strict(log: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def parse_ad_clicks_strict(log: DataFrame) -> DataFrame:
         row = bad[0]
         raise MalformedMessage(
             f"record {row['record_id']} does not parse ({row['reason']}): {row['value']!r}")
-    return log.select("record_id", *click_columns("value")).select(*AD_CLICK_COLUMNS)
+    return log.select("record_id", *click_columns()).select(*AD_CLICK_COLUMNS)
 
 
 def encode_ad_clicks(clicks: DataFrame) -> DataFrame:

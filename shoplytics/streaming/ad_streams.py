@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplytics.functions.ads import click_columns, click_minute, reject_reason
+from shoplytics.functions.ads import click_columns, click_minute, parses, reject_reason
 from shoplytics.functions.timeparts import instant_hour_minute, utc_day
 from shoplytics.operators import ad_analytics
 from shoplytics.schemas import AD_CLICK, AD_CLICK_COLUMNS
@@ -69,7 +69,7 @@ def _start(df: DataFrame, handler, folders: StreamFolders, trigger: dict, name:
 
 def parse_stream(log: DataFrame) -> DataFrame:
     """Typed clicks of a raw log stream; unreadable messages dropped."""
-    return log.where(reject_reason("value").isNull()).select("record_id", *click_columns("value"))
+    return log.where(parses()).select("record_id", *click_columns())
 
 
 def admitted_stream(log: DataFrame, banned: DataFrame) -> DataFrame:
@@ -86,12 +86,12 @@ def start_ingest(log: DataFrame, folders: StreamFolders, trigger: dict) -> Strea
     batches.init_folder(spark, folders.out("quarantine"), QUARANTINE)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        judged = df.select("record_id", "arrival_ts", "value",
-                           reject_reason("value").alias("reason")).persist()
+        judged = df.select("record_id", "arrival_ts", "value", parses().alias("ok")).persist()
         try:
-            clicks = judged.where(F.col("reason").isNull()).select("record_id", *click_columns("value"))
+            clicks = judged.where(F.col("ok")).select("record_id", *click_columns())
             batches.write_batch(clicks, folders.out("clicks"), batch_id)
-            batches.write_batch(judged.where(F.col("reason").isNotNull()),
+            batches.write_batch(judged.where(~F.col("ok"))
+                                .select("record_id", "arrival_ts", "value", reject_reason().alias("reason")),
                                 folders.out("quarantine"), batch_id)
         finally:
             judged.unpersist()

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplytics.functions.ads import click_columns, reject_reason
+from shoplytics.functions.ads import click_columns, parses
 from shoplytics.operators.ad_analytics import DEFAULT_THRESHOLD
 from shoplytics.schemas import AD_CLICK, AD_CLICK_COLUMNS
 from shoplytics.streaming import batches
@@ -107,8 +107,8 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
         # complete, and a replay must not publish them again under new files.
         if batches.batch_written(spark, folders.out("admitted"), batch_id, AD_CLICK):
             return
-        clicks = (df.where(reject_reason("value").isNull())
-                  .select("record_id", *click_columns("value"), logical_batch(seconds=seconds).alias("lb")))
+        clicks = (df.where(parses())
+                  .select("record_id", *click_columns(), logical_batch(seconds=seconds).alias("lb")))
         prior_bans = initial.unionByName(
             batches.read_all(spark, folders.out("bans"), BANS, before=batch_id)
             .select("user_id", "ban_batch"))

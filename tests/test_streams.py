@@ -33,8 +33,12 @@ def split_table(src: str, name: str, sort_column: str, parts: int) -> list[pa.Ta
 
 
 def write_parts(folder: str, name: str, tables, first: int = 0):
+    """Write the parts as files the file source picks up in order (by modification time)."""
+    base = 1_700_000_000
     for i, t in enumerate(tables):
-        pq.write_table(t, os.path.join(folder, f"{name}-{first + i:03d}.parquet"))
+        path = os.path.join(folder, f"{name}-{first + i:03d}.parquet")
+        pq.write_table(t, path)
+        os.utime(path, (base + first + i, base + first + i))
 
 
 def finish(q):
