@@ -41,7 +41,7 @@ ENTRIES = T.StructType([
 ENTRY_KEYS = ["hash_key", "field"]
 PANES = T.StructType([
     T.StructField("ad_id", T.StringType()), T.StructField("pane_start", T.TimestampType()),
-    T.StructField("clicks", T.LongType()),
+    T.StructField("clicks", T.LongType()), T.StructField("pane_hour", T.LongType()),
 ])
 PANE_KEYS = ["ad_id", "pane_start"]
 PANE_SECONDS = 6
@@ -119,18 +119,22 @@ def start_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict,
     partial set, and its served top-ads entry is replaced.
     """
     spark = clicks.sparkSession
-    batches.init_folder(spark, folders.out("totals"), TOTALS)
+    batches.init_folder(spark, folders.out("totals"), TOTALS, partition_by=["day"])
     if rank_top_ads:
         batches.init_folder(spark, folders.out("top_ads"), ENTRIES)
     running = clicks.groupBy(*TOTAL_KEYS).agg(F.count(F.lit(1)).alias("clicks"))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("totals"), batch_id)
+        # Totals are stored per day, so re-ranking reads only the days touched.
+        batches.write_batch(changed, folders.out("totals"), batch_id, partition_by=["day"])
         if not rank_top_ads:
             return
         touched = changed.select("day", "area").distinct()
+        days = [r.day for r in changed.select("day").distinct().collect()]  # days of one micro-batch
+        if not days:
+            return
         current = batches.read_latest(spark, folders.out("totals"), TOTALS, TOTAL_KEYS,
-                                      before=batch_id + 1)
+                                      before=batch_id + 1, where=F.col("day").isin(days))
         area_totals = (current.join(touched, ["day", "area"], "left_semi")
                        .groupBy("day", "area", "ad_id").agg(F.sum("clicks").alias("clicks")))
         entries = ad_analytics.area_top_ad_entries(ad_analytics.rank_area_ads(area_totals, top_n))
@@ -160,25 +164,35 @@ def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
     and replaces the whole served snapshot, so ads gone quiet disappear.
     """
     spark = clicks.sparkSession
-    batches.init_folder(spark, folders.out("panes"), PANES)
+    batches.init_folder(spark, folders.out("panes"), PANES, partition_by=["pane_hour"])
     batches.init_folder(spark, folders.out("last_hour"), ENTRIES)
     lateness = f"{minutes * 60 + PANE_SECONDS} seconds"
     panes = (clicks.withWatermark("click_ts", lateness)
              .groupBy("ad_id", F.window("click_ts", f"{PANE_SECONDS} seconds").alias("pane"))
              .agg(F.count(F.lit(1)).alias("clicks"))
-             .select("ad_id", F.col("pane.start").alias("pane_start"), "clicks"))
+             .select("ad_id", F.col("pane.start").alias("pane_start"), "clicks",
+                     F.floor(F.unix_seconds(F.col("pane.start")) / 3600).cast("bigint").alias("pane_hour")))
+    newest_pane: dict[str, int] = {}
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("panes"), batch_id)
-        current = batches.read_latest(spark, folders.out("panes"), PANES, PANE_KEYS,
-                                      before=batch_id + 1)
-        # One scalar: the end of the newest pane.
-        newest = current.agg(F.max(F.unix_millis("pane_start"))).first()[0]
-        if newest is None:
+        # Panes are stored per hour, so a refresh reads only the hours it shows.
+        batches.write_batch(changed, folders.out("panes"), batch_id, partition_by=["pane_hour"])
+        # One scalar: the newest pane start, from this batch and the ones before.
+        seen = changed.agg(F.max(F.unix_millis("pane_start"))).first()[0]
+        if "ms" not in newest_pane:
+            newest_pane["ms"] = batches.read_all(spark, folders.out("panes"), PANES, before=batch_id).agg(
+                F.max(F.unix_millis("pane_start"))).first()[0]
+        candidates = [v for v in (seen, newest_pane["ms"]) if v is not None]
+        if not candidates:
             return
-        end = F.timestamp_millis(F.lit(newest + PANE_SECONDS * 1000))
-        recent = current.where((F.col("pane_start") >= end - F.expr(f"INTERVAL {minutes} MINUTES"))
-                               & (F.col("pane_start") < end))
+        newest = newest_pane["ms"] = max(candidates)
+        end_ms = newest + PANE_SECONDS * 1000
+        start_ms = end_ms - minutes * 60_000
+        hours = F.col("pane_hour").between(start_ms // 3_600_000, end_ms // 3_600_000)
+        current = batches.read_latest(spark, folders.out("panes"), PANES, PANE_KEYS,
+                                      before=batch_id + 1, where=hours)
+        recent = current.where((F.unix_millis("pane_start") >= start_ms)
+                               & (F.unix_millis("pane_start") < end_ms))
         per_minute = (recent.groupBy("ad_id", click_minute("pane_start").alias("minute"))
                       .agg(F.sum("clicks").alias("clicks"))
                       .withColumn("label", instant_hour_minute(F.col("minute"))))

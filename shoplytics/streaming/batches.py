@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,25 +48,38 @@ def batch_written(spark: SparkSession, folder: str, batch_id: int, schema: T.Str
         raise
 
 
-def init_folder(spark: SparkSession, folder: str, schema: T.StructType) -> None:
-    """Create ``folder`` with an empty batch -1 so its views read before any data arrives."""
+def init_folder(spark: SparkSession, folder: str, schema: T.StructType,
+                partition_by: Sequence[str] = ()) -> None:
+    """Create ``folder`` with an empty batch -1 so its views read before any data arrives.
+
+    ``partition_by`` must match the later batches, so the folder keeps one layout.
+    """
     empty = spark.createDataFrame([], schema)
-    write_batch(empty, folder, -1)
+    write_batch(empty, folder, -1, partition_by)
 
 
 def read_all(spark: SparkSession, folder: str, schema: T.StructType,
-             before: int | None = None) -> DataFrame:
-    """All rows of all batches (only batches before ``before`` when given)."""
+             before: int | None = None, where: Column | None = None) -> DataFrame:
+    """All rows of all batches (only batches before ``before`` when given).
+
+    ``where`` filters the rows; on a column the batches were partitioned by,
+    it prunes whole folders.
+    """
     df = spark.read.schema(_with_batch(schema)).option("basePath", folder).parquet(folder)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)
+    if where is not None:
+        df = df.where(where)
     return df
 
 
 def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
-                before: int | None = None) -> DataFrame:
-    """Per key, the row written by the newest batch: the current state of an upserted result."""
-    df = read_all(spark, folder, schema, before)
+                before: int | None = None, where: Column | None = None) -> DataFrame:
+    """Per key, the row written by the newest batch: the current state of an upserted result.
+
+    ``where`` must only use key columns, so that it selects whole keys.
+    """
+    df = read_all(spark, folder, schema, before, where)
     w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
     return (df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
             .select(*[f.name for f in schema.fields]))

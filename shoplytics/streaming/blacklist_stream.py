@@ -97,8 +97,9 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
     before the stream starts.
     """
     spark = log.sparkSession
-    for name, schema in (("admitted", AD_CLICK), ("bans", BANS), ("counts", COUNTS)):
-        batches.init_folder(spark, folders.out(name), schema)
+    batches.init_folder(spark, folders.out("admitted"), AD_CLICK)
+    batches.init_folder(spark, folders.out("bans"), BANS)
+    batches.init_folder(spark, folders.out("counts"), COUNTS, partition_by=["day"])
     initial = (banned.where(F.col("user_id").isNotNull())
                .select("user_id", F.lit(None).cast("bigint").alias("ban_batch")))
 
@@ -112,14 +113,17 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
         prior_bans = initial.unionByName(
             batches.read_all(spark, folders.out("bans"), BANS, before=batch_id)
             .select("user_id", "ban_batch"))
-        prior_counts = (batches.read_all(spark, folders.out("counts"), COUNTS, before=batch_id)
+        # Counts are stored per day; only the days this micro-batch touches are read.
+        days = [r.day for r in clicks.select("day").distinct().collect()]
+        prior_counts = (batches.read_all(spark, folders.out("counts"), COUNTS, before=batch_id,
+                                         where=F.col("day").isin(days))
                         .groupBy("day", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks")))
         admitted, new_bans = settle(clicks, prior_bans, prior_counts, threshold, seconds)
         admitted = admitted.persist()
         try:
             batches.write_batch(new_bans, folders.out("bans"), batch_id)
             counts = admitted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-            batches.write_batch(counts, folders.out("counts"), batch_id)
+            batches.write_batch(counts, folders.out("counts"), batch_id, partition_by=["day"])
             batches.write_batch(admitted, folders.out("admitted"), batch_id)
         finally:
             admitted.unpersist()
