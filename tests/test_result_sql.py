@@ -6,7 +6,7 @@ from importlib import resources
 
 import pytest
 
-from shoplytics.plans import reference_sql
+from shoplytics.plans import result_sql
 from tests.compare import assert_same_rows, data_folder
 
 PLAN_MODULES = ["action_reports", "ad_reports", "stream_jobs", "table_jobs", "text_reports"]
@@ -24,6 +24,6 @@ def job(name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql(spark, name, scale):
     folder = data_folder(scale)
-    assert_same_rows(job(name)(spark, folder), folder, reference_sql(name))
+    assert_same_rows(job(name)(spark, folder), folder, result_sql(name))

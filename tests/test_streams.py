@@ -92,7 +92,7 @@ def test_last_hour_stream_uses_the_newest_pane(spark):
 
 
 def simulate_blacklist(records, banned, threshold, seconds=2):
-    """Step-by-step reference: one logical batch at a time, in arrival order."""
+    """Step-by-step model of the loop: one logical batch at a time, in arrival order."""
     by_batch = defaultdict(list)
     for arrival, day, user, ad in records:
         by_batch[int(arrival.timestamp() // seconds)].append((day, user, ad))
