@@ -9,24 +9,15 @@ from pyspark.sql import functions as F
 def percent_text(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a percentage with two decimals, e.g. ``'12.34%'``.
 
-    Rounding is half to even on the exact ratio: the value is worked out in
-    integer hundredths of a percent, so 1/32 gives ``'3.12%'`` and 1/8 gives
-    ``'12.50%'``. Both arguments are non-negative counts; a zero denominator
-    gives null.
+    Rounding is half to even on the exact ratio, so 1/32 gives ``'3.12%'`` and
+    1/8 gives ``'12.50%'``. The ratio is a decimal with 16 places, which keeps
+    ties exact and cannot fake one for counts below 10**13; a count of 10**15
+    or more fails the cast rather than round wrongly. A zero denominator gives
+    null.
     """
-    scaled = numerator.cast("decimal(38,0)") * F.lit(10000)
-    den = denominator.cast("decimal(38,0)")
-    rest = F.pmod(scaled, den)
-    quotient = ((scaled - rest) / den).cast("decimal(38,0)")
-    rounded = (F.when(rest * F.lit(2) > den, quotient + F.lit(1))
-               .when((rest * F.lit(2) == den) & (F.pmod(quotient, F.lit(2)) == F.lit(1)),
-                     quotient + F.lit(1))
-               .otherwise(quotient)).cast("decimal(38,0)")
-    hundredths = F.pmod(rounded, F.lit(100))
-    whole = ((rounded - hundredths) / F.lit(100)).cast("decimal(38,0)")
-    text = F.concat(whole.cast("string"), F.lit("."),
-                    F.lpad(hundredths.cast("int").cast("string"), 2, "0"), F.lit("%"))
-    return F.when(denominator > F.lit(0), text)
+    ratio = ((numerator.cast("decimal(17,0)") * F.lit(100)).cast("decimal(17,0)")
+             / denominator.cast("decimal(15,0)"))
+    return F.when(denominator > F.lit(0), F.concat(F.bround(ratio, 2).cast("string"), F.lit("%")))
 
 
 def json_pairs(entries: Column, key_field: str, value_field: str) -> Column:

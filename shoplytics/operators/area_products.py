@@ -21,40 +21,44 @@ def _city_clicks(actions: DataFrame, cities: DataFrame, products: DataFrame) ->
             .agg(F.count(F.lit(1)).alias("city_clicks")))
 
 
-def share_remark(entries: Column, total: Column, other_label: str = OTHER_LABEL) -> Column:
-    """``'A:50.00%, B:30.00%, 其他:20.00%'`` from the leading (name, clicks) entries and the total.
+def share_remark(leaders: list[tuple[Column, Column]], total: Column,
+                 other_label: str = OTHER_LABEL) -> Column:
+    """``'A:50.00%, B:30.00%, 其他:20.00%'`` from the leading (name, clicks) pairs and the total.
 
-    The rest is the total minus the listed clicks, so shares never go negative.
+    Pairs whose name is null are skipped. The rest is the total minus the
+    listed clicks, so shares never go negative.
     """
-    listed = F.aggregate(entries, F.lit(0).cast("bigint"), lambda acc, e: acc + e["clicks"])
-    parts = F.transform(entries, lambda e: F.concat(e["name"], F.lit(":"),
-                                                    percent_text(e["clicks"], total)))
+    parts, listed = [], F.lit(0).cast("bigint")
+    for name, clicks in leaders:
+        parts.append(F.when(name.isNotNull(),
+                            F.concat(name, F.lit(":"), percent_text(clicks, total))))
+        listed = listed + F.when(name.isNotNull(), clicks).otherwise(F.lit(0))
     rest = F.concat(F.lit(other_label + ":"), percent_text(total - listed, total))
-    return F.array_join(F.concat(parts, F.array(rest)), ", ")
+    return F.concat_ws(", ", *parts, rest)
 
 
-def _leading_cities(per_city: DataFrame, top_cities: int) -> DataFrame:
-    """The ``top_cities`` leading cities of each (area, product name), as a sorted list.
+def _product_remarks(per_city: DataFrame, top_cities: int, other_label: str) -> DataFrame:
+    """Per (area, product name): click_count and the remark, in one pass over the city counts.
 
-    Cities rank by clicks, ties by name. At most ``top_cities`` rows per group
-    survive the window limit, so the collected list is bounded.
+    A group holds one row per city of its area, so the window over it is
+    small whatever the click volume. The group's first row (most clicks,
+    ties by name) carries the total and, by looking ahead, the next cities.
     """
-    w = Window.partitionBy("area", "product_name").orderBy(F.desc("city_clicks"), F.asc("city_name"))
-    return (per_city.withColumn("pos", F.row_number().over(w))
-            .where(F.col("pos") <= top_cities)
-            .groupBy("area", "product_name")
-            .agg(F.sort_array(F.collect_list(F.struct(
-                F.col("pos"), F.col("city_name").alias("name"),
-                F.col("city_clicks").alias("clicks")))).alias("entries")))
-
-
-def _with_remark(totals: DataFrame, per_city: DataFrame, top_cities: int,
-                 other_label: str) -> DataFrame:
-    leading = _leading_cities(per_city, top_cities)
-    return (totals.join(leading, ["area", "product_name"], "inner")
-            .withColumn("city_remark",
-                        share_remark(F.col("entries"), F.col("click_count"), other_label))
-            .drop("entries"))
+    group = Window.partitionBy("area", "product_name")
+    ordered = group.orderBy(F.desc("city_clicks"), F.asc("city_name"))
+    ranked = (per_city
+              .withColumn("pos", F.row_number().over(ordered))
+              .withColumn("click_count", F.sum("city_clicks").over(group)))
+    leaders = [(F.col("city_name"), F.col("city_clicks"))]
+    for i in range(1, top_cities):
+        ranked = (ranked.withColumn(f"name_{i}", F.lead("city_name", i).over(ordered))
+                  .withColumn(f"clicks_{i}", F.lead("city_clicks", i).over(ordered)))
+        leaders.append((F.col(f"name_{i}"), F.col(f"clicks_{i}")))
+    if top_cities < 1:
+        leaders = []
+    return (ranked.where(F.col("pos") == 1)
+            .select("area", "product_name", "click_count",
+                    share_remark(leaders, F.col("click_count"), other_label).alias("city_remark")))
 
 
 def city_share_remark(actions: DataFrame, cities: DataFrame, products: DataFrame,
@@ -64,11 +68,7 @@ def city_share_remark(actions: DataFrame, cities: DataFrame, products: DataFrame
     Product clicks join cities and products; rows without a match drop out.
     Products sharing a name merge.
     """
-    per_city = _city_clicks(actions, cities, products)
-    totals = per_city.groupBy("area", "product_name").agg(
-        F.sum("city_clicks").alias("click_count"))
-    return (_with_remark(totals, per_city, top_cities, other_label)
-            .select("area", "product_name", "click_count", "city_remark"))
+    return _product_remarks(_city_clicks(actions, cities, products), top_cities, other_label)
 
 
 def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame,
@@ -76,15 +76,10 @@ def area_top_products(actions: DataFrame, cities: DataFrame, products: DataFrame
     """Each area's ``n`` most clicked product names, ties kept, with the city remark.
 
     rank is 1 plus the number of names in the area with more clicks, so ties
-    share a rank and more than ``n`` rows can come back. Only the ranked
-    products get a remark.
+    share a rank and more than ``n`` rows can come back.
     """
-    per_city = _city_clicks(actions, cities, products)
-    totals = per_city.groupBy("area", "product_name").agg(
-        F.sum("city_clicks").alias("click_count"))
+    remarks = _product_remarks(_city_clicks(actions, cities, products), top_cities, other_label)
     w = Window.partitionBy("area").orderBy(F.desc("click_count"))
-    ranked = totals.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= n)
-    ranked_cities = per_city.join(ranked.select("area", "product_name"),
-                                  ["area", "product_name"], "left_semi")
-    return (_with_remark(ranked, ranked_cities, top_cities, other_label)
+    return (remarks.withColumn("rank", F.rank().over(w))
+            .where(F.col("rank") <= n)
             .select("area", "product_name", "click_count", "rank", "city_remark"))

@@ -59,8 +59,12 @@ def test_action_time_accepts_blank_or_t_only(spark):
 
 def test_percent_rounds_half_to_even_exactly(spark):
     pairs = [(n, d) for d in range(1, 161) for n in range(0, d + 1)]
+    # large counts with ties and near-ties
+    pairs += [(1, 20_000), (3, 80_000), (1_234_567, 987_654_321), (500_000_001, 1_000_000_000),
+              (4_999_999, 100_000_000_000), (123_456_789_012, 987_654_321_098), (7, 7)]
     df = spark.createDataFrame(pairs, "n long, d long")
     got = {(r.n, r.d): r.p for r in df.select("n", "d", percent_text(F.col("n"), F.col("d")).alias("p")).collect()}
+    assert len(got) == len(set(pairs))
     for (n, d), text in got.items():
         hundredths = Fraction(n * 10000, d)
         whole = int(hundredths)
