@@ -11,9 +11,12 @@ MILLIS_PER_DAY = 86_400_000
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division rounding toward minus infinity, for bigint ``value``."""
-    d = F.lit(divisor).cast("bigint")
-    return ((value - F.pmod(value, d)) / d).cast("bigint")
+    """Integer division rounding toward minus infinity, for bigint ``value``.
+
+    The double quotient is exact enough: for |value| below 2**53 its rounding
+    error is far smaller than the gap 1/divisor to the next whole number.
+    """
+    return F.floor(value / F.lit(divisor)).cast("bigint")
 
 
 def utc_day(millis: Column) -> Column:
