@@ -30,16 +30,30 @@ def _timed_actions(actions: DataFrame) -> DataFrame:
             .where(F.col("ts").isNotNull()))
 
 
-def _next_pages(timed: DataFrame) -> DataFrame:
+def _next_pages(timed: DataFrame, span: str = "hour") -> DataFrame:
     """Pair each action with the next one in its session, by time then page.
 
-    Sessions are ordered within one partition each; sessions are bounded by
-    user activity, and the window spills to disk if one is long.
+    A session is ordered in slices of one ``span`` of time each, so even a
+    session holding a large share of all actions (a crawler, a stuck client)
+    is spread over many tasks. Pairs inside a slice come from ``lead`` over
+    the slice; the pair across two slices joins the last action of one slice
+    with the first of the session's next non-empty slice, found by a second,
+    small window over one summary row per slice.
     """
-    w = Window.partitionBy("session_id").orderBy("ts", "page_id")
-    return (timed.select(F.col("page_id").alias("from_page"),
-                         F.lead("page_id").over(w).alias("to_page"))
-            .where(F.col("to_page").isNotNull()))
+    sliced = timed.withColumn("slice", F.date_trunc(span, F.col("ts")))
+    inner_w = Window.partitionBy("session_id", "slice").orderBy("ts", "page_id")
+    inner = (sliced.select(F.col("page_id").alias("from_page"),
+                           F.lead("page_id").over(inner_w).alias("to_page"))
+             .where(F.col("to_page").isNotNull()))
+    # Structs order by their fields in turn: time first, then page.
+    ends = sliced.groupBy("session_id", "slice").agg(
+        F.min(F.struct("ts", "page_id")).alias("first"),
+        F.max(F.struct("ts", "page_id")).alias("last"))
+    across_w = Window.partitionBy("session_id").orderBy("slice")
+    across = (ends.select(F.col("last.page_id").alias("from_page"),
+                          F.lead(F.col("first.page_id")).over(across_w).alias("to_page"))
+              .where(F.col("to_page").isNotNull()))
+    return inner.unionByName(across)
 
 
 def page_transition_counts(actions: DataFrame) -> DataFrame:

@@ -143,3 +143,26 @@ def test_area_rank_keeps_ties(spark):
     assert run({1: 5, 2: 4, 3: 3, 4: 3, 5: 2}) == [("p1", 1), ("p2", 2), ("p3", 3), ("p4", 3)]
     # products 1 and 6 share a name and merge
     assert run({1: 2, 6: 2, 2: 3, 3: 1}) == [("p1", 1), ("p2", 2), ("p3", 3)]
+
+
+def test_transitions_across_time_slices_match_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    rows, expected_pairs = [], {}
+    for sid in ("long", "short", "gap"):
+        times = sorted(rng.randrange(0, 6 * 3600) for _ in range(60 if sid == "long" else 5))
+        if sid == "gap":
+            times = [10, 20, 5 * 3600 + 1]  # hours 1-4 empty
+        seq = []
+        for t in times:
+            page = rng.randrange(1, 5)
+            stamp = f"2025-03-05 {t // 3600:02d}:{t % 3600 // 60:02d}:{t % 60:02d}"
+            seq.append((stamp, page))
+            rows.append({"session_id": sid, "page_id": page,
+                         "action_time": stamp.replace(" ", "T") if page == 3 else stamp})
+        seq.sort()
+        for (_, a), (_, b) in zip(seq, seq[1:]):
+            expected_pairs[(a, b)] = expected_pairs.get((a, b), 0) + 1
+    got = {(r.from_page, r.to_page): r.transitions
+           for r in conversion.page_transition_counts(actions(spark, rows)).collect()}
+    assert got == expected_pairs
