@@ -46,9 +46,10 @@ def _admitted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ad_click_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running totals per (day, area, city, ad) of admitted clicks."""
+    """Running totals per (day, area, city, ad) of admitted clicks; unreadable messages quarantined."""
     folders = _folders(spark, "ad_click_totals")
-    _finish(ad_streams.start_totals(_admitted(spark, folder), folders, TO_THE_END, rank_top_ads=False))
+    _finish(ad_streams.start_totals(_admitted(spark, folder), folders, TO_THE_END, rank_top_ads=False),
+            ad_streams.start_quarantine(read_table_stream(spark, folder, "ads_log"), folders, TO_THE_END))
     return ad_streams.totals_view(spark, folders)
 
 

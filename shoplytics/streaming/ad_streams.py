@@ -99,6 +99,21 @@ def start_ingest(log: DataFrame, folders: StreamFolders, trigger: dict) -> Strea
     return _start(log, handle, folders, trigger, "ingest")
 
 
+def start_quarantine(log: DataFrame, folders: StreamFolders, trigger: dict) -> StreamingQuery:
+    """Set aside the unreadable messages of a log stream, with the reason, in ``quarantine``.
+
+    Runs beside a query that consumes the parsed clicks, with its own checkpoint.
+    """
+    batches.init_folder(log.sparkSession, folders.out("quarantine"), QUARANTINE)
+    rejected = log.where(~parses()).select("record_id", "arrival_ts", "value",
+                                           reject_reason().alias("reason"))
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        batches.write_batch(df, folders.out("quarantine"), batch_id)
+
+    return _start(rejected, handle, folders, trigger, "quarantine")
+
+
 def ingested_clicks_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return batches.read_all(spark, folders.out("clicks"), AD_CLICK).select(*AD_CLICK_COLUMNS)
 

@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplytics.functions.ads import click_columns, parses
+from shoplytics.functions.ads import click_columns, parses, reject_reason
 from shoplytics.operators.ad_analytics import DEFAULT_THRESHOLD
 from shoplytics.schemas import AD_CLICK, AD_CLICK_COLUMNS
 from shoplytics.streaming import batches
-from shoplytics.streaming.ad_streams import StreamFolders, _start
+from shoplytics.streaming.ad_streams import QUARANTINE, StreamFolders, _start
 
 BATCH_SECONDS = 2
 BANS = T.StructType([
@@ -92,12 +92,14 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
                    threshold: int = DEFAULT_THRESHOLD, seconds: int = BATCH_SECONDS) -> StreamingQuery:
     """Stream the raw log through the self-updating blacklist.
 
-    Publishes per micro-batch: ``admitted`` clicks, ``bans`` found, and the
-    admitted ``counts`` per (day, user, ad). ``banned`` is the blacklist kept
+    Publishes per micro-batch: ``admitted`` clicks, ``bans`` found, the
+    admitted ``counts`` per (day, user, ad), and the unreadable messages in
+    ``quarantine``. ``banned`` is the blacklist kept
     before the stream starts.
     """
     spark = log.sparkSession
     batches.init_folder(spark, folders.out("admitted"), AD_CLICK)
+    batches.init_folder(spark, folders.out("quarantine"), QUARANTINE)
     batches.init_folder(spark, folders.out("bans"), BANS)
     batches.init_folder(spark, folders.out("counts"), COUNTS, partition_by=["day"])
     initial = (banned.where(F.col("user_id").isNotNull())
@@ -121,6 +123,9 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
         admitted, new_bans = settle(clicks, prior_bans, prior_counts, threshold, seconds)
         admitted = admitted.persist()
         try:
+            batches.write_batch(df.where(~parses()).select("record_id", "arrival_ts", "value",
+                                                           reject_reason().alias("reason")),
+                                folders.out("quarantine"), batch_id)
             batches.write_batch(new_bans, folders.out("bans"), batch_id)
             counts = admitted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
             batches.write_batch(counts, folders.out("counts"), batch_id, partition_by=["day"])

@@ -178,3 +178,15 @@ def test_word_split_rules(spark):
     running = {r.word: r["count"] for r in words.running_word_count(lines).collect()}
     assert running["a"] == 2 and running["word,"] == 1 and running["Word"] == 1 and running["café,"] == 1
     assert sliding
+
+
+def test_quarantine_stream_matches_batch(spark):
+    source = data_folder("odd")
+    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 3)
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    write_parts(folder, "ads_log", parts)
+    folders = new_folders()
+    finish(ad_streams.start_quarantine(read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1),
+                                       folders, TO_THE_END))
+    expected = ad_clicks.quarantine_ad_lines(spark.read.parquet(f"{source}/ads_log.parquet"))
+    assert rows(ad_streams.quarantined_view(spark, folders)) == rows(expected)
