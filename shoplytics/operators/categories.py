@@ -50,7 +50,8 @@ def top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     counts = category_action_counts(actions)
     leading = counts.orderBy(*rank_order()).limit(n)
     ranked = leading.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())))
-    return ranked.select("rank", "category_id", "click_count", "order_count", "pay_count")
+    return (ranked.select("rank", "category_id", "click_count", "order_count", "pay_count")
+            .orderBy("rank"))
 
 
 def daily_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:

@@ -100,4 +100,6 @@ def page_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW,
                     F.concat_ws("->", F.col("from_page").cast("string"),
                                 F.col("to_page").cast("string")).alias("step"),
                     "transitions", "from_actions",
-                    percent_text(F.col("transitions"), F.col("from_actions")).alias("rate")))
+                    percent_text(F.col("transitions"), F.col("from_actions")).alias("rate"))
+            # At most one row per step: ordering by the numeric source page is cheap.
+            .orderBy("from_page", "to_page"))

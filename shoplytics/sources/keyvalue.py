@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 class HashClient(Protocol):
     def hset(self, key: str, mapping: dict[str, str]) -> object: ...
+    def sadd(self, key: str, *members: str) -> object: ...
     def delete(self, key: str) -> object: ...
     def rename(self, src: str, dst: str) -> object: ...
     def close(self) -> object: ...
@@ -78,3 +79,26 @@ def publish_entries(entries: DataFrame, make_client: Callable[[], HashClient],
                 client.rename(staging, served)
         finally:
             client.close()
+
+
+def _add_members(rows: Iterable, make_client: Callable[[], HashClient], key: str, batch_size: int) -> None:
+    client = make_client()
+    try:
+        pending: list[str] = []
+        for row in rows:
+            pending.append(row[0])
+            if len(pending) >= batch_size:
+                client.sadd(key, *pending)
+                pending = []
+        if pending:
+            client.sadd(key, *pending)
+    finally:
+        client.close()
+
+
+def publish_members(members: DataFrame, column: str, make_client: Callable[[], HashClient],
+                    key: str = "blacklist", batch_size: int = 500) -> None:
+    """Add the values of ``column`` to the set ``key`` (adding a member twice changes nothing)."""
+    values = members.select(F.col(column).cast("string")).where(F.col(column).isNotNull())
+    values.foreachPartition(lambda it: _add_members(it, make_client, key, batch_size))
+

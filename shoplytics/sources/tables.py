@@ -42,6 +42,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return check_schema(df, TABLES[name], name)
 
 
+def read_catalog_table(spark: SparkSession, name: str, kind: str | None = None) -> DataFrame:
+    """Read catalog table ``name`` and check it against the schema of raw table ``kind``
+    (by default the table's own name)."""
+    kind = kind or name.split(".")[-1]
+    return check_schema(spark.table(name), TABLES[kind], name)
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream.

@@ -67,6 +67,14 @@ def _start(df: DataFrame, handler, folders: StreamFolders, trigger: dict, name:
             .start())
 
 
+def start_console(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "update",
+                  rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch of ``df`` (for watching a stream by eye)."""
+    return (df.writeStream.outputMode(mode).format("console")
+            .option("numRows", str(rows)).option("truncate", "false")
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
 def parse_stream(log: DataFrame) -> DataFrame:
     """Typed clicks of a raw log stream; unreadable messages dropped."""
     return log.where(parses()).select("record_id", *click_columns())

@@ -123,3 +123,24 @@ def test_publish_entries_replaces_whole_hashes(spark):
     assert replay(path) == {"h": {"b": "3"}}
     keyvalue.publish_entries(first.where(F.col("field") == "a"), make)
     assert replay(path) == {"h": {"a": "1", "b": "3"}}
+
+
+def test_publish_members_adds_each_value(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="kv-"), "log.jsonl")
+
+    class SetClient(FileHashClient):
+        def sadd(self, key, *members):
+            self._log("sadd", key, list(members))
+
+    def make():
+        return SetClient(path)
+
+    df = spark.createDataFrame([("u1",), ("u2",), (None,), ("u1",)], "user_id string")
+    keyvalue.publish_members(df, "user_id", make)
+    members = set()
+    with open(path, encoding="utf-8") as f:
+        for line in f:
+            op, key, values = json.loads(line)
+            assert (op, key) == ("sadd", "blacklist")
+            members.update(values)
+    assert members == {"u1", "u2"}
