@@ -128,6 +128,13 @@ def ad_minute_clicks(clicks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clicks")))
 
 
+def ad_clicks_by_area_hour(clicks: DataFrame) -> DataFrame:
+    """Clicks per message area and UTC hour, the load curve of each area."""
+    hour = F.timestamp_millis(F.unix_millis(F.col("click_ts"))
+                              - F.pmod(F.unix_millis(F.col("click_ts")), F.lit(3_600_000).cast("bigint")))
+    return clicks.groupBy("area", hour.alias("hour")).agg(F.count(F.lit(1)).alias("clicks"))
+
+
 def _window_bounds(as_of: dt.datetime, minutes: int) -> tuple[Column, Column]:
     end = F.lit(as_of).cast("timestamp")
     start = end - F.expr(f"INTERVAL {int(minutes)} MINUTES")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.operators import area_products, categories, cohort, conversion, distinct_estimates
+from shoplytics.operators import area_products, categories, cohort, conversion, distinct_estimates, search
 from shoplytics.operators.cohort import CohortBounds
 from shoplytics.sources.tables import read_table
 
@@ -119,3 +119,9 @@ def run_approx_sessions_per_category(spark: SparkSession, folder: str) -> DataFr
               .where(F.col("click_category_id").isNotNull() & (F.col("click_category_id") != -1)))
     return distinct_estimates.distinct_estimate(clicks, ["click_category_id"], "session_id",
                                                 "sessions_estimate")
+
+
+def run_top_search_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most searched keywords of each load date, ignoring case and padding."""
+    return search.top_search_keywords(_actions(spark, folder))
+

@@ -113,3 +113,9 @@ def run_approx_unique_users_per_ad_day(spark: SparkSession, folder: str) -> Data
     """Estimated distinct users per ad and day."""
     return distinct_estimates.distinct_estimate(_clicks(spark, folder), ["day", "ad_id"], "user_id",
                                                 "users_estimate")
+
+
+def run_ad_clicks_by_area_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per message area and UTC hour."""
+    return ad_analytics.ad_clicks_by_area_hour(_clicks(spark, folder))
+
