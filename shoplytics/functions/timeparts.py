@@ -28,7 +28,8 @@ def utc_hour_minute(millis: Column) -> Column:
     """``HH:mm`` of an epoch-millisecond instant in UTC."""
     hours = F.pmod(floor_div(millis, MILLIS_PER_HOUR), F.lit(24))
     minutes = F.pmod(floor_div(millis, MILLIS_PER_MINUTE), F.lit(60))
-    return F.format_string("%02d:%02d", hours, minutes)
+    return F.concat(F.lpad(hours.cast("string"), 2, "0"), F.lit(":"),
+                    F.lpad(minutes.cast("string"), 2, "0"))
 
 
 def minute_start(millis: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,11 +60,34 @@ class StreamFolders:
 
 
 def _start(df: DataFrame, handler, folders: StreamFolders, trigger: dict, name: str,
-           mode: str = "append") -> StreamingQuery:
+           mode: str = "append", reuse: bool = False, empty_handler=None) -> StreamingQuery:
+    """Start ``df`` with ``handler(batch_df, batch_id)`` per micro-batch.
+
+    With ``reuse`` the micro-batch is persisted while the handler runs, for
+    handlers that read it more than once; otherwise each read would fetch the
+    input (and rerun any aggregation) again. An empty micro-batch then goes to
+    ``empty_handler`` (by default ``handler``).
+    """
+    empty_handler = empty_handler or handler
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if not reuse:
+            handler(batch, batch_id)
+            return
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # A batch without rows (one that only moves the watermark) changes
+            # no result; its folder is still written so the batch counts as done.
+            if batch.isEmpty():
+                empty_handler(batch, batch_id)
+            else:
+                handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     return (df.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{folders.checkpoint.rstrip('/')}/{name}")
             .trigger(**trigger)
-            .foreachBatch(handler)
+            .foreachBatch(run)
             .start())
 
 
@@ -94,17 +118,13 @@ def start_ingest(log: DataFrame, folders: StreamFolders, trigger: dict) -> Strea
     batches.init_folder(spark, folders.out("quarantine"), QUARANTINE)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        judged = df.select("record_id", "arrival_ts", "value", parses().alias("ok")).persist()
-        try:
-            clicks = judged.where(F.col("ok")).select("record_id", *click_columns())
-            batches.write_batch(clicks, folders.out("clicks"), batch_id)
-            batches.write_batch(judged.where(~F.col("ok"))
-                                .select("record_id", "arrival_ts", "value", reject_reason().alias("reason")),
-                                folders.out("quarantine"), batch_id)
-        finally:
-            judged.unpersist()
+        batches.write_batch(df.where(parses()).select("record_id", *click_columns()),
+                            folders.out("clicks"), batch_id)
+        batches.write_batch(df.where(~parses())
+                            .select("record_id", "arrival_ts", "value", reject_reason().alias("reason")),
+                            folders.out("quarantine"), batch_id)
 
-    return _start(log, handle, folders, trigger, "ingest")
+    return _start(log, handle, folders, trigger, "ingest", reuse=True)
 
 
 def start_quarantine(log: DataFrame, folders: StreamFolders, trigger: dict) -> StreamingQuery:
@@ -163,7 +183,11 @@ def start_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict,
         entries = ad_analytics.area_top_ad_entries(ad_analytics.rank_area_ads(area_totals, top_n))
         batches.write_batch(entries, folders.out("top_ads"), batch_id)
 
-    return _start(running, handle, folders, trigger, "totals", mode="update")
+    def handle_empty(changed: DataFrame, batch_id: int) -> None:
+        batches.write_batch(changed, folders.out("totals"), batch_id, partition_by=["day"])
+
+    return _start(running, handle, folders, trigger, "totals", mode="update", reuse=True,
+                  empty_handler=handle_empty)
 
 
 def totals_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
@@ -221,7 +245,11 @@ def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
                       .withColumn("label", instant_hour_minute(F.col("minute"))))
         batches.write_batch(ad_analytics.last_hour_entries(per_minute), folders.out("last_hour"), batch_id)
 
-    return _start(panes, handle, folders, trigger, "last_hour", mode="update")
+    def handle_empty(changed: DataFrame, batch_id: int) -> None:
+        batches.write_batch(changed, folders.out("panes"), batch_id, partition_by=["pane_hour"])
+
+    return _start(panes, handle, folders, trigger, "last_hour", mode="update", reuse=True,
+                  empty_handler=handle_empty)
 
 
 def last_hour_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:

@@ -51,41 +51,62 @@ def logical_batch(arrival_ts: str = "arrival_ts", seconds: int = BATCH_SECONDS)
     return ((micros - F.pmod(micros, span)) / span).cast("bigint")
 
 
-def settle(clicks: DataFrame, prior_bans: DataFrame, prior_counts: DataFrame,
-           threshold: int = DEFAULT_THRESHOLD, seconds: int = BATCH_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Admitted clicks and new bans of one micro-batch.
+def split_by_prior_bans(clicks: DataFrame, prior_bans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clicks of users not banned before, and clicks admitted although their user is banned.
 
-    ``clicks`` are parsed clicks with an ``lb`` (logical batch) column.
-    ``prior_bans`` holds the users banned before, with the logical batch
-    after which each ban took effect (``ban_batch``, null for users banned
-    before the stream). ``prior_counts`` holds admitted clicks per
-    (day, user, ad) before. Returns (admitted, new_bans).
+    ``prior_bans`` holds the users banned before, with the logical batch after
+    which each ban took effect (``ban_batch``; null for users banned before the
+    stream, whose clicks are all dropped). A click of a banned user inside
+    that user's last admitted logical batch is still admitted.
     """
     judged = (clicks.join(prior_bans.select("user_id", "ban_batch", F.lit(True).alias("_banned")),
                           "user_id", "left")
               .where(F.col("_banned").isNull()
                      | (F.col("ban_batch").isNotNull() & (F.col("lb") <= F.col("ban_batch")))))
-    # Clicks of users banned in an earlier micro-batch but inside their last
-    # admitted logical batch are admitted; those users need no new ban.
     open_clicks = judged.where(F.col("_banned").isNull()).drop("ban_batch", "_banned")
     late_admitted = judged.where(F.col("_banned").isNotNull()).select(*AD_CLICK_COLUMNS)
+    return open_clicks, late_admitted
+
+
+def find_new_bans(open_clicks: DataFrame, prior_counts: DataFrame,
+                  threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per newly banned user, the first logical batch after which a (day, ad) count passed ``threshold``.
+
+    Clicks are counted per logical batch and added up in batch order on top of
+    ``prior_counts``; a group's rows are bounded by the logical batches in the
+    micro-batch, whatever its click volume.
+    """
     per_batch = open_clicks.groupBy("day", "user_id", "ad_id", "lb").agg(F.count(F.lit(1)).alias("n"))
-    # Rows per group are bounded by the logical batches in the micro-batch.
     w = (Window.partitionBy("day", "user_id", "ad_id").orderBy("lb")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = (per_batch.join(prior_counts.withColumnRenamed("clicks", "before"),
                               ["day", "user_id", "ad_id"], "left")
                .withColumn("total", F.coalesce(F.col("before"), F.lit(0)) + F.sum("n").over(w)))
-    ban_batch = (running.where(F.col("total") > threshold)
-                 .groupBy("user_id").agg(F.min("lb").alias("ban_batch")))
-    admitted = (open_clicks.join(ban_batch, "user_id", "left")
-                .where(F.col("ban_batch").isNull() | (F.col("lb") <= F.col("ban_batch")))
-                .select(*AD_CLICK_COLUMNS)
-                .unionByName(late_admitted))
+    return (running.where(F.col("total") > threshold)
+            .groupBy("user_id").agg(F.min("lb").alias("ban_batch")))
+
+
+def admit(open_clicks: DataFrame, late_admitted: DataFrame, ban_batch: DataFrame) -> DataFrame:
+    """Clicks admitted: those up to their user's ban batch, and the late admitted ones."""
+    return (open_clicks.join(ban_batch, "user_id", "left")
+            .where(F.col("ban_batch").isNull() | (F.col("lb") <= F.col("ban_batch")))
+            .select(*AD_CLICK_COLUMNS)
+            .unionByName(late_admitted))
+
+
+def ban_rows(ban_batch: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Ban rows: the user, the end of the logical batch after which the ban holds, and that batch."""
     span = F.lit(seconds * 1_000_000).cast("bigint")
-    new_bans = ban_batch.select(
+    return ban_batch.select(
         "user_id", F.timestamp_micros((F.col("ban_batch") + 1) * span).alias("banned_from"), "ban_batch")
-    return admitted, new_bans
+
+
+def settle(clicks: DataFrame, prior_bans: DataFrame, prior_counts: DataFrame,
+           threshold: int = DEFAULT_THRESHOLD, seconds: int = BATCH_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """Admitted clicks and new bans of one micro-batch of clicks with an ``lb`` column."""
+    open_clicks, late_admitted = split_by_prior_bans(clicks, prior_bans)
+    ban_batch = find_new_bans(open_clicks, prior_counts, threshold)
+    return admit(open_clicks, late_admitted, ban_batch), ban_rows(ban_batch, seconds)
 
 
 def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, trigger: dict,
@@ -120,20 +141,23 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
         prior_counts = (batches.read_all(spark, folders.out("counts"), COUNTS, before=batch_id,
                                          where=F.col("day").isin(days))
                         .groupBy("day", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks")))
-        admitted, new_bans = settle(clicks, prior_bans, prior_counts, threshold, seconds)
-        admitted = admitted.persist()
+        open_clicks, late_admitted = split_by_prior_bans(clicks, prior_bans)
+        # Both are read twice below; the bans are one row per newly banned user.
+        ban_batch = find_new_bans(open_clicks, prior_counts, threshold).persist()
+        admitted = admit(open_clicks, late_admitted, ban_batch).persist()
         try:
             batches.write_batch(df.where(~parses()).select("record_id", "arrival_ts", "value",
                                                            reject_reason().alias("reason")),
                                 folders.out("quarantine"), batch_id)
-            batches.write_batch(new_bans, folders.out("bans"), batch_id)
+            batches.write_batch(ban_rows(ban_batch, seconds), folders.out("bans"), batch_id)
             counts = admitted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
             batches.write_batch(counts, folders.out("counts"), batch_id, partition_by=["day"])
             batches.write_batch(admitted, folders.out("admitted"), batch_id)
         finally:
             admitted.unpersist()
+            ban_batch.unpersist()
 
-    return _start(log, handle, folders, trigger, "blacklist")
+    return _start(log, handle, folders, trigger, "blacklist", reuse=True)
 
 
 def blacklist_view(spark: SparkSession, banned: DataFrame, folders: StreamFolders) -> DataFrame:
