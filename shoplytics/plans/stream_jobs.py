@@ -9,14 +9,12 @@ returns the final state of its result. Run with a processing-time trigger
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplytics.schemas import AD_CLICK
+from shoplytics.operators.ad_analytics import ad_click_total_entries
 from shoplytics.session import new_run_folder
 from shoplytics.sources.tables import read_table, read_table_stream
 from shoplytics.streaming import ad_streams, blacklist_stream, text_streams
 from shoplytics.streaming.ad_streams import StreamFolders
-from shoplytics.streaming.batches import BATCH_COLUMN, _with_batch
 
 TO_THE_END = {"availableNow": True}
 
@@ -96,16 +94,10 @@ def run_ad_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     gate = blacklist_stream.start_feedback(read_table_stream(spark, folder, "ads_log"), banned,
                                            folders, TO_THE_END)
     _finish(gate)
-    admitted = (spark.readStream.schema(_with_batch(AD_CLICK))
-                .option("basePath", folders.out("admitted"))
-                .parquet(folders.out("admitted")).drop(BATCH_COLUMN))
-    totals = ad_streams.start_totals(admitted, StreamFolders(folders.checkpoint, folders.out("served")),
-                                     TO_THE_END)
-    last_hour = ad_streams.start_last_hour(admitted, StreamFolders(folders.checkpoint, folders.out("served")),
-                                           TO_THE_END)
-    _finish(totals, last_hour)
     served = StreamFolders(folders.checkpoint, folders.out("served"))
-    from shoplytics.operators.ad_analytics import ad_click_total_entries
+    admitted = blacklist_stream.admitted_click_stream(spark, folders)
+    _finish(ad_streams.start_totals(admitted, served, TO_THE_END),
+            ad_streams.start_last_hour(admitted, served, TO_THE_END))
     return (ad_click_total_entries(ad_streams.totals_view(spark, served))
             .unionByName(ad_streams.top_ads_view(spark, served))
             .unionByName(ad_streams.last_hour_view(spark, served)))
@@ -125,9 +117,3 @@ def run_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     _finish(text_streams.start_running_word_count(read_table_stream(spark, folder, "text_lines"),
                                                   folders, TO_THE_END))
     return text_streams.running_word_count_view(spark, folders)
-
-
-def parse_ad_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of ad messages that parse, for checks of the stream results."""
-    from shoplytics.operators.ad_clicks import parse_ad_clicks
-    return parse_ad_clicks(read_table(spark, folder, "ads_log")).agg(F.count(F.lit(1)).alias("n"))

@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch_id"
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
+def with_batch_column(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the batch id column that result folders add."""
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
@@ -65,7 +66,7 @@ def read_all(spark: SparkSession, folder: str, schema: T.StructType,
     ``where`` filters the rows; on a column the batches were partitioned by,
     it prunes whole folders.
     """
-    df = spark.read.schema(_with_batch(schema)).option("basePath", folder).parquet(folder)
+    df = spark.read.schema(with_batch_column(schema)).option("basePath", folder).parquet(folder)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)
     if where is not None:

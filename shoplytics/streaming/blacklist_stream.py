@@ -170,3 +170,16 @@ def blacklist_view(spark: SparkSession, banned: DataFrame, folders: StreamFolder
 
 def admitted_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return batches.read_all(spark, folders.out("admitted"), AD_CLICK).select(*AD_CLICK_COLUMNS)
+
+
+def admitted_click_stream(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The admitted clicks the loop publishes, as a stream for the queries that count them.
+
+    A micro-batch's clicks are published once (a replay skips a batch already
+    written), so each downstream query sees every admitted click exactly once.
+    """
+    return (spark.readStream.schema(batches.with_batch_column(AD_CLICK))
+            .option("basePath", folders.out("admitted"))
+            .parquet(folders.out("admitted"))
+            .select(*AD_CLICK_COLUMNS))
+

@@ -190,3 +190,21 @@ def test_quarantine_stream_matches_batch(spark):
                                        folders, TO_THE_END))
     expected = ad_clicks.quarantine_ad_lines(spark.read.parquet(f"{source}/ads_log.parquet"))
     assert rows(ad_streams.quarantined_view(spark, folders)) == rows(expected)
+
+
+def test_ad_job_serves_totals_of_admitted_clicks(spark):
+    source = data_folder("sf0.001")
+    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 3)
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    write_parts(folder, "ads_log", parts)
+    banned = read_table(spark, source, "banned_users")
+    folders = new_folders()
+    log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
+    finish(blacklist_stream.start_feedback(log, banned, folders, TO_THE_END, threshold=5))
+    served = StreamFolders(folders.checkpoint, folders.out("served"))
+    admitted = blacklist_stream.admitted_click_stream(spark, folders)
+    finish(ad_streams.start_totals(admitted, served, TO_THE_END))
+    published = blacklist_stream.admitted_view(spark, folders)
+    assert rows(ad_streams.totals_view(spark, served)) == rows(ad_analytics.ad_click_totals(published))
+    banned_now = {r.user_id for r in blacklist_stream.blacklist_view(spark, banned, folders).collect()}
+    assert len(banned_now) > banned.count()  # the low threshold bans someone in this log
