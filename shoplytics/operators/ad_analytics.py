@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.ads import DECIMAL_INTEGER, click_minute
+from shoplytics.operators.ad_clicks import parse_ad_clicks
 from shoplytics.functions.formatting import json_pairs
 from shoplytics.functions.timeparts import instant_hour_minute
 from shoplytics.schemas import AD_CLICK_COLUMNS
@@ -62,7 +63,6 @@ def offending_ban_times(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -
     w = Window.partitionBy("day", "user_id", "ad_id").orderBy("click_ts")
     nth = (clicks.select("day", "user_id", "ad_id", "click_ts")
            .withColumn("n", F.row_number().over(w))
-           .where(F.col("n") <= threshold + 1)
            .where(F.col("n") == threshold + 1))
     return nth.groupBy("user_id").agg(F.min("click_ts").alias("banned_ts"))
 
@@ -161,14 +161,13 @@ def last_hour_entries(minute_clicks: DataFrame, hash_key: str = LAST_HOUR_HASH)
                          json_pairs(F.col("series"), "label", "clicks").alias("value"))
 
 
-def last_hour_by_arrival(log: DataFrame, clicks_of, as_of: dt.datetime, minutes: int = 60) -> DataFrame:
-    """Messages that arrived in ``[as_of - minutes, as_of)``, per ad and click ``HH:mm``.
+def last_hour_by_arrival(log: DataFrame, as_of: dt.datetime, minutes: int = 60) -> DataFrame:
+    """Messages of the raw log that arrived in ``[as_of - minutes, as_of)``, per ad and click ``HH:mm``.
 
     The label has no date, so a late click from an earlier day shares a label
     with a recent minute. The arrival filter reaches the Parquet scan.
-    ``clicks_of`` parses the selected log rows into clicks.
     """
     start, end = _window_bounds(as_of, minutes)
     arrived = log.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end))
-    return (clicks_of(arrived).groupBy("ad_id", F.col("minute").alias("label"))
+    return (parse_ad_clicks(arrived).groupBy("ad_id", F.col("minute").alias("label"))
             .agg(F.count(F.lit(1)).alias("clicks")))

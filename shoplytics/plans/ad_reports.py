@@ -105,8 +105,7 @@ def run_last_hour_keyvalue(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_last_hour_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that arrived in the last hour, per ad and click HH:mm."""
-    return ad_analytics.last_hour_by_arrival(_log(spark, folder), ad_clicks.parse_ad_clicks,
-                                             LAST_HOUR_AS_OF)
+    return ad_analytics.last_hour_by_arrival(_log(spark, folder), LAST_HOUR_AS_OF)
 
 
 def run_approx_unique_users_per_ad_day(spark: SparkSession, folder: str) -> DataFrame:
