@@ -46,6 +46,8 @@ PANES = T.StructType([
 ])
 PANE_KEYS = ["ad_id", "pane_start"]
 PANE_SECONDS = 6
+# Stored state is folded after every this many micro-batches.
+FOLD_EVERY = 100
 
 
 @dataclass(frozen=True)
@@ -153,13 +155,15 @@ def quarantined_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 # --- running totals and top ads per area ----------------------------------
 
 def start_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict,
-                 rank_top_ads: bool = True, top_n: int = 3) -> StreamingQuery:
+                 rank_top_ads: bool = True, top_n: int = 3,
+                 fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """Running clicks per (day, area, city, ad), upserted as absolute totals.
 
     The counts live in the query's state store; each micro-batch emits the
     keys it changed with their new totals. With ``rank_top_ads`` every
     (day, area) whose totals changed is re-ranked over all its ads, never a
-    partial set, and its served top-ads entry is replaced.
+    partial set, and its served top-ads entry is replaced. Every
+    ``fold_every`` batches the stored totals and entries are folded.
     """
     spark = clicks.sparkSession
     batches.init_folder(spark, folders.out("totals"), TOTALS, partition_by=["day"])
@@ -170,18 +174,20 @@ def start_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict,
     def handle(changed: DataFrame, batch_id: int) -> None:
         # Totals are stored per day, so re-ranking reads only the days touched.
         batches.write_batch(changed, folders.out("totals"), batch_id, partition_by=["day"])
+        batches.maybe_fold(spark, folders.out("totals"), TOTALS, TOTAL_KEYS, batch_id, fold_every, ["day"])
         if not rank_top_ads:
             return
         touched = changed.select("day", "area").distinct()
         days = [r.day for r in changed.select("day").distinct().collect()]  # days of one micro-batch
         if not days:
             return
-        current = batches.read_latest(spark, folders.out("totals"), TOTALS, TOTAL_KEYS,
-                                      before=batch_id + 1, where=F.col("day").isin(days))
+        current = batches.read_state(spark, folders.out("totals"), TOTALS, TOTAL_KEYS,
+                                     before=batch_id + 1, where=F.col("day").isin(days))
         area_totals = (current.join(touched, ["day", "area"], "left_semi")
                        .groupBy("day", "area", "ad_id").agg(F.sum("clicks").alias("clicks")))
         entries = ad_analytics.area_top_ad_entries(ad_analytics.rank_area_ads(area_totals, top_n))
         batches.write_batch(entries, folders.out("top_ads"), batch_id)
+        batches.maybe_fold(spark, folders.out("top_ads"), ENTRIES, ENTRY_KEYS, batch_id, fold_every)
 
     def handle_empty(changed: DataFrame, batch_id: int) -> None:
         batches.write_batch(changed, folders.out("totals"), batch_id, partition_by=["day"])
@@ -201,7 +207,7 @@ def top_ads_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 # --- last hour ------------------------------------------------------------
 
 def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
-                    minutes: int = 60) -> StreamingQuery:
+                    minutes: int = 60, fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """The last-hour per-ad minute series, refreshed every micro-batch.
 
     Clicks count into 6-second panes kept in the state store. The watermark
@@ -224,10 +230,12 @@ def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
     def handle(changed: DataFrame, batch_id: int) -> None:
         # Panes are stored per hour, so a refresh reads only the hours it shows.
         batches.write_batch(changed, folders.out("panes"), batch_id, partition_by=["pane_hour"])
+        batches.maybe_fold(spark, folders.out("panes"), PANES, PANE_KEYS, batch_id, fold_every, ["pane_hour"])
         # One scalar: the newest pane start, from this batch and the ones before.
         seen = changed.agg(F.max(F.unix_millis("pane_start"))).first()[0]
         if "ms" not in newest_pane:
-            newest_pane["ms"] = batches.read_all(spark, folders.out("panes"), PANES, before=batch_id).agg(
+            newest_pane["ms"] = batches.read_state(spark, folders.out("panes"), PANES, PANE_KEYS,
+                                                   before=batch_id).agg(
                 F.max(F.unix_millis("pane_start"))).first()[0]
         candidates = [v for v in (seen, newest_pane["ms"]) if v is not None]
         if not candidates:
@@ -236,8 +244,8 @@ def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
         end_ms = newest + PANE_SECONDS * 1000
         start_ms = end_ms - minutes * 60_000
         hours = F.col("pane_hour").between(start_ms // 3_600_000, end_ms // 3_600_000)
-        current = batches.read_latest(spark, folders.out("panes"), PANES, PANE_KEYS,
-                                      before=batch_id + 1, where=hours)
+        current = batches.read_state(spark, folders.out("panes"), PANES, PANE_KEYS,
+                                     before=batch_id + 1, where=hours)
         recent = current.where((F.unix_millis("pane_start") >= start_ms)
                                & (F.unix_millis("pane_start") < end_ms))
         per_minute = (recent.groupBy("ad_id", click_minute("pane_start").alias("minute"))
@@ -259,7 +267,7 @@ def last_hour_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 # --- watermarked totals ---------------------------------------------------
 
 def start_watermarked_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict,
-                             lateness: str = "1 hour") -> StreamingQuery:
+                             lateness: str = "1 hour", fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """Daily totals per (area, city, ad) with bounded lateness.
 
     Clicks older than the watermark (newest click time minus ``lateness``)
@@ -276,5 +284,6 @@ def start_watermarked_totals(clicks: DataFrame, folders: StreamFolders, trigger:
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         batches.write_batch(changed, folders.out("totals"), batch_id)
+        batches.maybe_fold(spark, folders.out("totals"), TOTALS, TOTAL_KEYS, batch_id, fold_every)
 
     return _start(daily, handle, folders, trigger, "watermarked_totals", mode="update")

@@ -2,11 +2,18 @@
 
 A result folder holds one sub-folder per micro-batch, ``batch_id=<n>``. A batch
 is written by replacing its sub-folder, so writing the same batch twice leaves
-one copy. Three views read such a folder:
+one copy. Views read such a folder:
 
 * ``read_all`` - every row of every batch (append-only results);
-* ``read_latest`` - per key, the row of the newest batch (upserted results);
+* ``read_state`` - per key, the row of the newest batch (upserted results) or
+  the sum over batches (counted results);
 * ``read_newest_batch`` - the rows of the newest batch only (whole snapshots).
+
+State folders grow by one sub-folder per micro-batch. ``fold`` writes the
+state as of a batch into ``_folds/upto=<n>`` and records it in ``_fold_index``;
+``read_state`` then starts from the newest fold and reads only the batches
+after it, so a long-running stream reads a bounded amount per micro-batch.
+Folders starting with ``_`` are invisible to the batch views.
 """
 
 from __future__ import annotations
@@ -18,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+FOLD_INDEX = T.StructType([T.StructField("folded_upto", T.LongType()),
+                           T.StructField("fold", T.LongType())])
 
 
 def with_batch_column(schema: T.StructType) -> T.StructType:
@@ -57,6 +66,24 @@ def init_folder(spark: SparkSession, folder: str, schema: T.StructType,
     """
     empty = spark.createDataFrame([], schema)
     write_batch(empty, folder, -1, partition_by)
+    (spark.createDataFrame([], FOLD_INDEX).drop("fold").write.mode("overwrite")
+     .parquet(f"{_fold_index(folder)}/fold=-1"))
+
+
+def _fold_index(folder: str) -> str:
+    return f"{folder.rstrip('/')}/_fold_index"
+
+
+def _fold_path(folder: str, upto: int) -> str:
+    return f"{folder.rstrip('/')}/_folds/upto={upto}"
+
+
+def newest_fold(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The newest batch a completed fold covers, below ``before`` when given (one scalar)."""
+    index = spark.read.schema(FOLD_INDEX).option("basePath", _fold_index(folder)).parquet(_fold_index(folder))
+    if before is not None:
+        index = index.where(F.col("folded_upto") < before)
+    return index.agg(F.max("folded_upto")).first()[0]
 
 
 def read_all(spark: SparkSession, folder: str, schema: T.StructType,
@@ -74,16 +101,63 @@ def read_all(spark: SparkSession, folder: str, schema: T.StructType,
     return df
 
 
+def read_state(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
+               before: int | None = None, where: Column | None = None, combine: str = "latest",
+               fold_before: int | None = None) -> DataFrame:
+    """The state of a result folder as of the batches before ``before``.
+
+    ``combine`` is 'latest' (per key, the row of the newest batch) or 'sum'
+    (per key, the sum of the other columns over all batches). The newest fold
+    below ``fold_before`` (default ``before``) stands in for the batches it
+    covers. ``where`` must only use key columns, so that it selects whole keys.
+    """
+    fold_limit = fold_before if fold_before is not None else before
+    fold = newest_fold(spark, folder, fold_limit)
+    rows = read_all(spark, folder, schema, before, where)
+    if fold is not None and fold >= 0:
+        rows = rows.where(F.col(BATCH_COLUMN) > fold)
+        folded = (spark.read.schema(with_batch_column(schema)).option("basePath", _fold_path(folder, fold))
+                  .parquet(_fold_path(folder, fold)))
+        if where is not None:
+            folded = folded.where(where)
+        rows = folded.unionByName(rows)
+    names = [f.name for f in schema.fields]
+    if combine == "sum":
+        values = [n for n in names if n not in keys]
+        return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]).select(*names)
+    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
+    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(*names)
+
+
 def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
                 before: int | None = None, where: Column | None = None) -> DataFrame:
-    """Per key, the row written by the newest batch: the current state of an upserted result.
+    """Per key, the row written by the newest batch: the current state of an upserted result."""
+    return read_state(spark, folder, schema, keys, before, where, "latest")
+
 
-    ``where`` must only use key columns, so that it selects whole keys.
+def fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str], upto: int,
+         partition_by: Sequence[str] = (), combine: str = "latest") -> None:
+    """Write the state as of batch ``upto`` as a fold, then record it in the index.
+
+    A replay rewrites the same fold from the folds before it, so folding
+    twice is harmless; a fold whose index entry is missing is never read.
     """
-    df = read_all(spark, folder, schema, before, where)
-    w = Window.partitionBy(*keys).orderBy(F.desc(BATCH_COLUMN))
-    return (df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-            .select(*[f.name for f in schema.fields]))
+    state = read_state(spark, folder, schema, keys, before=upto + 1, combine=combine, fold_before=upto)
+    writer = (state.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
+              .write.mode("overwrite").option("partitionOverwriteMode", "static"))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_fold_path(folder, upto))
+    (spark.createDataFrame([(upto,)], "folded_upto long").write.mode("overwrite")
+     .parquet(f"{_fold_index(folder)}/fold={upto}"))
+
+
+def maybe_fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
+               batch_id: int, every: int | None, partition_by: Sequence[str] = (),
+               combine: str = "latest") -> None:
+    """Fold after every ``every``-th batch (never when ``every`` is None)."""
+    if every and batch_id > 0 and batch_id % every == 0:
+        fold(spark, folder, schema, keys, batch_id, partition_by, combine)
 
 
 def read_newest_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -30,7 +30,7 @@ from shoplytics.functions.ads import click_columns, parses, reject_reason
 from shoplytics.operators.ad_analytics import DEFAULT_THRESHOLD
 from shoplytics.schemas import AD_CLICK, AD_CLICK_COLUMNS
 from shoplytics.streaming import batches
-from shoplytics.streaming.ad_streams import QUARANTINE, StreamFolders, _start
+from shoplytics.streaming.ad_streams import FOLD_EVERY, QUARANTINE, StreamFolders, _start
 
 BATCH_SECONDS = 2
 BANS = T.StructType([
@@ -38,6 +38,7 @@ BANS = T.StructType([
     T.StructField("banned_from", T.TimestampType()),
     T.StructField("ban_batch", T.LongType()),
 ])
+COUNT_KEYS = ["day", "user_id", "ad_id"]
 COUNTS = T.StructType([
     T.StructField("day", T.DateType()), T.StructField("user_id", T.StringType()),
     T.StructField("ad_id", T.StringType()), T.StructField("clicks", T.LongType()),
@@ -110,7 +111,8 @@ def settle(clicks: DataFrame, prior_bans: DataFrame, prior_counts: DataFrame,
 
 
 def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, trigger: dict,
-                   threshold: int = DEFAULT_THRESHOLD, seconds: int = BATCH_SECONDS) -> StreamingQuery:
+                   threshold: int = DEFAULT_THRESHOLD, seconds: int = BATCH_SECONDS,
+                   fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """Stream the raw log through the self-updating blacklist.
 
     Publishes per micro-batch: ``admitted`` clicks, ``bans`` found, the
@@ -138,9 +140,8 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
             .select("user_id", "ban_batch"))
         # Counts are stored per day; only the days this micro-batch touches are read.
         days = [r.day for r in clicks.select("day").distinct().collect()]
-        prior_counts = (batches.read_all(spark, folders.out("counts"), COUNTS, before=batch_id,
-                                         where=F.col("day").isin(days))
-                        .groupBy("day", "user_id", "ad_id").agg(F.sum("clicks").alias("clicks")))
+        prior_counts = batches.read_state(spark, folders.out("counts"), COUNTS, COUNT_KEYS,
+                                          before=batch_id, where=F.col("day").isin(days), combine="sum")
         open_clicks, late_admitted = split_by_prior_bans(clicks, prior_bans)
         # Both are read twice below; the bans are one row per newly banned user.
         ban_batch = find_new_bans(open_clicks, prior_counts, threshold).persist()
@@ -152,6 +153,8 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
             batches.write_batch(ban_rows(ban_batch, seconds), folders.out("bans"), batch_id)
             counts = admitted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
             batches.write_batch(counts, folders.out("counts"), batch_id, partition_by=["day"])
+            batches.maybe_fold(spark, folders.out("counts"), COUNTS, COUNT_KEYS, batch_id, fold_every,
+                               ["day"], combine="sum")
             batches.write_batch(admitted, folders.out("admitted"), batch_id)
         finally:
             admitted.unpersist()

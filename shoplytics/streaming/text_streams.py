@@ -8,18 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.operators import words
 from shoplytics.streaming import batches
-from shoplytics.streaming.ad_streams import StreamFolders, _start
+from shoplytics.streaming.ad_streams import FOLD_EVERY, StreamFolders, _start
 
 WINDOW_COUNTS = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
 ])
+WINDOW_KEYS = ["window_start", "word"]
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
 def start_sliding_word_count(lines: DataFrame, folders: StreamFolders, trigger: dict,
                              window: str = "12 seconds", slide: str = "4 seconds",
-                             lateness: str | None = None) -> StreamingQuery:
+                             lateness: str | None = None, fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """Word counts per sliding window of line time, upserted as they change.
 
     Window counts live in the state store. Lines arriving out of time order
@@ -33,21 +34,25 @@ def start_sliding_word_count(lines: DataFrame, folders: StreamFolders, trigger:
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         batches.write_batch(changed, folders.out("windows"), batch_id)
+        batches.maybe_fold(lines.sparkSession, folders.out("windows"), WINDOW_COUNTS, WINDOW_KEYS,
+                           batch_id, fold_every)
 
     return _start(counts, handle, folders, trigger, "sliding_words", mode="update")
 
 
 def sliding_word_count_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return batches.read_latest(spark, folders.out("windows"), WINDOW_COUNTS, ["window_start", "word"])
+    return batches.read_latest(spark, folders.out("windows"), WINDOW_COUNTS, WINDOW_KEYS)
 
 
-def start_running_word_count(lines: DataFrame, folders: StreamFolders, trigger: dict) -> StreamingQuery:
+def start_running_word_count(lines: DataFrame, folders: StreamFolders, trigger: dict,
+                             fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """Running count of every whitespace-separated word since the start."""
     batches.init_folder(lines.sparkSession, folders.out("words"), WORD_COUNTS)
     counts = words.running_word_count(lines)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         batches.write_batch(changed, folders.out("words"), batch_id)
+        batches.maybe_fold(lines.sparkSession, folders.out("words"), WORD_COUNTS, ["word"], batch_id, fold_every)
 
     return _start(counts, handle, folders, trigger, "running_words", mode="update")
 

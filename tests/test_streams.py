@@ -50,7 +50,8 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_totals_and_top_ads_across_batches_and_a_restart(spark):
+@pytest.mark.parametrize("fold_every", [None, 2])
+def test_totals_and_top_ads_across_batches_and_a_restart(spark, fold_every):
     source = data_folder("sf0.01")
     parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 6)
     folder = tempfile.mkdtemp(prefix="stream-src-")
@@ -60,7 +61,8 @@ def test_totals_and_top_ads_across_batches_and_a_restart(spark):
 
     def run():
         log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-        finish(ad_streams.start_totals(ad_streams.admitted_stream(log, banned), folders, TO_THE_END))
+        finish(ad_streams.start_totals(ad_streams.admitted_stream(log, banned), folders, TO_THE_END,
+                                       fold_every=fold_every))
 
     run()
     write_parts(folder, "ads_log", parts[3:], first=3)
@@ -70,6 +72,8 @@ def test_totals_and_top_ads_across_batches_and_a_restart(spark):
     assert rows(ad_streams.totals_view(spark, folders)) == rows(ad_analytics.ad_click_totals(clicks))
     expected = ad_analytics.area_top_ad_entries(ad_analytics.area_top_ads(clicks))
     assert rows(ad_streams.top_ads_view(spark, folders)) == rows(expected)
+    folded = os.path.isdir(os.path.join(folders.out("totals"), "_folds"))
+    assert folded == (fold_every is not None)
 
 
 def test_last_hour_stream_uses_the_newest_pane(spark):
@@ -80,7 +84,8 @@ def test_last_hour_stream_uses_the_newest_pane(spark):
     folders = new_folders()
     banned = read_table(spark, source, "banned_users")
     log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-    finish(ad_streams.start_last_hour(ad_streams.admitted_stream(log, banned), folders, TO_THE_END))
+    finish(ad_streams.start_last_hour(ad_streams.admitted_stream(log, banned), folders, TO_THE_END,
+                                      fold_every=2))
     clicks = ad_analytics.blacklist_filter(
         ad_clicks.parse_ad_clicks(spark.read.parquet(f"{source}/ads_log.parquet")), banned)
     newest = clicks.agg({"click_ts": "max"}).first()[0]
@@ -124,8 +129,8 @@ def feedback_log(start):
     return out
 
 
-@pytest.mark.parametrize("parts", [1, 3, 7])
-def test_blacklist_feedback_matches_simulation(spark, parts):
+@pytest.mark.parametrize("parts,fold_every", [(1, None), (3, None), (7, None), (7, 2)])
+def test_blacklist_feedback_matches_simulation(spark, parts, fold_every):
     start = utc(2025, 3, 14, 0, 0, 0)
     records = feedback_log(start)
     folder = tempfile.mkdtemp(prefix="stream-src-")
@@ -139,7 +144,8 @@ def test_blacklist_feedback_matches_simulation(spark, parts):
     banned = spark.createDataFrame([(" u5", None)], "user_id string, banned_ts timestamp")
     folders = new_folders()
     log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-    finish(blacklist_stream.start_feedback(log, banned, folders, TO_THE_END, threshold=2))
+    finish(blacklist_stream.start_feedback(log, banned, folders, TO_THE_END, threshold=2,
+                                           fold_every=fold_every))
     got = {r.user_id: r.banned_from for r in blacklist_stream.blacklist_view(spark, banned, folders).collect()}
     parsed = [(r[3], dt.date.fromtimestamp(int(r[4].split(",")[0]) // 1000),
                r[4].split(",")[3], r[4].split(",")[4]) for r in records if r[4]]
@@ -157,9 +163,9 @@ def test_word_counts_across_batches(spark):
     lines = read_table(spark, source, "text_lines")
     sliding, running = new_folders(), new_folders()
     stream = read_table_stream(spark, folder, "text_lines", max_files_per_trigger=1)
-    finish(text_streams.start_sliding_word_count(stream, sliding, TO_THE_END))
+    finish(text_streams.start_sliding_word_count(stream, sliding, TO_THE_END, fold_every=2))
     stream = read_table_stream(spark, folder, "text_lines", max_files_per_trigger=2)
-    finish(text_streams.start_running_word_count(stream, running, TO_THE_END))
+    finish(text_streams.start_running_word_count(stream, running, TO_THE_END, fold_every=1))
     assert rows(text_streams.sliding_word_count_view(spark, sliding)) == rows(words.sliding_word_count(lines))
     assert rows(text_streams.running_word_count_view(spark, running)) == rows(words.running_word_count(lines))
 
