@@ -230,7 +230,6 @@ def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
     def handle(changed: DataFrame, batch_id: int) -> None:
         # Panes are stored per hour, so a refresh reads only the hours it shows.
         batches.write_batch(changed, folders.out("panes"), batch_id, partition_by=["pane_hour"])
-        batches.maybe_fold(spark, folders.out("panes"), PANES, PANE_KEYS, batch_id, fold_every, ["pane_hour"])
         # One scalar: the newest pane start, from this batch and the ones before.
         seen = changed.agg(F.max(F.unix_millis("pane_start"))).first()[0]
         if "ms" not in newest_pane:
@@ -243,6 +242,9 @@ def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
         newest = newest_pane["ms"] = max(candidates)
         end_ms = newest + PANE_SECONDS * 1000
         start_ms = end_ms - minutes * 60_000
+        # Panes before the current window can never be shown again: folds drop them.
+        batches.maybe_fold(spark, folders.out("panes"), PANES, PANE_KEYS, batch_id, fold_every,
+                           ["pane_hour"], keep=F.unix_millis("pane_start") >= F.lit(start_ms))
         hours = F.col("pane_hour").between(start_ms // 3_600_000, end_ms // 3_600_000)
         current = batches.read_state(spark, folders.out("panes"), PANES, PANE_KEYS,
                                      before=batch_id + 1, where=hours)

@@ -136,13 +136,17 @@ def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: Se
 
 
 def fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str], upto: int,
-         partition_by: Sequence[str] = (), combine: str = "latest") -> None:
+         partition_by: Sequence[str] = (), combine: str = "latest", keep: Column | None = None) -> None:
     """Write the state as of batch ``upto`` as a fold, then record it in the index.
 
-    A replay rewrites the same fold from the folds before it, so folding
-    twice is harmless; a fold whose index entry is missing is never read.
+    ``keep`` drops state rows that can no longer be read (such as panes that
+    fell out of every future window). A replay rewrites the same fold from
+    the folds before it, so folding twice is harmless; a fold whose index
+    entry is missing is never read.
     """
     state = read_state(spark, folder, schema, keys, before=upto + 1, combine=combine, fold_before=upto)
+    if keep is not None:
+        state = state.where(keep)
     writer = (state.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
               .write.mode("overwrite").option("partitionOverwriteMode", "static"))
     if partition_by:
@@ -154,10 +158,10 @@ def fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[
 
 def maybe_fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
                batch_id: int, every: int | None, partition_by: Sequence[str] = (),
-               combine: str = "latest") -> None:
+               combine: str = "latest", keep: Column | None = None) -> None:
     """Fold after every ``every``-th batch (never when ``every`` is None)."""
     if every and batch_id > 0 and batch_id % every == 0:
-        fold(spark, folder, schema, keys, batch_id, partition_by, combine)
+        fold(spark, folder, schema, keys, batch_id, partition_by, combine, keep)
 
 
 def read_newest_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
