@@ -49,6 +49,7 @@ def top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
     """
     counts = category_action_counts(actions)
     leading = counts.orderBy(*rank_order()).limit(n)
+    # Numbering the n rows left needs no partitioning.
     ranked = leading.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())))
     return (ranked.select("rank", "category_id", "click_count", "order_count", "pay_count")
             .orderBy("rank"))
