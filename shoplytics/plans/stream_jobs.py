@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators.ad_analytics import ad_click_total_entries
 from shoplytics.session import new_run_folder
 from shoplytics.sources.tables import read_table, read_table_stream
-from shoplytics.streaming import ad_streams, blacklist_stream, text_streams
+from shoplytics.streaming import ad_job, ad_streams, blacklist_stream, text_streams
 from shoplytics.streaming.ad_streams import StreamFolders
 
 TO_THE_END = {"availableNow": True}
@@ -85,22 +84,19 @@ def run_blacklist_feedback_stream(spark: SparkSession, folder: str) -> DataFrame
 def run_ad_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ad job: the blacklist loop feeds totals, top ads and the last hour.
 
-    The gate query publishes admitted clicks per micro-batch; the totals and
-    last-hour queries stream from what it published. Returns every served
-    entry: totals, top ads per area and day, and the last-hour series.
+    The gate query runs over the whole log first; the totals and last-hour
+    queries then stream from the admitted clicks it published. Returns every
+    served entry: totals, top ads per area and day, and the last-hour series.
     """
     folders = _folders(spark, "ad_stream_job")
     banned = read_table(spark, folder, "banned_users")
-    gate = blacklist_stream.start_feedback(read_table_stream(spark, folder, "ads_log"), banned,
-                                           folders, TO_THE_END)
-    _finish(gate)
-    served = StreamFolders(folders.checkpoint, folders.out("served"))
+    _finish(blacklist_stream.start_feedback(read_table_stream(spark, folder, "ads_log"), banned,
+                                            folders, TO_THE_END))
+    served = ad_job.served_folders(folders)
     admitted = blacklist_stream.admitted_click_stream(spark, folders)
     _finish(ad_streams.start_totals(admitted, served, TO_THE_END),
             ad_streams.start_last_hour(admitted, served, TO_THE_END))
-    return (ad_click_total_entries(ad_streams.totals_view(spark, served))
-            .unionByName(ad_streams.top_ads_view(spark, served))
-            .unionByName(ad_streams.last_hour_view(spark, served)))
+    return ad_job.served_entries(spark, folders)
 
 
 def run_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:

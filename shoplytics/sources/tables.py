@@ -50,14 +50,16 @@ def read_catalog_table(spark: SparkSession, name: str, kind: str | None = None)
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, files: str | None = None) -> DataFrame:
     """Read table ``name`` as a file stream.
 
     Files named ``name.parquet`` or ``name-*.parquet`` in ``folder`` are picked
-    up as they appear. The schema is fixed, never inferred.
+    up as they appear; ``files`` gives another file-name pattern (``"*.parquet"``
+    for a folder that holds only this table). The schema is fixed, never
+    inferred. Files are taken in the order they appear.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"))
+    pattern = files or f"{{{name}.parquet,{name}-*.parquet}}"
+    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -214,3 +214,26 @@ def test_ad_job_serves_totals_of_admitted_clicks(spark):
     assert rows(ad_streams.totals_view(spark, served)) == rows(ad_analytics.ad_click_totals(published))
     banned_now = {r.user_id for r in blacklist_stream.blacklist_view(spark, banned, folders).collect()}
     assert len(banned_now) > banned.count()  # the low threshold bans someone in this log
+
+
+def test_live_ad_job_settles_to_the_batch_answer(spark):
+    from shoplytics.streaming import ad_job
+    source = data_folder("sf0.001")
+    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 2)
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    write_parts(folder, "ads_log", parts)
+    banned = read_table(spark, source, "banned_users")
+    folders = new_folders()
+    live = {"processingTime": "1 second"}
+    queries = ad_job.start_ad_job(read_table_stream(spark, folder, "ads_log"), banned, folders,
+                                  ad_trigger=live, refresh_trigger=live)
+    try:
+        for q in queries:  # the gate first, then the queries reading what it published
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    published = blacklist_stream.admitted_view(spark, folders)
+    served = ad_job.served_folders(folders)
+    assert rows(ad_streams.totals_view(spark, served)) == rows(ad_analytics.ad_click_totals(published))
+    assert ad_job.served_entries(spark, folders).count() > 0
