@@ -272,9 +272,10 @@ def start_watermarked_totals(clicks: DataFrame, folders: StreamFolders, trigger:
                              lateness: str = "1 hour", fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
     """Daily totals per (area, city, ad) with bounded lateness.
 
-    Clicks older than the watermark (newest click time minus ``lateness``)
-    are dropped, and a day's state is evicted once the watermark passes its
-    end. Days are UTC days.
+    The watermark trails the newest click time by ``lateness``. A day's state
+    is evicted once the watermark passes the day's end; from the next
+    micro-batch on, clicks for that day are dropped, so an evicted total is
+    never restarted from zero. Days are UTC days.
     """
     spark = clicks.sparkSession
     batches.init_folder(spark, folders.out("totals"), TOTALS)

@@ -237,3 +237,38 @@ def test_live_ad_job_settles_to_the_batch_answer(spark):
     served = ad_job.served_folders(folders)
     assert rows(ad_streams.totals_view(spark, served)) == rows(ad_analytics.ad_click_totals(published))
     assert ad_job.served_entries(spark, folders).count() > 0
+
+
+def test_watermarked_totals_drop_clicks_of_closed_days(spark):
+    day = utc(2025, 3, 14)
+    def msg(click, ad):
+        return f"{millis(click)},N,C,u,{ad}"
+
+    def at(hours, minutes):
+        return day + dt.timedelta(hours=hours, minutes=minutes)
+
+    # Spark drops a late click once the watermark that closed its day has been
+    # in force for a whole micro-batch (the batch that moves the watermark
+    # still aggregates, then evicts).
+    plan = [[(at(10, 0), msg(at(-1, 50), "1")),    # the day before, while no watermark exists yet
+             (at(10, 1), msg(at(10, 0), "1"))],    # moves the watermark to 09:00
+            [(at(10, 3), msg(at(10, 30), "3"))],   # the day before is evicted
+            [(at(10, 5), msg(at(-1, 30), "1")),    # its day closed at midnight: dropped
+             (at(10, 6), msg(at(9, 30), "2"))]]    # its day is still open: counted
+    schema = pa.schema([("record_id", pa.int64()), ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("arrival_ts", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    tables, rid = [], 0
+    for part in plan:
+        rows_ = []
+        for arrival, value in part:
+            rid += 1
+            rows_.append({"record_id": rid, "partition": 0, "offset": rid, "arrival_ts": arrival, "value": value})
+        tables.append(pa.Table.from_pylist(rows_, schema=schema))
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    write_parts(folder, "ads_log", tables)
+    folders = new_folders()
+    clicks = ad_streams.parse_stream(read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1))
+    finish(ad_streams.start_watermarked_totals(clicks, folders, TO_THE_END, lateness="1 hour"))
+    got = {(r.day, r.ad_id, r.clicks) for r in ad_streams.totals_view(spark, folders).collect()}
+    assert got == {(dt.date(2025, 3, 13), "1", 1), (dt.date(2025, 3, 14), "1", 1),
+                   (dt.date(2025, 3, 14), "2", 1), (dt.date(2025, 3, 14), "3", 1)}
