@@ -253,7 +253,7 @@ def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
         per_minute = (recent.groupBy("ad_id", click_minute("pane_start").alias("minute"))
                       .agg(F.sum("clicks").alias("clicks"))
                       .withColumn("label", instant_hour_minute(F.col("minute"))))
-        batches.write_batch(ad_analytics.last_hour_entries(per_minute), folders.out("last_hour"), batch_id)
+        batches.write_snapshot(ad_analytics.last_hour_entries(per_minute), folders.out("last_hour"), batch_id)
 
     def handle_empty(changed: DataFrame, batch_id: int) -> None:
         batches.write_batch(changed, folders.out("panes"), batch_id, partition_by=["pane_hour"])

@@ -164,9 +164,25 @@ def maybe_fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Seq
         fold(spark, folder, schema, keys, batch_id, partition_by, combine, keep)
 
 
+def write_snapshot(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a whole new version of a result as batch ``batch_id`` and mark it newest.
+
+    The mark goes into the fold index, written after the data, so a reader
+    never picks a version that is only half written.
+    """
+    write_batch(df, folder, batch_id)
+    (df.sparkSession.createDataFrame([(batch_id,)], "folded_upto long").write.mode("overwrite")
+     .parquet(f"{_fold_index(folder)}/fold={batch_id}"))
+
+
 def read_newest_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows of the newest batch: the current version of a result replaced whole."""
-    df = read_all(spark, folder, schema)
-    newest = df.agg(F.max(BATCH_COLUMN).alias("_newest"))
-    return (df.join(F.broadcast(newest), F.col(BATCH_COLUMN) == F.col("_newest"), "left_semi")
-            .select(*[f.name for f in schema.fields]))
+    """The newest complete version of a result written with ``write_snapshot``.
+
+    Only the tiny index and the one version are read, however many versions
+    the folder holds. Before any version exists the result is empty.
+    """
+    newest = newest_fold(spark, folder)
+    if newest is None or newest < 0:
+        return spark.createDataFrame([], schema)
+    path = batch_path(folder, newest)
+    return spark.read.schema(schema).parquet(path)
