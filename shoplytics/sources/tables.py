@@ -63,3 +63,17 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def register_views(spark: SparkSession, folder: str, names=None) -> list[str]:
+    """Register the raw tables of ``folder`` as temporary views of the same names.
+
+    For writing reports in SQL next to the DataFrame jobs; every view is
+    schema-checked like ``read_table``. Returns the names registered.
+    """
+    registered = []
+    for name in names or TABLES:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+

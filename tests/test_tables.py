@@ -144,3 +144,10 @@ def test_publish_members_adds_each_value(spark):
             assert (op, key) == ("sadd", "blacklist")
             members.update(values)
     assert members == {"u1", "u2"}
+
+
+def test_register_views_for_sql(spark):
+    from shoplytics.sources.tables import register_views
+    folder = data_folder("sf0.001")
+    assert register_views(spark, folder, ["city_info", "banned_users"]) == ["city_info", "banned_users"]
+    assert spark.sql("SELECT count(*) FROM city_info").first()[0] == read_table(spark, folder, "city_info").count()
