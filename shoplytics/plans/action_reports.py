@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.operators import area_products, categories, cohort, conversion, distinct_estimates, search
+from shoplytics.operators import area_products, categories, cohort, conversion, distinct_estimates, search, sessions
 from shoplytics.operators.cohort import CohortBounds
 from shoplytics.sources.tables import read_table
 
@@ -125,3 +125,8 @@ def run_top_search_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most searched keywords of each load date, ignoring case and padding."""
     return search.top_search_keywords(_actions(spark, folder))
 
+
+def run_daily_session_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, actions and buying sessions per load date."""
+    return sessions.daily_session_stats(_actions(spark, folder))
+
