@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shoplytics.functions.ads import click_columns, encode_message, parses, reject_reason
 from shoplytics.schemas import AD_CLICK_COLUMNS

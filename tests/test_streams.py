@@ -173,8 +173,6 @@ def test_word_counts_across_batches(spark):
 def test_word_split_rules(spark):
     from tests.builders import text_lines
     lines = text_lines(spark, [(1, "a b"), (5, "a"), (13, "b"), (20, "The the café,\tword, Word")])
-    sliding = {(r.window_end.replace(tzinfo=None) - dt.datetime(1970, 1, 1)).seconds: None
-               for r in words.sliding_word_count(lines).collect()}
     got = defaultdict(dict)
     for r in words.sliding_word_count(lines).collect():
         end = int((r.window_end - dt.datetime(1970, 1, 1)).total_seconds())
@@ -183,7 +181,6 @@ def test_word_split_rules(spark):
     assert got[16] == {"a": 1, "b": 1} and got[20] == {"b": 1} and "caf" in got[24] and "é" not in got[24]
     running = {r.word: r["count"] for r in words.running_word_count(lines).collect()}
     assert running["a"] == 2 and running["word,"] == 1 and running["Word"] == 1 and running["café,"] == 1
-    assert sliding
 
 
 def test_quarantine_stream_matches_batch(spark):
