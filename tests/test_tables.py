@@ -151,3 +151,14 @@ def test_register_views_for_sql(spark):
     folder = data_folder("sf0.001")
     assert register_views(spark, folder, ["city_info", "banned_users"]) == ["city_info", "banned_users"]
     assert spark.sql("SELECT count(*) FROM city_info").first()[0] == read_table(spark, folder, "city_info").count()
+
+
+def test_upsert_blacklist_in_place_is_stable(spark):
+    from shoplytics.operators import ad_clicks
+    from shoplytics.sources.catalog import replace_table
+    folder = data_folder("sf0.001")
+    replace_table(read_table(spark, folder, "banned_users"), "stored_blacklist")
+    clicks = ad_clicks.parse_ad_clicks(read_table(spark, folder, "ads_log"))
+    first = multiset(table_jobs.upsert_blacklist(spark, clicks, "stored_blacklist", threshold=5))
+    assert len(first) > read_table(spark, folder, "banned_users").count()
+    assert multiset(table_jobs.upsert_blacklist(spark, clicks, "stored_blacklist", threshold=5)) == first
