@@ -11,14 +11,20 @@ OTHER_LABEL = "其他"  # "other": the share of the remaining cities
 
 
 def _city_clicks(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
-    """Product clicks per area, product name and city name."""
-    clicks = (actions.where(F.col("click_product_id").isNotNull() & (F.col("click_product_id") >= 0))
-              .select("city_id", F.col("click_product_id").alias("product_id")))
-    return (clicks
+    """Product clicks per area, product name and city name.
+
+    Clicks are first counted per (city id, product id), combined per task
+    before the shuffle, so the joins to the dimensions see one row per pair
+    instead of one per click, and a hot product costs one row per task.
+    """
+    pairs = (actions.where(F.col("click_product_id").isNotNull() & (F.col("click_product_id") >= 0))
+             .groupBy("city_id", F.col("click_product_id").alias("product_id"))
+             .agg(F.count(F.lit(1)).alias("pair_clicks")))
+    return (pairs
             .join(cities.select("city_id", "city_name", "area"), "city_id", "inner")
             .join(products.select("product_id", "product_name"), "product_id", "inner")
             .groupBy("area", "product_name", "city_name")
-            .agg(F.count(F.lit(1)).alias("city_clicks")))
+            .agg(F.sum("pair_clicks").alias("city_clicks")))
 
 
 def share_remark(leaders: list[tuple[Column, Column]], total: Column,

@@ -46,12 +46,16 @@ def unknown_user_actions(actions: DataFrame, users: DataFrame) -> DataFrame:
     """Per load date: actions, those whose user is missing from ``users``, and their share.
 
     Users repeated in ``users`` count as known once; nothing is multiplied.
+    Actions are counted per (date, user) before the join, so a hot user costs
+    one row per date.
     """
     known = users.select("user_id").distinct().withColumn("known", F.lit(True))
-    return (actions.select("date", "user_id")
+    per_user = actions.groupBy("date", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_user
             .join(known, "user_id", "left")
             .groupBy("date")
-            .agg(F.count(F.lit(1)).alias("actions"),
-                 F.count_if(F.col("known").isNull()).alias("unknown_user_actions"))
+            .agg(F.sum("n").alias("actions"),
+                 F.sum(F.when(F.col("known").isNull(), F.col("n")).otherwise(F.lit(0)))
+                 .alias("unknown_user_actions"))
             .withColumn("unknown_share",
                         F.col("unknown_user_actions").cast("double") / F.col("actions")))
