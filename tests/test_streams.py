@@ -269,3 +269,43 @@ def test_watermarked_totals_drop_clicks_of_closed_days(spark):
     got = {(r.day, r.ad_id, r.clicks) for r in ad_streams.totals_view(spark, folders).collect()}
     assert got == {(dt.date(2025, 3, 13), "1", 1), (dt.date(2025, 3, 14), "1", 1),
                    (dt.date(2025, 3, 14), "2", 1), (dt.date(2025, 3, 14), "3", 1)}
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Make the query replay its last micro-batch, as after a crash before the commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        path = os.path.join(commits, name)
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def test_replayed_batches_add_nothing_twice(spark):
+    source = data_folder("sf0.001")
+    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 3)
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    write_parts(folder, "ads_log", parts)
+    banned = read_table(spark, source, "banned_users")
+
+    gate = new_folders()
+    def run_gate():
+        log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
+        finish(blacklist_stream.start_feedback(log, banned, gate, TO_THE_END, threshold=5))
+    run_gate()
+    admitted = rows(blacklist_stream.admitted_view(spark, gate))
+    bans = rows(blacklist_stream.blacklist_view(spark, banned, gate))
+    _forget_last_commit(os.path.join(gate.checkpoint, "blacklist"))
+    run_gate()
+    assert rows(blacklist_stream.admitted_view(spark, gate)) == admitted
+    assert rows(blacklist_stream.blacklist_view(spark, banned, gate)) == bans
+
+    totals = new_folders()
+    def run_totals():
+        log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
+        finish(ad_streams.start_totals(ad_streams.admitted_stream(log, banned), totals, TO_THE_END))
+    run_totals()
+    before = rows(ad_streams.totals_view(spark, totals))
+    _forget_last_commit(os.path.join(totals.checkpoint, "totals"))
+    run_totals()
+    assert rows(ad_streams.totals_view(spark, totals)) == before
