@@ -1,7 +1,10 @@
 """Distinct counts per group that stay cheap on large logs.
 
-Each group's count comes from a HyperLogLog++ sketch with 1% relative
-standard deviation, merged across tasks without shuffling the values. Groups
+Each group's count comes from a HyperLogLog sketch (Apache DataSketches,
+``2**lg_k`` buckets, about 0.8% relative standard error at the default
+``lg_k`` of 14), merged across tasks without shuffling the values. A sketch
+stays a short list of hashes while its group is small and grows to its fixed
+size only for large groups, so millions of small groups stay cheap. Groups
 the sketch puts under ``exact_below`` get an exact count instead, computed
 only over the (group, value) pairs of those small groups.
 """
@@ -13,22 +16,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_RSD = 0.01
+SKETCH_LG_K = 14
 # Estimates below this are replaced by exact counts; far above 20 so that a
 # group with fewer than 20 distinct values is never left to the sketch.
 EXACT_BELOW = 200
 
 
 def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                      rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+                      lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Per ``keys`` group, the number of distinct non-null ``value``s as a double.
 
-    Sketch estimates lie within a few ``rsd`` of the truth; groups whose
-    estimate is under ``exact_below`` are counted exactly.
+    Sketch estimates lie within a few relative standard errors of the truth;
+    groups whose estimate is under ``exact_below`` are counted exactly.
     """
     keys = list(keys)
     rows = df.select(*keys, value).where(F.col(value).isNotNull())
-    sketched = rows.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_sketch"))
+    sketched = (rows.groupBy(*keys).agg(F.hll_sketch_agg(value, lg_k).alias("_hll"))
+                .select(*keys, F.hll_sketch_estimate("_hll").alias("_sketch")))
     small = sketched.where(F.col("_sketch") < exact_below).select(*keys)
     # Only the small groups' rows are deduplicated; pairs are combined per
     # task before the shuffle.

@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoplytics.operators import ad_analytics, ad_clicks, distinct_estimates
+from shoplytics.operators import ad_analytics, ad_clicks
+from shoplytics.operators.distinct_estimates import distinct_estimate
 from shoplytics.operators.ad_clicks import MalformedMessage
 from shoplytics.plans import ad_reports, action_reports
 from tests.builders import ads_log, millis, utc
@@ -105,7 +106,13 @@ def test_distinct_estimates_within_bounds(spark, scale):
 
 
 def test_sketch_path_used_for_large_groups(spark):
-    df = spark.range(0, 50_000).select((F.col("id") % 2).alias("g"), F.col("id").cast("string").alias("v"))
-    rows = distinct_estimates.distinct_estimate(df, ["g"], "v", "n", exact_below=10).collect()
+    # three groups of 1,000, 20,000 and 80,000 distinct values, each seen twice
+    sizes = {0: 1_000, 1: 20_000, 2: 80_000}
+    parts = [spark.range(0, n).select(F.lit(g).alias("g"), F.col("id").cast("string").alias("v"))
+             for g, n in sizes.items()]
+    df = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    df = df.unionByName(df)
+    rows = distinct_estimate(df, ["g"], "v", "n", exact_below=10).collect()
+    assert len(rows) == 3
     for r in rows:
-        assert abs(r.n - 25_000) <= 0.05 * 25_000
+        assert abs(r.n - sizes[r.g]) <= 0.05 * sizes[r.g], (r.g, r.n)
