@@ -19,8 +19,10 @@ TO_THE_END = {"availableNow": True}
 
 
 def _folders(spark: SparkSession, job: str) -> StreamFolders:
+    """A fresh run folder; state is spread over as many partitions as the cluster has cores."""
     run = new_run_folder(spark, job)
-    return StreamFolders(checkpoint=f"{run}/checkpoint", output=f"{run}/output")
+    return StreamFolders(checkpoint=f"{run}/checkpoint", output=f"{run}/output",
+                         state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _finish(*queries) -> None:

@@ -21,7 +21,7 @@ REFRESH_TRIGGER = {"processingTime": "6 seconds"}
 
 def served_folders(folders: StreamFolders) -> StreamFolders:
     """Where the served results of the job live: totals, top ads and last hour."""
-    return StreamFolders(folders.checkpoint, folders.out("served"))
+    return StreamFolders(folders.checkpoint, folders.out("served"), folders.state_partitions)
 
 
 def start_ad_job(log: DataFrame, banned: DataFrame, folders: StreamFolders,

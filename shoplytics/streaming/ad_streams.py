@@ -52,10 +52,16 @@ FOLD_EVERY = 100
 
 @dataclass(frozen=True)
 class StreamFolders:
-    """Where one streaming query keeps its checkpoint and writes its results."""
+    """Where one streaming query keeps its checkpoint and writes its results.
+
+    ``state_partitions`` fixes the number of state-store partitions of a new
+    checkpoint (default: the session's ``spark.sql.shuffle.partitions``); a
+    restarted query keeps the number its checkpoint recorded.
+    """
 
     checkpoint: str
     output: str
+    state_partitions: int | None = None
 
     def out(self, name: str) -> str:
         return f"{self.output.rstrip('/')}/{name}"
@@ -86,11 +92,20 @@ def _start(df: DataFrame, handler, folders: StreamFolders, trigger: dict, name:
         finally:
             batch.unpersist()
 
-    return (df.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{folders.checkpoint.rstrip('/')}/{name}")
-            .trigger(**trigger)
-            .foreachBatch(run)
-            .start())
+    writer = (df.writeStream.outputMode(mode)
+              .option("checkpointLocation", f"{folders.checkpoint.rstrip('/')}/{name}")
+              .trigger(**trigger)
+              .foreachBatch(run))
+    if not folders.state_partitions:
+        return writer.start()
+    # The query copies the session's settings when it starts.
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(folders.state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_console(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "update",
