@@ -36,23 +36,22 @@ def _next_pages(timed: DataFrame, span: str = "hour") -> DataFrame:
     A session is ordered in slices of one ``span`` of time each, so even a
     session holding a large share of all actions (a crawler, a stuck client)
     is spread over many tasks. Pairs inside a slice come from ``lead`` over
-    the slice; the pair across two slices joins the last action of one slice
-    with the first of the session's next non-empty slice, found by a second,
-    small window over one summary row per slice.
+    the slice. Each slice's first and last actions are its edges; ordering a
+    session's edges (at most two per slice) pairs every slice's last action
+    with the first action of the session's next non-empty slice.
     """
-    sliced = timed.withColumn("slice", F.date_trunc(span, F.col("ts")))
-    inner_w = Window.partitionBy("session_id", "slice").orderBy("ts", "page_id")
-    inner = (sliced.select(F.col("page_id").alias("from_page"),
-                           F.lead("page_id").over(inner_w).alias("to_page"))
-             .where(F.col("to_page").isNotNull()))
-    # Structs order by their fields in turn: time first, then page.
-    ends = sliced.groupBy("session_id", "slice").agg(
-        F.min(F.struct("ts", "page_id")).alias("first"),
-        F.max(F.struct("ts", "page_id")).alias("last"))
-    across_w = Window.partitionBy("session_id").orderBy("slice")
-    across = (ends.select(F.col("last.page_id").alias("from_page"),
-                          F.lead(F.col("first.page_id")).over(across_w).alias("to_page"))
-              .where(F.col("to_page").isNotNull()))
+    order = ["ts", "page_id"]
+    in_slice = Window.partitionBy("session_id", "slice").orderBy(*order)
+    ranked = (timed.withColumn("slice", F.date_trunc(span, F.col("ts")))
+              .withColumn("pos", F.row_number().over(in_slice))
+              .withColumn("next_page", F.lead("page_id").over(in_slice)))
+    inner = (ranked.where(F.col("next_page").isNotNull())
+             .select(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page")))
+    edges = ranked.where((F.col("pos") == 1) | F.col("next_page").isNull())
+    along = Window.partitionBy("session_id").orderBy("slice", *order)
+    across = (edges.withColumn("to_page", F.lead("page_id").over(along))
+              .where(F.col("next_page").isNull() & F.col("to_page").isNotNull())
+              .select(F.col("page_id").alias("from_page"), "to_page"))
     return inner.unionByName(across)
 
 
