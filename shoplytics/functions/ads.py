@@ -60,7 +60,9 @@ def click_columns(value: Column | str = "value") -> list[Column]:
     Day and minute are UTC; the other fields are taken verbatim.
     """
     v = _col(value)
-    millis = F.substring_index(v, ",", 1).cast("bigint")
+    # try_cast: the optimizer may evaluate these next to the ``parses`` filter,
+    # and a message that does not parse must give null rather than fail.
+    millis = F.substring_index(v, ",", 1).try_cast("bigint")
     fields = F.split(v, ",", -1)
     return [
         F.timestamp_millis(millis).alias("click_ts"),
