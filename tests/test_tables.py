@@ -162,3 +162,17 @@ def test_upsert_blacklist_in_place_is_stable(spark):
     first = multiset(table_jobs.upsert_blacklist(spark, clicks, "stored_blacklist", threshold=5))
     assert len(first) > read_table(spark, folder, "banned_users").count()
     assert multiset(table_jobs.upsert_blacklist(spark, clicks, "stored_blacklist", threshold=5)) == first
+
+
+def test_read_catalog_table_checks_the_schema(spark):
+    from shoplytics.sources.catalog import replace_table
+    from shoplytics.sources.tables import read_catalog_table
+    folder = data_folder("sf0.001")
+    replace_table(read_table(spark, folder, "city_info"), "cities_copy")
+    assert read_catalog_table(spark, "cities_copy", "city_info").count() == read_table(spark, folder, "city_info").count()
+    try:
+        read_catalog_table(spark, "cities_copy", "user_info")
+    except SchemaMismatch:
+        pass
+    else:
+        raise AssertionError("a table of another shape was accepted")
