@@ -27,7 +27,11 @@ def run_ingest_user_actions(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = read_table(spark, folder, "user_visit_action")
     replace_table(ingest.quarantined_actions(raw), ACTIONS_QUARANTINE_TABLE)
-    table = replace_table(ingest.normalise_actions(raw), ACTIONS_TABLE, partition_by=["date"])
+    # Rebalancing by date lets adaptive execution cut each date into tasks of the
+    # advisory size, so every date folder gets a few full files instead of one
+    # small file per input split.
+    normalised = ingest.normalise_actions(raw).hint("rebalance", "date")
+    table = replace_table(normalised, ACTIONS_TABLE, partition_by=["date"])
     return table.select(*ingest.NORMALISED_COLUMNS)
 
 
