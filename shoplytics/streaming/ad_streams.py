@@ -188,7 +188,7 @@ def start_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict,
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         # Totals are stored per day, so re-ranking reads only the days touched.
-        batches.write_batch(changed, folders.out("totals"), batch_id, partition_by=["day"])
+        batches.write_batch(changed, folders.out("totals"), batch_id, partition_by=["day"], rebalance=True)
         batches.maybe_fold(spark, folders.out("totals"), TOTALS, TOTAL_KEYS, batch_id, fold_every, ["day"])
         if not rank_top_ads:
             return
@@ -244,7 +244,8 @@ def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         # Panes are stored per hour, so a refresh reads only the hours it shows.
-        batches.write_batch(changed, folders.out("panes"), batch_id, partition_by=["pane_hour"])
+        batches.write_batch(changed, folders.out("panes"), batch_id, partition_by=["pane_hour"],
+                            rebalance=True)
         # One scalar: the newest pane start, from this batch and the ones before.
         seen = changed.agg(F.max(F.unix_millis("pane_start"))).first()[0]
         if "ms" not in newest_pane:
@@ -301,7 +302,7 @@ def start_watermarked_totals(clicks: DataFrame, folders: StreamFolders, trigger:
                      "clicks"))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("totals"), batch_id)
+        batches.write_batch(changed, folders.out("totals"), batch_id, rebalance=True)
         batches.maybe_fold(spark, folders.out("totals"), TOTALS, TOTAL_KEYS, batch_id, fold_every)
 
     return _start(daily, handle, folders, trigger, "watermarked_totals", mode="update")

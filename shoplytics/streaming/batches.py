@@ -39,8 +39,17 @@ def batch_path(folder: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int,
-                partition_by: Sequence[str] = ()) -> None:
-    """Replace micro-batch ``batch_id``'s rows in ``folder`` with ``df``."""
+                partition_by: Sequence[str] = (), rebalance: bool = False) -> None:
+    """Replace micro-batch ``batch_id``'s rows in ``folder`` with ``df``.
+
+    With ``rebalance`` the rows are first packed by adaptive execution into
+    tasks of the advisory size (by partition value when ``partition_by`` is
+    given). Use it for the output of a stateful operator, which keeps one
+    task per state partition, so a micro-batch writes a few files rather
+    than one per state partition and value.
+    """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -33,7 +33,7 @@ def start_sliding_word_count(lines: DataFrame, folders: StreamFolders, trigger:
     counts = words.sliding_word_count(lines, window, slide)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("windows"), batch_id)
+        batches.write_batch(changed, folders.out("windows"), batch_id, rebalance=True)
         batches.maybe_fold(lines.sparkSession, folders.out("windows"), WINDOW_COUNTS, WINDOW_KEYS,
                            batch_id, fold_every)
 
@@ -51,7 +51,7 @@ def start_running_word_count(lines: DataFrame, folders: StreamFolders, trigger:
     counts = words.running_word_count(lines)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("words"), batch_id)
+        batches.write_batch(changed, folders.out("words"), batch_id, rebalance=True)
         batches.maybe_fold(lines.sparkSession, folders.out("words"), WORD_COUNTS, ["word"], batch_id, fold_every)
 
     return _start(counts, handle, folders, trigger, "running_words", mode="update")
