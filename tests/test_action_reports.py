@@ -45,12 +45,14 @@ def test_top_categories_break_ties_by_id(spark):
 
 
 def test_id_lists_drop_blank_and_bad_tokens(spark):
+    # made-up id lists with deliberately broken tokens
     df = spark.createDataFrame([(" 1, 2,,x,3 ,",), ("",), (None,), ("+4,-5,99999999999999999999",)], "s string")
     got = [r[0] for r in df.select(id_list("s")).collect()]
     assert got == [[1, 2, 3], [], None, [4, -5]]
 
 
 def test_action_time_accepts_blank_or_t_only(spark):
+    # made-up times, some deliberately impossible
     df = spark.createDataFrame([("2025-03-01 10:00:00",), ("2025-03-01T10:00:00",), ("2025-02-30 10:00:00",),
                                 ("2025-03-01 24:00:00",), ("2025-3-1 10:00:00",), (None,)], "s string")
     got = [r[0] is not None for r in df.select(parse_action_time("s")).collect()]

@@ -14,6 +14,7 @@ from tests.compare import data_folder
 
 
 def test_parse_reasons_and_utc_parts(spark):
+    # made-up messages, some deliberately malformed
     log = ads_log(spark, ["1704067199999,N,A,7,2", "1704067200000,N,A,7,2,extra", "x,N,A,7,2", "1,N",
                           None, "", "2024-01-01 10:00:00,N,A,7,2", "-5,N, A ,u,9"])
     clicks = {r.record_id: r for r in ad_clicks.parse_ad_clicks(log).collect()}
@@ -27,6 +28,7 @@ def test_parse_reasons_and_utc_parts(spark):
 
 
 def test_strict_parse_names_the_bad_record(spark):
+    # made-up messages; the second is deliberately cut short
     good = ads_log(spark, ["1704067200000,N,A,7,2"])
     assert ad_clicks.parse_ad_clicks_strict(good).count() == 1
     with pytest.raises(MalformedMessage, match="record 2"):
@@ -44,6 +46,7 @@ def test_encode_round_trips_plain_messages(spark):
 
 
 def test_top_ads_order_ties_by_integer_id(spark):
+    # made-up clicks, including an ad id that is not a number
     t = millis(utc(2025, 3, 14, 10))
     values = ([f"{t},N,A,u,10"] * 5 + [f"{t},N,B,u,9"] * 5 + [f"{t},N,A,u,x"] * 5 + [f"{t},N,A,u,2"] * 4
               + [f"{t},N,A,u,1"] * 3 + [f"{t},S,A,u,1"] * 2)
