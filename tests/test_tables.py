@@ -176,3 +176,11 @@ def test_read_catalog_table_checks_the_schema(spark):
         pass
     else:
         raise AssertionError("a table of another shape was accepted")
+
+
+def test_jdbc_writer_rejects_unknown_modes(spark):
+    import pytest
+    from shoplytics.sources.jdbc import JdbcTarget, write_jdbc
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError, match="unknown JDBC delivery mode"):
+        write_jdbc(df, JdbcTarget(url="jdbc:none://nowhere"), "t", mode="append")
