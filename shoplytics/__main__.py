@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from shoplytics.plans import action_reports, ad_reports, batch_report, stream_jobs, table_jobs, text_reports
+from shoplytics.plans import action_reports, ad_reports, batch_report, shopper_reports, stream_jobs, table_jobs, text_reports
 from shoplytics.session import build_session
 
-MODULES = [table_jobs, action_reports, ad_reports, stream_jobs, text_reports, batch_report]
+MODULES = [table_jobs, action_reports, ad_reports, shopper_reports, stream_jobs, text_reports, batch_report]
 
 
 def jobs() -> dict:

@@ -17,9 +17,9 @@ from shoplytics.functions.timeparts import minute_start, utc_day, utc_hour_minut
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 # A readable message: a decimal integer, then at least four more comma-separated fields.
 READABLE_MESSAGE = r"^[+-]?[0-9]+(,[^,]*){4}"
-# Instants Spark timestamps can hold: years 0001 to 9999.
-MIN_MILLIS = -62_135_596_800_000
-MAX_MILLIS = 253_402_300_799_999
+# Instants that a timestamp's 64 bits of microseconds can hold.
+MAX_MILLIS = 9_223_372_036_854_775
+MIN_MILLIS = -MAX_MILLIS
 FIELD_COUNT = 5
 
 
@@ -35,11 +35,11 @@ def message_millis(value: Column | str = "value") -> Column:
 
 
 def parses(value: Column | str = "value") -> Column:
-    """Whether a message parses: not null, five or more fields, a readable time."""
+    """Whether a message parses: not null, five or more fields, a readable time. Never null."""
     v = _col(value)
     first = F.substring_index(v, ",", 1)
-    return (v.isNotNull() & v.rlike(READABLE_MESSAGE)
-            & first.try_cast("bigint").between(MIN_MILLIS, MAX_MILLIS))
+    return F.coalesce(v.rlike(READABLE_MESSAGE)
+                      & first.try_cast("bigint").between(MIN_MILLIS, MAX_MILLIS), F.lit(False))
 
 
 def reject_reason(value: Column | str = "value") -> Column:

@@ -57,11 +57,14 @@ def offending_ban_times(clicks: DataFrame, threshold: int = DEFAULT_THRESHOLD) -
     """Per user, the earliest time one of their (day, ad) groups passed ``threshold``.
 
     A group's ban time is the click time of its (threshold+1)-th click in time
-    order. The window keeps at most threshold+1 rows per group and task before
-    the shuffle, so a group of any size moves a bounded number of rows.
+    order. Groups are counted first, so only the clicks of the few offending ones
+    are sorted. The window keeps at most threshold+1 rows per group and task
+    before the shuffle, so a group of any size moves a bounded number of rows.
     """
-    w = Window.partitionBy("day", "user_id", "ad_id").orderBy("click_ts")
-    nth = (clicks.select("day", "user_id", "ad_id", "click_ts")
+    group = ["day", "user_id", "ad_id"]
+    offending = user_ad_day_counts(clicks).where(F.col("clicks") > threshold).select(*group)
+    w = Window.partitionBy(*group).orderBy("click_ts")
+    nth = (clicks.select(*group, "click_ts").join(offending, group, "left_semi")
            .withColumn("n", F.row_number().over(w))
            .where(F.col("n") == threshold + 1))
     return nth.groupBy("user_id").agg(F.min("click_ts").alias("banned_ts"))

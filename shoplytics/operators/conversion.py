@@ -31,14 +31,15 @@ def _timed_actions(actions: DataFrame) -> DataFrame:
 
 
 def _next_pages(timed: DataFrame, span: str = "hour") -> DataFrame:
-    """Pair each action with the next one in its session, by time then page.
+    """Pair each action with the next one in its session, by time then page; the last one with null.
 
     A session is ordered in slices of one ``span`` of time each, so even a
     session holding a large share of all actions (a crawler, a stuck client)
     is spread over many tasks. Pairs inside a slice come from ``lead`` over
     the slice. Each slice's first and last actions are its edges; ordering a
     session's edges (at most two per slice) pairs every slice's last action
-    with the first action of the session's next non-empty slice.
+    with the first action of the session's next non-empty slice. Edges keep the
+    order they have in their slice, so equal rows can't change places.
     """
     order = ["ts", "page_id"]
     in_slice = Window.partitionBy("session_id", "slice").orderBy(*order)
@@ -48,22 +49,28 @@ def _next_pages(timed: DataFrame, span: str = "hour") -> DataFrame:
     inner = (ranked.where(F.col("next_page").isNotNull())
              .select(F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page")))
     edges = ranked.where((F.col("pos") == 1) | F.col("next_page").isNull())
-    along = Window.partitionBy("session_id").orderBy("slice", *order)
+    along = Window.partitionBy("session_id").orderBy("slice", "pos")
     across = (edges.withColumn("to_page", F.lead("page_id").over(along))
-              .where(F.col("next_page").isNull() & F.col("to_page").isNotNull())
+              .where(F.col("next_page").isNull())
               .select(F.col("page_id").alias("from_page"), "to_page"))
     return inner.unionByName(across)
 
 
+def _transitions(timed: DataFrame) -> DataFrame:
+    """Every (page, next page) pair with its count and the page's actions.
+
+    Each action is the first page of exactly one pair, so the pairs of a page
+    also count its actions.
+    """
+    pairs = _next_pages(timed).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions"))
+    return (pairs.withColumn("from_actions", F.sum("transitions").over(Window.partitionBy("from_page")))
+            .where(F.col("to_page").isNotNull())
+            .select("from_page", "to_page", "transitions", "from_actions"))
+
+
 def page_transition_counts(actions: DataFrame) -> DataFrame:
     """Every (page, next page) pair within sessions with its count and the page's actions."""
-    timed = _timed_actions(actions)
-    pairs = (_next_pages(timed).groupBy("from_page", "to_page")
-             .agg(F.count(F.lit(1)).alias("transitions")))
-    page_actions = timed.groupBy(F.col("page_id").alias("from_page")).agg(
-        F.count(F.lit(1)).alias("from_actions"))
-    return (pairs.join(page_actions, "from_page", "inner")
-            .select("from_page", "to_page", "transitions", "from_actions"))
+    return _transitions(_timed_actions(actions))
 
 
 def page_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW,
@@ -87,14 +94,7 @@ def page_conversion(actions: DataFrame, flow: Sequence[int] = DEFAULT_FLOW,
     if not strict:
         timed = timed.where(F.col("page_id").isin(flow_pages))
     # The step list is as long as the flow, so broadcasting it is bounded.
-    transitions = (_next_pages(timed).join(F.broadcast(step_df), ["from_page", "to_page"], "left_semi")
-                   .groupBy("from_page", "to_page")
-                   .agg(F.count(F.lit(1)).alias("transitions")))
-    from_pages = sorted({a for a, _ in steps})
-    page_actions = (timed.where(F.col("page_id").isin(from_pages))
-                    .groupBy(F.col("page_id").alias("from_page"))
-                    .agg(F.count(F.lit(1)).alias("from_actions")))
-    return (transitions.join(page_actions, "from_page", "inner")
+    return (_transitions(timed).join(F.broadcast(step_df), ["from_page", "to_page"], "left_semi")
             .select("from_page", "to_page",
                     F.concat_ws("->", F.col("from_page").cast("string"),
                                 F.col("to_page").cast("string")).alias("step"),

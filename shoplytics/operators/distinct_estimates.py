@@ -1,12 +1,9 @@
 """Distinct counts per group that stay cheap on large logs.
 
-Each group's count comes from a HyperLogLog sketch (Apache DataSketches,
-``2**lg_k`` buckets, about 0.8% relative standard error at the default
-``lg_k`` of 14), merged across tasks without shuffling the values. A sketch
-stays a short list of hashes while its group is small and grows to its fixed
-size only for large groups, so millions of small groups stay cheap. Groups
-the sketch puts under ``exact_below`` get an exact count instead, computed
-only over the (group, value) pairs of those small groups.
+Each group's count comes from a theta sketch (Apache DataSketches), merged
+across tasks without shuffling the values. A sketch keeps the hash of every
+value until it is full, so groups up to its size are counted exactly; larger
+ones have a relative standard error of about ``1 / sqrt(size)``.
 """
 
 from __future__ import annotations
@@ -16,28 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_LG_K = 14
-# Estimates below this are replaced by exact counts; far above 20 so that a
-# group with fewer than 20 distinct values is never left to the sketch.
-EXACT_BELOW = 200
+# Hashes a sketch can keep, as a power of two: 16,384, an error of 0.8 %.
+SKETCH_LG_SIZE = 14
 
 
 def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                      lg_k: int = SKETCH_LG_K, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per ``keys`` group, the number of distinct non-null ``value``s as a double.
-
-    Sketch estimates lie within a few relative standard errors of the truth;
-    groups whose estimate is under ``exact_below`` are counted exactly.
-    """
-    keys = list(keys)
-    rows = df.select(*keys, value).where(F.col(value).isNotNull())
-    sketched = (rows.groupBy(*keys).agg(F.hll_sketch_agg(value, lg_k).alias("_hll"))
-                .select(*keys, F.hll_sketch_estimate("_hll").alias("_sketch")))
-    small = sketched.where(F.col("_sketch") < exact_below).select(*keys)
-    # Only the small groups' rows are deduplicated; pairs are combined per
-    # task before the shuffle.
-    exact = (rows.join(small, keys, "left_semi")
-             .distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    return (sketched.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_sketch")).cast("double").alias(name)))
+                      lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
+    """Per ``keys`` group, the number of distinct non-null ``value``s as a double, in one scan."""
+    # A sketch skips empty text, so every value gets a mark in front.
+    marked = F.concat(F.lit("="), F.col(value).cast("string"))
+    return (df.where(F.col(value).isNotNull()).groupBy(*keys)
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(marked, lg_size)).cast("double").alias(name)))

@@ -11,6 +11,6 @@ WITH fields AS (
            CAST(epoch_ms(ms) AS DATE) AS day,
            strftime(epoch_ms(ms), '%H:%M') AS minute,
            f[2] AS area, f[3] AS city, f[4] AS user_id, f[5] AS ad_id
-    FROM parsed WHERE ms BETWEEN -62135596800000 AND 253402300799999
+    FROM parsed WHERE ms BETWEEN -9223372036854775 AND 9223372036854775
 )
 SELECT day, area, city, ad_id, CAST(count(*) AS BIGINT) AS clicks FROM clicks GROUP BY day, area, city, ad_id

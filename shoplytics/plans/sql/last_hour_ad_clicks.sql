@@ -11,7 +11,7 @@ WITH fields AS (
            CAST(epoch_ms(ms) AS DATE) AS day,
            strftime(epoch_ms(ms), '%H:%M') AS minute,
            f[2] AS area, f[3] AS city, f[4] AS user_id, f[5] AS ad_id
-    FROM parsed WHERE ms BETWEEN -62135596800000 AND 253402300799999
+    FROM parsed WHERE ms BETWEEN -9223372036854775 AND 9223372036854775
 ), recent AS (
     SELECT ad_id, ms - (ms % 60000 + 60000) % 60000 AS minute_ms FROM clicks
     WHERE click_ts >= TIMESTAMPTZ '2025-03-15 23:00:00+00' AND click_ts < TIMESTAMPTZ '2025-03-16 00:00:00+00'

@@ -6,7 +6,7 @@ WITH fields AS (
            CASE WHEN value IS NULL THEN 'null_value'
                 WHEN len(f) < 5 THEN 'too_few_fields'
                 WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') OR TRY_CAST(f[1] AS BIGINT) IS NULL
-                     OR TRY_CAST(f[1] AS BIGINT) NOT BETWEEN -62135596800000 AND 253402300799999
+                     OR TRY_CAST(f[1] AS BIGINT) NOT BETWEEN -9223372036854775 AND 9223372036854775
                      THEN 'bad_timestamp' END AS reason
     FROM fields
 )

@@ -16,6 +16,8 @@ from shoplytics.streaming import ad_job, ad_streams, blacklist_stream, text_stre
 from shoplytics.streaming.ad_streams import StreamFolders
 
 TO_THE_END = {"availableNow": True}
+# Most files that one micro-batch reads, so that a backlog comes in several.
+FILES_PER_BATCH = 256
 
 
 def _folders(spark: SparkSession, job: str) -> StreamFolders:
@@ -25,6 +27,10 @@ def _folders(spark: SparkSession, job: str) -> StreamFolders:
                          state_partitions=spark.sparkContext.defaultParallelism)
 
 
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table_stream(spark, folder, name, FILES_PER_BATCH)
+
+
 def _finish(*queries) -> None:
     for q in queries:
         q.awaitTermination()
@@ -35,12 +41,12 @@ def _finish(*queries) -> None:
 def run_ad_clicks_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the ad log as a stream; the click table after the whole log."""
     folders = _folders(spark, "ad_clicks_ingest")
-    _finish(ad_streams.start_ingest(read_table_stream(spark, folder, "ads_log"), folders, TO_THE_END))
+    _finish(ad_streams.start_ingest(_stream(spark, folder, "ads_log"), folders, TO_THE_END))
     return ad_streams.ingested_clicks_view(spark, folders)
 
 
 def _admitted(spark: SparkSession, folder: str) -> DataFrame:
-    return ad_streams.admitted_stream(read_table_stream(spark, folder, "ads_log"),
+    return ad_streams.admitted_stream(_stream(spark, folder, "ads_log"),
                                       read_table(spark, folder, "banned_users"))
 
 
@@ -48,7 +54,7 @@ def run_ad_click_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals per (day, area, city, ad) of admitted clicks; unreadable messages quarantined."""
     folders = _folders(spark, "ad_click_totals")
     _finish(ad_streams.start_totals(_admitted(spark, folder), folders, TO_THE_END, rank_top_ads=False),
-            ad_streams.start_quarantine(read_table_stream(spark, folder, "ads_log"), folders, TO_THE_END))
+            ad_streams.start_quarantine(_stream(spark, folder, "ads_log"), folders, TO_THE_END))
     return ad_streams.totals_view(spark, folders)
 
 
@@ -69,7 +75,7 @@ def run_last_hour_stream(spark: SparkSession, folder: str) -> DataFrame:
 def run_ad_totals_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals per (area, city, ad) with one hour of allowed lateness."""
     folders = _folders(spark, "ad_totals_watermarked")
-    clicks = ad_streams.parse_stream(read_table_stream(spark, folder, "ads_log"))
+    clicks = ad_streams.parse_stream(_stream(spark, folder, "ads_log"))
     _finish(ad_streams.start_watermarked_totals(clicks, folders, TO_THE_END))
     return ad_streams.totals_view(spark, folders)
 
@@ -78,7 +84,7 @@ def run_blacklist_feedback_stream(spark: SparkSession, folder: str) -> DataFrame
     """The blacklist after streaming the whole log through the feedback loop."""
     folders = _folders(spark, "blacklist_feedback")
     banned = read_table(spark, folder, "banned_users")
-    _finish(blacklist_stream.start_feedback(read_table_stream(spark, folder, "ads_log"), banned,
+    _finish(blacklist_stream.start_feedback(_stream(spark, folder, "ads_log"), banned,
                                             folders, TO_THE_END))
     return blacklist_stream.blacklist_view(spark, banned, folders)
 
@@ -92,7 +98,7 @@ def run_ad_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     folders = _folders(spark, "ad_stream_job")
     banned = read_table(spark, folder, "banned_users")
-    _finish(blacklist_stream.start_feedback(read_table_stream(spark, folder, "ads_log"), banned,
+    _finish(blacklist_stream.start_feedback(_stream(spark, folder, "ads_log"), banned,
                                             folders, TO_THE_END))
     served = ad_job.served_folders(folders)
     admitted = blacklist_stream.admitted_click_stream(spark, folders)
@@ -104,7 +110,7 @@ def run_ad_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 12-second window sliding by 4 seconds, from the text stream."""
     folders = _folders(spark, "sliding_word_count")
-    _finish(text_streams.start_sliding_word_count(read_table_stream(spark, folder, "text_lines"),
+    _finish(text_streams.start_sliding_word_count(_stream(spark, folder, "text_lines"),
                                                   folders, TO_THE_END))
     return text_streams.sliding_word_count_view(spark, folders)
 
@@ -112,6 +118,6 @@ def run_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def run_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts from the text stream."""
     folders = _folders(spark, "running_word_count")
-    _finish(text_streams.start_running_word_count(read_table_stream(spark, folder, "text_lines"),
+    _finish(text_streams.start_running_word_count(_stream(spark, folder, "text_lines"),
                                                   folders, TO_THE_END))
     return text_streams.running_word_count_view(spark, folders)

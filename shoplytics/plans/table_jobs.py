@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators import ad_analytics, ad_clicks, ingest
-from shoplytics.sources.catalog import append_table, replace_table
+from shoplytics.session import checkpoint_root
+from shoplytics.sources.catalog import append_table, replace_table, stored_table
 from shoplytics.sources.tables import read_table
 
 ACTIONS_TABLE = "user_actions"
 ACTIONS_QUARANTINE_TABLE = "user_actions_quarantine"
+BAD_ACTIONS_TABLE = "bad_user_actions"
 AD_QUARANTINE_TABLE = "ads_log_quarantine"
 BLACKLIST_TABLE = "blacklist"
 DIMENSION_TABLES = ("user_info", "product_info", "city_info")
@@ -36,9 +38,12 @@ def run_ingest_user_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quarantine_bad_actions(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the quarantine table with the raw rows that fail validation."""
+    """Replace the table of bad actions with the raw rows that fail validation.
+
+    Loading actions keeps its own quarantine, so both jobs can run at once.
+    """
     raw = read_table(spark, folder, "user_visit_action")
-    return replace_table(ingest.quarantined_actions(raw), ACTIONS_QUARANTINE_TABLE)
+    return replace_table(ingest.quarantined_actions(raw), BAD_ACTIONS_TABLE)
 
 
 def run_refresh_dimension_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,14 +67,21 @@ def run_quarantine_ad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_blacklist_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge users detected in the log into the blacklist and store it.
+    """Merge the given ``banned_users`` and users detected in the log into the stored blacklist.
 
-    The stored list starts from the given ``banned_users``; the merge is
-    deterministic, so storing it again changes nothing.
+    Returns this run's bans. The stored table also keeps those of earlier runs,
+    with their times, so bans never expire and a rerun adds nothing.
     """
     clicks = ad_clicks.parse_ad_clicks(read_table(spark, folder, "ads_log"))
-    merged = ad_analytics.blacklist_update(clicks, read_table(spark, folder, "banned_users"))
-    return replace_table(merged, BLACKLIST_TABLE)
+    checkpoint_root(spark)
+    merged = ad_analytics.blacklist_update(clicks, read_table(spark, folder, "banned_users")).checkpoint()
+    stored = stored_table(spark, BLACKLIST_TABLE)
+    if stored is None:
+        replace_table(merged, BLACKLIST_TABLE)
+    else:
+        new = merged.join(stored.select("user_id"), "user_id", "left_anti")
+        replace_table(stored.unionByName(new).checkpoint(), BLACKLIST_TABLE)
+    return merged
 
 
 def upsert_blacklist(spark: SparkSession, clicks: DataFrame, table: str = BLACKLIST_TABLE,
@@ -79,7 +91,6 @@ def upsert_blacklist(spark: SparkSession, clicks: DataFrame, table: str = BLACKL
     The merged list is checkpointed to the shared checkpoint folder first,
     which cuts its lineage to the table it replaces.
     """
-    from shoplytics.session import checkpoint_root
     checkpoint_root(spark)
     merged = ad_analytics.blacklist_update(clicks, spark.table(table), threshold).checkpoint(eager=True)
     return replace_table(merged, table)

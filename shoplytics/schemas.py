@@ -49,6 +49,14 @@ ADS_LOG = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+AD_IMPRESSIONS = T.StructType([
+    T.StructField("report_id", T.LongType()),
+    T.StructField("minute", T.TimestampType()),
+    T.StructField("area", T.StringType()),
+    T.StructField("ad_id", T.StringType()),
+    T.StructField("impressions", T.LongType()),
+])
+
 TEXT_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("ts", T.TimestampType()),
@@ -66,6 +74,7 @@ TABLES = {
     "product_info": PRODUCT_INFO,
     "city_info": CITY_INFO,
     "ads_log": ADS_LOG,
+    "ad_impressions": AD_IMPRESSIONS,
     "text_lines": TEXT_LINES,
     "banned_users": BANNED_USERS,
 }

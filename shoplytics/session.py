@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +34,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     This is the cluster's ``spark.checkpoint.dir``. When a session has none, the
     checkpoint folder of the SparkContext is used, and failing that a folder
-    inside the session's warehouse, which is shared storage by definition.
+    inside the session's warehouse. On a cluster that must not be a local folder,
+    since each executor would write to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith(("local[", "local:")) \
+                and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to shared storage: the warehouse is a local folder")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -50,12 +53,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job_name: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job_name``."""
     return f"{checkpoint_root(spark)}/{job_name}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with os functions."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

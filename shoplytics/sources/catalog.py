@@ -13,6 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplytics.sources.files import is_folder
+
 
 def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Where table ``name`` of the current database keeps its files."""
@@ -40,6 +42,14 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     return spark.table(name)
 
 
+def stored_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+    """Table ``name`` as stored, also if only its files are left and the catalog forgot it; None if there is none."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name)
+    location = table_location(spark, name, root)
+    return spark.read.parquet(location) if is_folder(spark, location) else None
+
+
 def append_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Append ``df`` to table ``name``, creating it if needed; returns the table."""
     spark = df.sparkSession

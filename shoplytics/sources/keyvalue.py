@@ -57,19 +57,20 @@ def _write_partition(rows: Iterable, make_client: Callable[[], HashClient],
 
 
 def publish_entries(entries: DataFrame, make_client: Callable[[], HashClient],
-                    replace: bool = False, batch_size: int = 500) -> None:
+                    replace: bool = False, batch_size: int = 500, hash_keys: Iterable[str] = ()) -> None:
     """Write ``(hash_key, field, value)`` entries to the store.
 
     Without ``replace`` fields are upserted. With it, every hash present in
     ``entries`` is rebuilt whole: written under a staging key, then renamed
-    over the served key. The distinct hash keys are listed on the driver; a
-    result has a handful of them (one per day at most), not one per row.
+    over the served key. Hashes named by ``hash_keys`` that have no entries left
+    are removed. The distinct hash keys are listed on the driver; a result has a
+    handful of them (one per day at most), not one per row.
     """
     key_map: dict[str, str] = {}
     if replace:
         token = uuid.uuid4().hex
-        hash_keys = [r["hash_key"] for r in entries.select("hash_key").distinct().collect()]
-        key_map = {k: f"{k}:staging:{token}" for k in hash_keys}
+        present = [r["hash_key"] for r in entries.select("hash_key").distinct().collect()]
+        key_map = {k: f"{k}:staging:{token}" for k in present}
     rows = entries.select("hash_key", "field", F.col("value").cast("string").alias("value"))
     rows.foreachPartition(lambda it: _write_partition(it, make_client, key_map, batch_size))
     if replace:
@@ -77,6 +78,8 @@ def publish_entries(entries: DataFrame, make_client: Callable[[], HashClient],
         try:
             for served, staging in key_map.items():
                 client.rename(staging, served)
+            for gone in set(hash_keys) - set(key_map):
+                client.delete(gone)
         finally:
             client.close()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shoplytics.schemas import TABLES
+from shoplytics.sources.files import is_folder
 
 
 class SchemaMismatch(ValueError):
@@ -53,16 +54,18 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None, files: str | None = None) -> DataFrame:
     """Read table ``name`` as a file stream.
 
-    Files named ``name.parquet`` or ``name-*.parquet`` in ``folder`` are picked
-    up as they appear; ``files`` gives another file-name pattern (``"*.parquet"``
-    for a folder that holds only this table). The schema is fixed, never
-    inferred. Files are taken in the order they appear.
+    If ``name.parquet`` in ``folder`` is a folder, its part files are picked up
+    as they appear; otherwise the files named ``name.parquet`` or
+    ``name-*.parquet`` are. ``files`` gives another file-name pattern
+    (``"*.parquet"`` for a folder that holds only this table). The schema is
+    fixed, never inferred. Files are taken in the order they appear.
     """
-    pattern = files or f"{{{name}.parquet,{name}-*.parquet}}"
-    reader = spark.readStream.schema(TABLES[name]).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if not files and is_folder(spark, table_path(folder, name)):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", files or f"{{{name}.parquet,{name}-*.parquet}}").parquet(folder)
 
 
 def register_views(spark: SparkSession, folder: str, names=None) -> list[str]:

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = ["user_visit_action", "user_info", "product_info", "city_info",
-               "ads_log", "text_lines", "banned_users"]
+               "ads_log", "ad_impressions", "text_lines", "banned_users"]
 
 
 def data_folder(scale: str) -> str:

@@ -9,7 +9,7 @@ import pytest
 from shoplytics.plans import result_sql
 from tests.compare import assert_same_rows, data_folder
 
-PLAN_MODULES = ["action_reports", "ad_reports", "stream_jobs", "table_jobs", "text_reports"]
+PLAN_MODULES = ["action_reports", "ad_reports", "shopper_reports", "stream_jobs", "table_jobs", "text_reports"]
 NAMES = sorted(p.name[:-4] for p in resources.files("shoplytics.plans").joinpath("sql").iterdir()
                if p.name.endswith(".sql"))
 
