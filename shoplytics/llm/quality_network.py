@@ -78,8 +78,8 @@ def scores(net: Network, data: np.ndarray, bounds: np.ndarray, at_once: int = 25
     return 1 / (1 + np.exp(-mean.astype(np.float64)))
 
 
-def train(texts: list[bytes], good: np.ndarray, epochs: int = 8, batch: int = 48, seed: int = 1) -> Network:
-    """Learn all weights from labelled excerpts by gradient steps on the log loss."""
+def train(texts: list[bytes], good: np.ndarray, steps: int = 340, batch: int = 48, seed: int = 1) -> Network:
+    """Learn all weights from labelled excerpts by ``steps`` gradient steps on the log loss."""
     draw = np.random.default_rng(seed)
 
     def start(*shape: int) -> np.ndarray:
@@ -89,10 +89,10 @@ def train(texts: list[bytes], good: np.ndarray, epochs: int = 8, batch: int = 48
                   np.zeros(HIDDEN, np.float32), start(HIDDEN), np.zeros(1, np.float32))
     if not len(texts):
         return net
-    steps = Adam(net.weights(), 0.004)
+    optimiser = Adam(net.weights(), 0.004)
     rows, counts = chunks(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
     ends = np.cumsum(counts)
-    for _ in range(epochs):
+    while optimiser.steps < steps:
         order = draw.permutation(len(texts))
         for picked in (order[i:i + batch] for i in range(0, len(order), batch)):
             x = np.concatenate([rows[ends[t] - counts[t]:ends[t]] for t in picked])
@@ -107,8 +107,8 @@ def train(texts: list[bytes], good: np.ndarray, epochs: int = 8, batch: int = 48
             seen = net.codes[octets].reshape(len(x), FILTERS, WIDTH * CODES)
             d_inputs = (d_pooled[:, :, None] * net.filters.T).reshape(-1, CODES)
             d_codes = np.stack([np.bincount(octets.ravel(), d_inputs[:, c], 256) for c in range(CODES)], axis=1)
-            steps.step([d_codes.astype(np.float32), np.einsum("nf,nfi->if", d_pooled, seen), d_pooled.sum(axis=0),
-                        inputs.T @ d_hidden, d_hidden.sum(axis=0), hidden.T @ d_marks, d_marks.sum(keepdims=True)])
+            optimiser.step([d_codes.astype(np.float32), np.einsum("nf,nfi->if", d_pooled, seen), d_pooled.sum(axis=0),
+                            inputs.T @ d_hidden, d_hidden.sum(axis=0), hidden.T @ d_marks, d_marks.sum(keepdims=True)])
     return net
 
 
