@@ -135,7 +135,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, gap:
     runs = met.withColumn("run", F.col("offset") - F.row_number().over(Window.partitionBy(*line).orderBy("offset")))
     hits = written(runs.withColumn("met", F.count("*").over(Window.partitionBy(*line, "run"))).where("met >= length")
                    .select("doc", "text_hash", "position", "item").distinct(), "hits")
-    near = _near_matches(index.where("size(terms) > 0").withColumn("doc", doc), anchors, window, gap)
+    near = (_near_matches(index.where("size(terms) > 0").withColumn("doc", doc), anchors, window, gap) if gap
+            else hits.select("doc", "text_hash", "item").distinct())
     n_near = near.groupBy("doc", "text_hash").agg(F.count("item").alias("n_near"))
     n_hit = hits.select("doc", "text_hash", "position").distinct().groupBy("doc", "text_hash").agg(F.count("*").alias("n_hit"))
     found = hits.select("doc", "text_hash", "item").distinct().groupBy("doc", "text_hash").agg(F.sort_array(F.collect_list("item")).alias("items"))
