@@ -193,11 +193,9 @@ def start_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict,
         if not rank_top_ads:
             return
         touched = changed.select("day", "area").distinct()
-        days = [r.day for r in changed.select("day").distinct().collect()]  # days of one micro-batch
-        if not days:
-            return
+        days = changed.agg(F.min("day"), F.max("day")).first()
         current = batches.read_state(spark, folders.out("totals"), TOTALS, TOTAL_KEYS,
-                                     before=batch_id + 1, where=F.col("day").isin(days))
+                                     before=batch_id + 1, where=F.col("day").between(*map(F.lit, days)))
         area_totals = (current.join(touched, ["day", "area"], "left_semi")
                        .groupBy("day", "area", "ad_id").agg(F.sum("clicks").alias("clicks")))
         entries = ad_analytics.area_top_ad_entries(ad_analytics.rank_area_ads(area_totals, top_n))

@@ -10,9 +10,10 @@ one copy. Views read such a folder:
 * ``read_newest_batch`` - the rows of the newest batch only (whole snapshots).
 
 State folders grow by one sub-folder per micro-batch. ``fold`` writes the
-state as of a batch into ``_folds/upto=<n>`` and records it in ``_fold_index``;
-``read_state`` then starts from the newest fold and reads only the batches
-after it, so a long-running stream reads a bounded amount per micro-batch.
+state as of a batch into ``_folds/upto=<n>`` and names it in the small file
+``_newest``; ``read_state`` then starts from the newest fold and looks only at
+the folders of the batches after it, so a long-running stream lists and reads a
+bounded amount per micro-batch.
 Folders starting with ``_`` are invisible to the batch views.
 """
 
@@ -24,9 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplytics.sources.files import is_folder, move_folder, names_in, read_mark, write_mark
+
 BATCH_COLUMN = "batch_id"
-FOLD_INDEX = T.StructType([T.StructField("folded_upto", T.LongType()),
-                           T.StructField("fold", T.LongType())])
 
 
 def with_batch_column(schema: T.StructType) -> T.StructType:
@@ -56,15 +57,20 @@ def write_batch(df: DataFrame, folder: str, batch_id: int,
     writer.parquet(batch_path(folder, batch_id))
 
 
-def batch_written(spark: SparkSession, folder: str, batch_id: int, schema: T.StructType) -> bool:
-    """Whether micro-batch ``batch_id`` has already been written to ``folder``."""
-    try:
-        spark.read.schema(schema).parquet(batch_path(folder, batch_id) + "/_SUCCESS")
-        return True
-    except Exception as err:  # the path does not exist
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+def publish_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write micro-batch ``batch_id`` aside, then let it appear in ``folder`` whole and at once.
+
+    For batches that other streams follow: they never see a part of one. A batch
+    that is there already (see ``batch_published``) must not be published again.
+    """
+    aside = f"{folder.rstrip('/')}/_pending"
+    write_batch(df, aside, batch_id)
+    move_folder(df.sparkSession, batch_path(aside, batch_id), batch_path(folder, batch_id))
+
+
+def batch_published(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    """Whether ``publish_batch`` has finished for micro-batch ``batch_id``."""
+    return is_folder(spark, batch_path(folder, batch_id))
 
 
 def init_folder(spark: SparkSession, folder: str, schema: T.StructType,
@@ -73,14 +79,11 @@ def init_folder(spark: SparkSession, folder: str, schema: T.StructType,
 
     ``partition_by`` must match the later batches, so the folder keeps one layout.
     """
-    empty = spark.createDataFrame([], schema)
-    write_batch(empty, folder, -1, partition_by)
-    (spark.createDataFrame([], FOLD_INDEX).drop("fold").write.mode("overwrite")
-     .parquet(f"{_fold_index(folder)}/fold=-1"))
+    write_batch(spark.createDataFrame([], schema), folder, -1, partition_by)
 
 
-def _fold_index(folder: str) -> str:
-    return f"{folder.rstrip('/')}/_fold_index"
+def _newest_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/_newest"
 
 
 def _fold_path(folder: str, upto: int) -> str:
@@ -88,21 +91,38 @@ def _fold_path(folder: str, upto: int) -> str:
 
 
 def newest_fold(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
-    """The newest batch a completed fold covers, below ``before`` when given (one scalar)."""
-    index = spark.read.schema(FOLD_INDEX).option("basePath", _fold_index(folder)).parquet(_fold_index(folder))
-    if before is not None:
-        index = index.where(F.col("folded_upto") < before)
-    return index.agg(F.max("folded_upto")).first()[0]
+    """The newest batch a completed fold covers, below ``before`` when given."""
+    marked = (read_mark(spark, _newest_path(folder)) or "").split()
+    return max((int(n) for n in marked if before is None or int(n) < before), default=None)
+
+
+def _mark_newest(spark: SparkSession, folder: str, upto: int) -> None:
+    """Name ``upto`` as the newest, and the one before it, which a replay of ``upto`` starts from."""
+    earlier = newest_fold(spark, folder, before=upto)
+    write_mark(spark, _newest_path(folder), f"{upto}" if earlier is None else f"{upto} {earlier}")
+
+
+def _later_batches(spark: SparkSession, folder: str, after: int, before: int | None) -> list[str]:
+    """The folders of the batches between ``after`` and ``before``; without ``before``, up to the newest."""
+    if before is None:
+        ids = [int(n.partition("=")[2]) for n in names_in(spark, folder) if n.startswith(f"{BATCH_COLUMN}=")]
+        return [batch_path(folder, n) for n in sorted(ids) if n > after]
+    return [path for n in range(after + 1, before) if is_folder(spark, path := batch_path(folder, n))]
 
 
 def read_all(spark: SparkSession, folder: str, schema: T.StructType,
-             before: int | None = None, where: Column | None = None) -> DataFrame:
-    """All rows of all batches (only batches before ``before`` when given).
+             before: int | None = None, where: Column | None = None, after: int | None = None) -> DataFrame:
+    """All rows of all batches (only those before ``before`` and after ``after`` when given).
 
+    With ``after``, the folders of earlier batches are not even listed.
     ``where`` filters the rows; on a column the batches were partitioned by,
     it prunes whole folders.
     """
-    df = spark.read.schema(with_batch_column(schema)).option("basePath", folder).parquet(folder)
+    columns = with_batch_column(schema)
+    paths = [folder] if after is None else _later_batches(spark, folder, after, before)
+    if not paths:
+        return spark.createDataFrame([], columns)
+    df = spark.read.schema(columns).option("basePath", folder).parquet(*paths)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < before)
     if where is not None:
@@ -122,9 +142,8 @@ def read_state(spark: SparkSession, folder: str, schema: T.StructType, keys: Seq
     """
     fold_limit = fold_before if fold_before is not None else before
     fold = newest_fold(spark, folder, fold_limit)
-    rows = read_all(spark, folder, schema, before, where)
-    if fold is not None and fold >= 0:
-        rows = rows.where(F.col(BATCH_COLUMN) > fold)
+    rows = read_all(spark, folder, schema, before, where, after=fold)
+    if fold is not None:
         folded = (spark.read.schema(with_batch_column(schema)).option("basePath", _fold_path(folder, fold))
                   .parquet(_fold_path(folder, fold)))
         if where is not None:
@@ -146,12 +165,12 @@ def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: Se
 
 def fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str], upto: int,
          partition_by: Sequence[str] = (), combine: str = "latest", keep: Column | None = None) -> None:
-    """Write the state as of batch ``upto`` as a fold, then record it in the index.
+    """Write the state as of batch ``upto`` as a fold, then mark it as the newest.
 
     ``keep`` drops state rows that can no longer be read (such as panes that
     fell out of every future window). A replay rewrites the same fold from
-    the folds before it, so folding twice is harmless; a fold whose index
-    entry is missing is never read.
+    the fold before it, so folding twice is harmless; a fold that was never
+    marked is never read.
     """
     state = read_state(spark, folder, schema, keys, before=upto + 1, combine=combine, fold_before=upto)
     if keep is not None:
@@ -161,8 +180,7 @@ def fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_fold_path(folder, upto))
-    (spark.createDataFrame([(upto,)], "folded_upto long").write.mode("overwrite")
-     .parquet(f"{_fold_index(folder)}/fold={upto}"))
+    _mark_newest(spark, folder, upto)
 
 
 def maybe_fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
@@ -176,22 +194,21 @@ def maybe_fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Seq
 def write_snapshot(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write a whole new version of a result as batch ``batch_id`` and mark it newest.
 
-    The mark goes into the fold index, written after the data, so a reader
-    never picks a version that is only half written.
+    The mark is written after the data, so a reader never picks a version that
+    is only half written.
     """
     write_batch(df, folder, batch_id)
-    (df.sparkSession.createDataFrame([(batch_id,)], "folded_upto long").write.mode("overwrite")
-     .parquet(f"{_fold_index(folder)}/fold={batch_id}"))
+    _mark_newest(df.sparkSession, folder, batch_id)
 
 
 def read_newest_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The newest complete version of a result written with ``write_snapshot``.
 
-    Only the tiny index and the one version are read, however many versions
+    Only the mark and the one version are read, however many versions
     the folder holds. Before any version exists the result is empty.
     """
     newest = newest_fold(spark, folder)
-    if newest is None or newest < 0:
+    if newest is None:
         return spark.createDataFrame([], schema)
     path = batch_path(folder, newest)
     return spark.read.schema(schema).parquet(path)

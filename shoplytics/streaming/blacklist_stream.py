@@ -129,19 +129,19 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
                .select("user_id", F.lit(None).cast("bigint").alias("ban_batch")))
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        # Admitted clicks are written last; once they are there the batch is
-        # complete, and a replay must not publish them again under new files.
-        if batches.batch_written(spark, folders.out("admitted"), batch_id, AD_CLICK):
+        # Admitted clicks are published last and in one step; once they are there the
+        # batch is complete, and a replay must not publish them again under new files.
+        if batches.batch_published(spark, folders.out("admitted"), batch_id):
             return
         clicks = (df.where(parses())
                   .select("record_id", *click_columns(), logical_batch(seconds=seconds).alias("lb")))
         prior_bans = initial.unionByName(
             batches.read_all(spark, folders.out("bans"), BANS, before=batch_id)
             .select("user_id", "ban_batch"))
-        # Counts are stored per day; only the days this micro-batch touches are read.
-        days = [r.day for r in clicks.select("day").distinct().collect()]
+        # Counts are stored per day; only the span of days this micro-batch touches is read.
+        days = clicks.agg(F.min("day"), F.max("day")).first()
         prior_counts = batches.read_state(spark, folders.out("counts"), COUNTS, COUNT_KEYS,
-                                          before=batch_id, where=F.col("day").isin(days), combine="sum")
+                                          before=batch_id, where=F.col("day").between(*map(F.lit, days)), combine="sum")
         open_clicks, late_admitted = split_by_prior_bans(clicks, prior_bans)
         # Both are read twice below; the bans are one row per newly banned user.
         ban_batch = find_new_bans(open_clicks, prior_counts, threshold).persist()
@@ -155,7 +155,7 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
             batches.write_batch(counts, folders.out("counts"), batch_id, partition_by=["day"])
             batches.maybe_fold(spark, folders.out("counts"), COUNTS, COUNT_KEYS, batch_id, fold_every,
                                ["day"], combine="sum")
-            batches.write_batch(admitted, folders.out("admitted"), batch_id)
+            batches.publish_batch(admitted, folders.out("admitted"), batch_id)
         finally:
             admitted.unpersist()
             ban_batch.unpersist()
@@ -178,8 +178,9 @@ def admitted_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 def admitted_click_stream(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """The admitted clicks the loop publishes, as a stream for the queries that count them.
 
-    A micro-batch's clicks are published once (a replay skips a batch already
-    written), so each downstream query sees every admitted click exactly once.
+    A micro-batch's clicks appear at once and only once (a replay skips a batch
+    already published), so each downstream query sees every admitted click exactly
+    once, also if the loop is stopped while it writes.
     """
     return (spark.readStream.schema(batches.with_batch_column(AD_CLICK))
             .option("basePath", folders.out("admitted"))

@@ -13,7 +13,7 @@ import pytest
 from shoplytics.operators import ad_analytics, ad_clicks, words
 from shoplytics.schemas import ADS_LOG
 from shoplytics.sources.tables import read_table, read_table_stream
-from shoplytics.streaming import ad_streams, blacklist_stream, text_streams
+from shoplytics.streaming import ad_streams, batches, blacklist_stream, text_streams
 from shoplytics.streaming.ad_streams import StreamFolders
 from tests.builders import millis, utc
 from tests.compare import data_folder
@@ -309,3 +309,49 @@ def test_replayed_batches_add_nothing_twice(spark):
     _forget_last_commit(os.path.join(totals.checkpoint, "totals"))
     run_totals()
     assert rows(ad_streams.totals_view(spark, totals)) == before
+
+
+def test_a_gate_stopped_while_publishing_counts_no_click_twice(spark, monkeypatch):
+    source = data_folder("sf0.001")
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    write_parts(folder, "ads_log", split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 3))
+    banned = read_table(spark, source, "banned_users")
+    gate, served = new_folders(), new_folders()
+
+    def run_gate():
+        log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
+        blacklist_stream.start_feedback(log, banned, gate, TO_THE_END, threshold=5).awaitTermination()
+
+    def count_clicks():
+        finish(ad_streams.start_totals(blacklist_stream.admitted_click_stream(spark, gate), served, TO_THE_END))
+
+    def stop(_, source, target):
+        if target.endswith("batch_id=1"):
+            raise OSError("stopped")
+        move(_, source, target)
+
+    move = batches.move_folder
+    monkeypatch.setattr(batches, "move_folder", stop)
+    with pytest.raises(Exception, match="stopped"):
+        run_gate()
+    count_clicks()
+    monkeypatch.undo()
+    run_gate()
+    count_clicks()
+    admitted = blacklist_stream.admitted_view(spark, gate)
+    assert rows(ad_streams.totals_view(spark, served)) == rows(ad_analytics.ad_click_totals(admitted))
+    assert admitted.count() == admitted.select("record_id").distinct().count()
+
+
+def test_state_reads_look_only_at_batches_after_the_fold(spark):
+    folder = tempfile.mkdtemp(prefix="state-")
+    schema = spark.createDataFrame([], "k long, v long").schema
+    batches.init_folder(spark, folder, schema)
+    for n in range(8):
+        batches.write_batch(spark.createDataFrame([(n % 3, n)], schema), folder, n)
+        batches.maybe_fold(spark, folder, schema, ["k"], n, every=3)
+    state = batches.read_state(spark, folder, schema, ["k"], before=8)
+    assert rows(state) == [(0, 6), (1, 7), (2, 5)]
+    assert {f.split("/")[-2] for f in state.inputFiles()} == {"upto=6", "batch_id=7"}
+    assert rows(batches.read_state(spark, folder, schema, ["k"], before=6)) == [(0, 3), (1, 4), (2, 5)]
+    assert rows(batches.read_state(spark, folder, schema, ["k"])) == [(0, 6), (1, 7), (2, 5)]
