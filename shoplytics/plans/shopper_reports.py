@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplytics.operators import ad_results, shopper_journeys
+from shoplytics.operators import ad_results, recommendations, shopper_journeys
 from shoplytics.operators.ad_clicks import parse_ad_clicks
 from shoplytics.sources.tables import read_table
 
@@ -29,6 +30,16 @@ def run_related_products(spark: SparkSession, folder: str) -> DataFrame:
     return shopper_journeys.related_products(read_table(spark, folder, "user_visit_action"))
 
 
+#: Clicks from this load date on are kept to judge recommendations by.
+JUDGED_FROM = "2025-03-13"
+
+
+def run_product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten further products for each user, learned from the clicks before ``JUDGED_FROM``."""
+    actions = read_table(spark, folder, "user_visit_action")
+    return recommendations.product_recommendations(actions.where(F.col("date") < JUDGED_FROM))
+
+
 def run_ad_click_through(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks against impressions per area and ad."""
     return ad_results.ad_click_through(parse_ad_clicks(read_table(spark, folder, "ads_log")),
