@@ -115,7 +115,7 @@ def test_sketch_path_used_for_large_groups(spark):
              for g, n in sizes.items()]
     df = parts[0].unionByName(parts[1]).unionByName(parts[2])
     df = df.unionByName(df)
-    rows = distinct_estimate(df, ["g"], "v", "n", exact_below=10).collect()
+    rows = distinct_estimate(df, ["g"], "v", "n").collect()
     assert len(rows) == 3
     for r in rows:
         assert abs(r.n - sizes[r.g]) <= 0.05 * sizes[r.g], (r.g, r.n)
