@@ -9,11 +9,12 @@ one copy. Views read such a folder:
   the sum over batches (counted results);
 * ``read_newest_batch`` - the rows of the newest batch only (whole snapshots).
 
-State folders grow by one sub-folder per micro-batch. ``fold`` writes the
-state as of a batch into ``_folds/upto=<n>`` and names it in the small file
-``_newest``; ``read_state`` then starts from the newest fold and looks only at
-the folders of the batches after it, so a long-running stream lists and reads a
-bounded amount per micro-batch.
+State folders grow by one sub-folder per micro-batch. ``fold`` writes what the
+batches since the last fold changed into ``_folds/upto=<n>``, and the small file
+``_newest`` names the folds that together hold the state. Once there are
+``MOST_LAYERS`` of them, the next fold merges them all. ``read_state`` looks at
+these folds and only at the folders of the batches after them, so a long-running
+stream lists and reads a bounded number of folders per micro-batch.
 Folders starting with ``_`` are invisible to the batch views.
 """
 
@@ -28,6 +29,8 @@ from pyspark.sql import types as T
 from shoplytics.sources.files import is_folder, move_folder, names_in, read_mark, write_mark
 
 BATCH_COLUMN = "batch_id"
+#: Folds that may lie on top of each other before they are merged into one.
+MOST_LAYERS = 50
 
 
 def with_batch_column(schema: T.StructType) -> T.StructType:
@@ -90,16 +93,13 @@ def _fold_path(folder: str, upto: int) -> str:
     return f"{folder.rstrip('/')}/_folds/upto={upto}"
 
 
-def newest_fold(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
-    """The newest batch a completed fold covers, below ``before`` when given."""
-    marked = (read_mark(spark, _newest_path(folder)) or "").split()
-    return max((int(n) for n in marked if before is None or int(n) < before), default=None)
-
-
-def _mark_newest(spark: SparkSession, folder: str, upto: int) -> None:
-    """Name ``upto`` as the newest, and the one before it, which a replay of ``upto`` starts from."""
-    earlier = newest_fold(spark, folder, before=upto)
-    write_mark(spark, _newest_path(folder), f"{upto}" if earlier is None else f"{upto} {earlier}")
+def fold_layers(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
+    """The folds that together hold the state, oldest first; all below ``before`` when given."""
+    for line in (read_mark(spark, _newest_path(folder)) or "").splitlines():
+        layers = [int(n) for n in line.split()]
+        if layers and (before is None or layers[-1] < before):
+            return layers
+    return []
 
 
 def _later_batches(spark: SparkSession, folder: str, after: int, before: int | None) -> list[str]:
@@ -131,24 +131,30 @@ def read_all(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def read_state(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
-               before: int | None = None, where: Column | None = None, combine: str = "latest",
-               fold_before: int | None = None) -> DataFrame:
+               before: int | None = None, where: Column | None = None, combine: str = "latest") -> DataFrame:
     """The state of a result folder as of the batches before ``before``.
 
     ``combine`` is 'latest' (per key, the row of the newest batch) or 'sum'
-    (per key, the sum of the other columns over all batches). The newest fold
-    below ``fold_before`` (default ``before``) stands in for the batches it
-    covers. ``where`` must only use key columns, so that it selects whole keys.
+    (per key, the sum of the other columns over all batches). Folds below
+    ``before`` stand in for the batches they cover. ``where`` must only use key
+    columns, so that it selects whole keys.
     """
-    fold_limit = fold_before if fold_before is not None else before
-    fold = newest_fold(spark, folder, fold_limit)
-    rows = read_all(spark, folder, schema, before, where, after=fold)
-    if fold is not None:
-        folded = (spark.read.schema(with_batch_column(schema)).option("basePath", _fold_path(folder, fold))
-                  .parquet(_fold_path(folder, fold)))
-        if where is not None:
-            folded = folded.where(where)
-        rows = folded.unionByName(rows)
+    layers = fold_layers(spark, folder, before)
+    return _combined(_layered_rows(spark, folder, schema, layers, before, where), schema, keys, combine)
+
+
+def _layered_rows(spark: SparkSession, folder: str, schema: T.StructType, layers: list[int],
+                  before: int | None, where: Column | None = None) -> DataFrame:
+    """The rows of the folds ``layers`` and of the batches after them."""
+    rows = read_all(spark, folder, schema, before, where, after=layers[-1] if layers else None)
+    if not layers:
+        return rows
+    folded = (spark.read.schema(with_batch_column(schema)).option("basePath", f"{folder.rstrip('/')}/_folds")
+              .parquet(*[_fold_path(folder, n) for n in layers]).select(*rows.columns))
+    return rows.unionByName(folded if where is None else folded.where(where))
+
+
+def _combined(rows: DataFrame, schema: T.StructType, keys: Sequence[str], combine: str) -> DataFrame:
     names = [f.name for f in schema.fields]
     if combine == "sum":
         values = [n for n in names if n not in keys]
@@ -165,14 +171,23 @@ def read_latest(spark: SparkSession, folder: str, schema: T.StructType, keys: Se
 
 def fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str], upto: int,
          partition_by: Sequence[str] = (), combine: str = "latest", keep: Column | None = None) -> None:
-    """Write the state as of batch ``upto`` as a fold, then mark it as the newest.
-
-    ``keep`` drops state rows that can no longer be read (such as panes that
-    fell out of every future window). A replay rewrites the same fold from
-    the fold before it, so folding twice is harmless; a fold that was never
-    marked is never read.
+    """Write what changed since the last fold, up to batch ``upto``, as a new fold on top, then mark it.
+
+    Only keys of the batches since then are written, unless ``MOST_LAYERS``
+    folds are there to merge. ``keep`` drops rows that no reader asks for any
+    more (such as panes that fell out of every future window); those in older
+    folds go with the next merge. The mark also names the folds before this one,
+    from which a replay writes the same fold again, so folding twice is
+    harmless; a fold that was never marked is never read.
     """
-    state = read_state(spark, folder, schema, keys, before=upto + 1, combine=combine, fold_before=upto)
+    below = fold_layers(spark, folder, before=upto)
+    if len(below) < MOST_LAYERS:
+        rows = read_all(spark, folder, schema, before=upto + 1, after=below[-1] if below else None)
+        layers = [*below, upto]
+    else:
+        rows = _layered_rows(spark, folder, schema, below, before=upto + 1)
+        layers = [upto]
+    state = _combined(rows, schema, keys, combine)
     if keep is not None:
         state = state.where(keep)
     writer = (state.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
@@ -180,7 +195,7 @@ def fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_fold_path(folder, upto))
-    _mark_newest(spark, folder, upto)
+    write_mark(spark, _newest_path(folder), "\n".join(" ".join(map(str, names)) for names in (layers, below)))
 
 
 def maybe_fold(spark: SparkSession, folder: str, schema: T.StructType, keys: Sequence[str],
@@ -198,7 +213,7 @@ def write_snapshot(df: DataFrame, folder: str, batch_id: int) -> None:
     is only half written.
     """
     write_batch(df, folder, batch_id)
-    _mark_newest(df.sparkSession, folder, batch_id)
+    write_mark(df.sparkSession, _newest_path(folder), str(batch_id))
 
 
 def read_newest_batch(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -207,8 +222,7 @@ def read_newest_batch(spark: SparkSession, folder: str, schema: T.StructType) ->
     Only the mark and the one version are read, however many versions
     the folder holds. Before any version exists the result is empty.
     """
-    newest = newest_fold(spark, folder)
+    newest = read_mark(spark, _newest_path(folder))
     if newest is None:
         return spark.createDataFrame([], schema)
-    path = batch_path(folder, newest)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(batch_path(folder, int(newest)))

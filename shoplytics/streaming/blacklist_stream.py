@@ -136,7 +136,7 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
         clicks = (df.where(parses())
                   .select("record_id", *click_columns(), logical_batch(seconds=seconds).alias("lb")))
         prior_bans = initial.unionByName(
-            batches.read_all(spark, folders.out("bans"), BANS, before=batch_id)
+            batches.read_latest(spark, folders.out("bans"), BANS, ["user_id"], before=batch_id)
             .select("user_id", "ban_batch"))
         # Counts are stored per day; only the span of days this micro-batch touches is read.
         days = clicks.agg(F.min("day"), F.max("day")).first()
@@ -151,6 +151,7 @@ def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, tr
                                                            reject_reason().alias("reason")),
                                 folders.out("quarantine"), batch_id)
             batches.write_batch(ban_rows(ban_batch, seconds), folders.out("bans"), batch_id)
+            batches.maybe_fold(spark, folders.out("bans"), BANS, ["user_id"], batch_id, fold_every)
             counts = admitted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
             batches.write_batch(counts, folders.out("counts"), batch_id, partition_by=["day"])
             batches.maybe_fold(spark, folders.out("counts"), COUNTS, COUNT_KEYS, batch_id, fold_every,
@@ -167,7 +168,7 @@ def blacklist_view(spark: SparkSession, banned: DataFrame, folders: StreamFolder
     """The blacklist now: the users kept before (no start time) and those banned since."""
     before = banned.where(F.col("user_id").isNotNull()).select(
         "user_id", F.lit(None).cast("timestamp").alias("banned_from"))
-    found = batches.read_all(spark, folders.out("bans"), BANS).select("user_id", "banned_from")
+    found = batches.read_latest(spark, folders.out("bans"), BANS, ["user_id"]).select("user_id", "banned_from")
     return before.unionByName(found.join(before.select("user_id"), "user_id", "left_anti"))
 
 

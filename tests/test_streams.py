@@ -352,6 +352,32 @@ def test_state_reads_look_only_at_batches_after_the_fold(spark):
         batches.maybe_fold(spark, folder, schema, ["k"], n, every=3)
     state = batches.read_state(spark, folder, schema, ["k"], before=8)
     assert rows(state) == [(0, 6), (1, 7), (2, 5)]
-    assert {f.split("/")[-2] for f in state.inputFiles()} == {"upto=6", "batch_id=7"}
+    assert {f.split("/")[-2] for f in state.inputFiles()} == {"upto=3", "upto=6", "batch_id=7"}
     assert rows(batches.read_state(spark, folder, schema, ["k"], before=6)) == [(0, 3), (1, 4), (2, 5)]
     assert rows(batches.read_state(spark, folder, schema, ["k"])) == [(0, 6), (1, 7), (2, 5)]
+
+
+@pytest.mark.parametrize("combine", ["latest", "sum"])
+def test_folds_write_only_changed_keys_and_merge_now_and_then(spark, monkeypatch, combine):
+    monkeypatch.setattr(batches, "MOST_LAYERS", 2)
+    folder = tempfile.mkdtemp(prefix="state-")
+    schema = spark.createDataFrame([], "day int, k long, v long").schema
+    keys = ["day", "k"]
+    batches.init_folder(spark, folder, schema, ["day"])
+
+    def folded(upto):
+        return rows(spark.read.parquet(f"{folder}/_folds/upto={upto}").select("day", "k", "v"))
+
+    for n in range(1, 7):
+        batches.write_batch(spark.createDataFrame([(n, 0, n), (0, 0, 10 * n)], schema), folder, n, ["day"])
+        if n % 2 == 0:
+            batches.fold(spark, folder, schema, keys, n, ["day"], combine)
+            batches.fold(spark, folder, schema, keys, n, ["day"], combine)
+    often = {2: 20, 4: 40, 6: 60} if combine == "latest" else {2: 30, 4: 70, 6: 210}
+    assert folded(4) == [(0, 0, often[4]), (3, 0, 3), (4, 0, 4)]
+    assert folded(6) == [(0, 0, often[6])] + [(n, 0, n) for n in range(1, 7)]
+    assert batches.fold_layers(spark, folder) == [6]
+    assert batches.fold_layers(spark, folder, before=6) == [2, 4]
+    assert rows(batches.read_state(spark, folder, schema, keys, combine=combine)) == folded(6)
+    earlier = rows(batches.read_state(spark, folder, schema, keys, before=6, combine=combine))
+    assert earlier == [(0, 0, 50 if combine == "latest" else 150)] + [(n, 0, n) for n in range(1, 6)]
