@@ -31,8 +31,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    hits = benchmark_hits(docs, table(spark, folder, "benchmark"), gap=0).where("contaminated")
+    """Drop documents that hold a passage of the benchmark, also with a few words put in."""
+    hits = benchmark_hits(docs, table(spark, folder, "benchmark")).where("contaminated or n_near > 0")
     hits = hits.select(F.col("doc_id").alias("_hit_id"), F.col("text_hash").alias("_hit_text")).distinct()
     same = docs["doc_id"].eqNullSafe(hits["_hit_id"]) & (F.xxhash64(docs["text"]) == hits["_hit_text"])
     return docs.join(hits, same, "left_anti")
