@@ -2,9 +2,10 @@
 
 A word starts as single characters. The best-ranked merge of two neighbours is
 applied until none is left, as byte-pair encoding does; with dropout, a keyed
-hash skips some of the candidate merges, so a word gets different segmentations
-at different places. All words of a slice of texts advance together, one merge
-each per step, and equal words with equal keys are worked out once.
+hash skips some of the candidate merges, drawn anew at every place of every
+text. All words of a slice of texts advance together, one merge each per step.
+Equal words whose draws agree on every merge that was tried have the same
+segmentation, so it is worked out once.
 """
 
 from __future__ import annotations
@@ -75,9 +76,19 @@ def _merges(v: Vocabulary, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.where((v.pairs[at] == key) & (left < v.size) & (right < v.size), v.merged[at], -1)
 
 
-def segment(v: Vocabulary, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the symbols of many words; returns all symbols left, word by word, and each word's number of them."""
-    most = np.uint64(min(dropout, 1.0) * (2 ** 64 - 1025))
+def _skipped(keys: np.ndarray, merges: np.ndarray, dropout: np.ndarray | float) -> np.ndarray:
+    """Whether the words with these keys skip these merges."""
+    return mix(keys + merges * np.uint64(0xD6E8FEB86659FD93)) < (np.minimum(dropout, 1.0) * (2 ** 64 - 2049)).astype(np.uint64)
+
+
+def segment(v: Vocabulary, symbols: np.ndarray, lengths: np.ndarray, keys: np.ndarray,
+            dropout: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Merge the symbols of many words, each with its own key and dropout.
+
+    Returns all symbols left, word by word; each word's number of them; and
+    the merges that were tried: word, place, and whether it was skipped.
+    """
+    tried = []
     word = np.repeat(np.arange(len(lengths)), lengths)
     place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
@@ -87,9 +98,12 @@ def segment(v: Vocabulary, symbols: np.ndarray, lengths: np.ndarray, keys: np.nd
         inner = np.flatnonzero((at + 1 < len(word)) & (word[np.minimum(at + 1, len(word) - 1)] == word[at]))
         a = at[inner]
         found = _merges(v, symbols[a], symbols[a + 1])
-        if dropout > 0:
-            draw = mix(keys[word[a]] + (place[a] * 65537 + place[a + 1]).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-            found[draw < most] = -1
+        real = np.flatnonzero(found >= 0)
+        a = a[real]
+        merges = (place[a] * 65537 + place[a + 1]).astype(np.uint64)
+        skipped = _skipped(keys[word[a]], merges, dropout[word[a]])
+        tried.append((word[a], merges, skipped))
+        found[real[skipped]] = -1
         made[inner] = found
         return made
 
@@ -113,7 +127,47 @@ def segment(v: Vocabulary, symbols: np.ndarray, lengths: np.ndarray, keys: np.nd
         made[changed] = candidates(changed)
     words, places, symbols = (np.concatenate(x) for x in zip(*done)) if done else (np.zeros(0, np.int64),) * 3
     order = np.argsort((words << 32) + places, kind="stable")
-    return symbols[order].astype(np.int64), np.bincount(words, minlength=len(lengths))
+    return symbols[order].astype(np.int64), np.bincount(words, minlength=len(lengths)), tuple(np.concatenate(x) for x in zip(*tried))
+
+
+def segment_alike(v: Vocabulary, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, words: np.ndarray, keys: np.ndarray,
+                  dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Segment each word by its own key, but words that come out alike only once.
+
+    ``words`` is equal for equal words. Returns the symbols of all different
+    segmentations, each one's number of them, and which one each word has.
+    """
+    which = np.zeros(len(words), np.int64)
+    left, group, symbols, counts, total = np.arange(len(words)), words, [], [], 0
+    while True:
+        _, one, of, sizes = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
+        # Most words skip nothing, so the first try for a word that occurs often skips nothing either.
+        rates = np.where((sizes > 1) & (total == 0), 0.0, dropout)
+        at = left[one]
+        found, n, (word, merges, skipped) = segment(v, v.chars[codes[ragged(starts[at], lengths[at])]], lengths[at], keys[at], rates)
+        which[left] = total + of
+        symbols.append(found)
+        counts.append(n)
+        total += len(one)
+        if dropout <= 0 or (sizes == 1).all():
+            break
+        order = np.argsort(word, kind="stable")
+        tries = np.bincount(word, minlength=len(one))
+        many = np.flatnonzero(sizes[of] > 1)
+        runs = tries[of[many]]
+        at = order[ragged((np.cumsum(tries) - tries)[of[many]], runs)]
+        owner = np.repeat(many, runs)
+        own = _skipped(keys[left[owner]], merges[at], dropout)
+        differs = np.zeros(len(left), bool)
+        differs[owner[own != skipped[at]]] = True
+        if not differs.any():
+            break
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(np.where(own, mix(merges[at] + np.uint64(1)), np.uint64(0)))))
+        ends = np.cumsum(runs)
+        draws = np.zeros(len(left), np.uint64)
+        draws[many] = sums[ends] - sums[ends - runs]
+        left, group = left[differs], mix(mix(group[differs]) + draws[differs])
+    return np.concatenate(symbols), np.concatenate(counts), which
 
 
 def _in_bytes(v: Vocabulary, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,12 +187,11 @@ def _in_bytes(v: Vocabulary, symbols: np.ndarray, lengths: np.ndarray) -> tuple[
     return out, np.bincount(owner, weights=runs, minlength=len(lengths)).astype(np.int64)
 
 
-def encode(v: Vocabulary, data: np.ndarray, bounds: np.ndarray, dropout: float = 0.0, seed: int = 0,
-           variants: int = 4) -> tuple[np.ndarray, np.ndarray]:
+def encode(v: Vocabulary, data: np.ndarray, bounds: np.ndarray, dropout: float = 0.0, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Encode the UTF-8 texts that lie between ``bounds``; returns all ids and each text's number of them.
 
-    Where a word stands in its text and ``seed`` choose one of ``variants`` keys
-    for it, so the result doesn't depend on how texts are grouped.
+    A word's key comes from its text, its place there and ``seed``, so the result
+    doesn't depend on how texts are grouped.
     """
     codes = np.frombuffer(data.tobytes().decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     if len(codes) < len(data):
@@ -160,12 +213,10 @@ def encode(v: Vocabulary, data: np.ndarray, bounds: np.ndarray, dropout: float =
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(codes.astype(np.uint64) + np.uint64(1)) * powers[:len(codes)])))
     hashes = mix((sums[starts + lengths] - sums[starts]) * inverse[starts])
     per_text = np.searchsorted(starts, np.append(heads, len(codes)))
-    if dropout > 0:
-        place = starts - np.repeat(heads, np.diff(per_text))
-        chosen = mix(place.astype(np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % (1 << 64))) % np.uint64(variants)
-        hashes = mix(hashes + (chosen + np.uint64(seed * variants)) * np.uint64(0xD6E8FEB86659FD93))
-    keys, one, which = np.unique(hashes, return_index=True, return_inverse=True)
-    ids, counts = segment(v, v.chars[codes[ragged(starts[one], lengths[one])]], lengths[one], keys, dropout)
+    texts = mix((sums[heads + sizes] - sums[heads]) * inverse[heads] + np.uint64(seed * 0x9E3779B97F4A7C15 % (1 << 64)))
+    text = np.repeat(np.arange(len(heads)), np.diff(per_text))
+    keys = mix(texts[text] + (starts - heads[text]).astype(np.uint64))
+    ids, counts, which = segment_alike(v, codes, starts, lengths, hashes, keys, dropout)
     ids, counts = _in_bytes(v, ids, counts)
     places = np.cumsum(counts) - counts
     out = ids[ragged(places[which], counts[which])].astype(np.int32)
@@ -197,12 +248,12 @@ def decode(v: Vocabulary, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndar
     return data[keep], ends - np.concatenate(([0], np.cumsum(full)))
 
 
-def _encode(model: bytes, dropout: float, seed: int, variants: int):
+def _encode(model: bytes, dropout: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary(model)
         for batch in batches:
             for row, data, bounds in text_slices(batch.column(1), 2 << 20):
-                ids, lengths = encode(v, data, bounds, dropout, seed, variants)
+                ids, lengths = encode(v, data, bounds, dropout, seed)
                 back, ends = decode(v, ids, lengths)
                 if not (np.array_equal(back, data) and np.array_equal(ends, bounds)):
                     raise ValueError("a text does not decode to itself")
@@ -211,20 +262,20 @@ def _encode(model: bytes, dropout: float, seed: int, variants: int):
     return run
 
 
-def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4) -> DataFrame:
+def encode_documents(docs: DataFrame, model: bytes, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Encode whole texts into piece ids, with a share of ``dropout`` of the candidate merges skipped.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``model`` is
     the content of a SentencePiece BPE model with byte fallback. Returns
     ``doc_id``, ``n_tokens`` and ``ids`` per row, repeated rows included. The same
     text gets the same ids for the same ``seed``; another seed gives another
-    segmentation, and ``dropout`` 0 the plain one. A word has at most ``variants``
-    segmentations under one seed.
+    segmentation, and ``dropout`` 0 the plain one. Merges are skipped independently
+    at every place where a word occurs.
 
     Every text is decoded again and compared, so a result that is not lossless
     fails the job. Null and empty texts have no tokens. An empty table gives an
     empty result.
     """
     return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-            .mapInArrow(_encode(model, dropout, seed, variants),
+            .mapInArrow(_encode(model, dropout, seed),
                         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids array<int>"))
