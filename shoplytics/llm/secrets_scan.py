@@ -25,7 +25,7 @@ KINDS = ("assign", "access", "hex", "identifier", "key", "endpoint")
 
 #: Parts that mean nothing alone: who, with what, and where.
 IDENTIFIER = re.compile(r"""(?i:(?:user(?:_?name|_?id)?|login|account|client_?id|access_?key_?id))["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""", re.ASCII)
-KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{16,128}=*(?![A-Za-z0-9+/_=-])")
+KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{16,}=*(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"""(?i:(?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://)[^\s"'<>]{3,}|(?i:(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?)[\w.:-]{3,}""", re.ASCII)
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 #: Most code points between two parts of one credential.
