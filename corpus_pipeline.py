@@ -25,9 +25,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop all but the first document of each group of near duplicates."""
-    extra = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_extra_id")).distinct()
-    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["_extra_id"]), "left_anti")
+    """Drop all but the first document of each group of near duplicates; rows without an id are told apart by their text."""
+    extra = near_duplicates(docs).where("not kept")
+    extra = extra.select(F.col("doc_id").alias("_extra_id"), F.when(F.col("doc_id").isNull(), F.col("text_hash")).alias("_extra_text")).distinct()
+    text = F.when(docs["doc_id"].isNull(), F.xxhash64(docs["text"]))
+    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["_extra_id"]) & text.eqNullSafe(extra["_extra_text"]), "left_anti")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -52,7 +52,7 @@ def run_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
-    return near_duplicates(table(spark, folder, "documents"), words=2, percent=80)
+    return near_duplicates(table(spark, folder, "documents"), words=2, percent=80).drop("text_hash")
 
 
 def run_piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
