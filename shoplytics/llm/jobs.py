@@ -12,6 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplytics.llm.byte_encoding import decode_documents
+from shoplytics.llm.byte_encoding import encode_documents as encode_bytes
 from shoplytics.llm.decontamination import benchmark_hits
 from shoplytics.llm.languages import identify_languages, learn_languages
 from shoplytics.llm.main_text import extract_main_text, learn_blocks
@@ -85,3 +87,12 @@ def run_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model trained on those that name theirs."""
     docs = table(spark, folder, "documents")
     return identify_languages(docs, learn_languages(docs))
+
+
+def run_byte_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as byte-level token ids and back, as digests of both."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_bytes(table(spark, folder, "documents"), ranks)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    decoded = decode_documents(encoded.withColumn("ids_sha256", F.sha2(ids.cast("binary"), 256)), ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("octets", 256).alias("decoded_sha256"))
