@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm.byte_encoding import decode_documents
@@ -17,6 +17,7 @@ from shoplytics.llm.byte_encoding import encode_documents as encode_bytes
 from shoplytics.llm.decontamination import benchmark_hits
 from shoplytics.llm.languages import identify_languages, learn_languages
 from shoplytics.llm.main_text import extract_main_text, learn_blocks
+from shoplytics.llm.merkle_manifest import folded_root, merkle_manifest, path_digest, row_digest
 from shoplytics.llm.near_duplicates import near_duplicates
 from shoplytics.llm.neighbour_graph import nearest_neighbours
 from shoplytics.llm.piece_encoding import encode_documents
@@ -96,3 +97,16 @@ def run_byte_encoding(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     decoded = decode_documents(encoded.withColumn("ids_sha256", F.sha2(ids.cast("binary"), 256)), ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("octets", 256).alias("decoded_sha256"))
+
+
+def run_merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document that it belongs to the corpus, tried out on a copy in which some were tampered with."""
+    def leaf(n_chars: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    found = merkle_manifest(table(spark, folder, "documents"), leaf(F.col("n_chars")), "lang", "doc_id",
+                            {"doc_id": F.col("doc_id"), "tampered_leaf": F.when(tampered, leaf(F.col("n_chars") + 1))})
+    folded = folded_root(F.coalesce("tampered_leaf", "leaf"), F.col("path"))
+    return (found.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
