@@ -20,6 +20,7 @@ from shoplytics.llm.main_text import extract_main_text, learn_blocks
 from shoplytics.llm.merkle_manifest import folded_root, merkle_manifest, path_digest, row_digest
 from shoplytics.llm.near_duplicates import near_duplicates
 from shoplytics.llm.neighbour_graph import nearest_neighbours
+from shoplytics.llm.phrases import mine_phrases, top_phrases
 from shoplytics.llm.piece_encoding import encode_documents
 from shoplytics.llm.quality_network import learn_quality, score_quality
 from shoplytics.llm.secrets_scan import scan_secrets
@@ -110,3 +111,9 @@ def run_merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
     folded = folded_root(F.coalesce("tampered_leaf", "leaf"), F.col("path"))
     return (found.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def run_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together best."""
+    found = top_phrases(mine_phrases(table(spark, folder, "documents")), 2000)
+    return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
