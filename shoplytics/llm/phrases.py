@@ -27,6 +27,8 @@ from shoplytics.llm.tables import written
 
 #: Bytes of text in a block; it ends where a piece does.
 BLOCK_BYTES = 8 << 20
+#: Distinct phrases in one row of a block.
+ENTRIES = 4096
 _KINDS = np.zeros(256, np.uint8)           # 0: part of a word
 _KINDS[[0x20, 0x09]] = 1                   # between words
 _KINDS[[*b".,;:!?", *range(10, 14)]] = 2   # between pieces
@@ -76,14 +78,20 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang in batch.column(0).unique():
             for data in _blocks(batch.column(1).filter(pc.equal(batch.column(0), lang))):
                 words, codes = _words(data)
-                yield pa.record_batch([pa.array([block]), pa.array([lang.as_py()]), _one(words.cast(pa.binary())),
-                                       _one(pa.array(_counted(codes, len(words)))), _one(pa.array(codes))], ["block", "lang", "words", "counts", "codes"])
+                yield _stored(block, lang.as_py(), codes, words=words.cast(pa.binary()))
                 block += 1
 
 
-def _one(values: pa.Array) -> pa.Array:
-    """A list column with all ``values`` in one row."""
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _stored(block: int, lang: str, codes: np.ndarray, **phrases: pa.Array) -> pa.RecordBatch:
+    """A block as rows: one with the ``codes`` of all positions, and others with ``ENTRIES`` distinct phrases each."""
+    n = len(next(iter(phrases.values())))
+    starts = np.arange(0, n, ENTRIES)
+    bounds = pa.array(np.concatenate(([0], starts, [n])), pa.int32())
+    lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in (phrases | {"counts": pa.array(_counted(codes, n))}).items()}
+    rows = len(starts) + 1
+    positions = pa.ListArray.from_arrays(pa.array([0, *[len(codes)] * rows], pa.int32()), pa.array(codes))
+    return pa.record_batch([pa.array([block] * rows), pa.array([lang] * rows), positions, pa.array(np.concatenate(([0], starts))), *lists.values()],
+                           ["block", "lang", "codes", "first", *lists])
 
 
 def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +107,13 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = np.zeros(len(codes), np.int32)
             codes[meet] = found + 1
             heads, tails = np.divmod(pairs, len(numbers) + 1)
-            yield pa.record_batch([batch.column(0).slice(i, 1), batch.column(1).slice(i, 1), _one(pa.array(ids[heads - 1])), _one(pa.array(ids[tails - 1])),
-                                   _one(pa.array(_counted(codes, len(pairs)))), _one(pa.array(codes))], ["block", "lang", "heads", "tails", "counts", "codes"])
+            yield _stored(batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), codes, heads=pa.array(ids[heads - 1]), tails=pa.array(ids[tails - 1]))
 
 
 def _entries(blocks: DataFrame, *keys: str) -> DataFrame:
     """One row for each distinct phrase of each block."""
-    return (blocks.select("block", "lang", F.posexplode(F.arrays_zip(*keys, "counts")).alias("number", "of"))
-            .select("block", "lang", (F.col("number") + 1).alias("number"), *[f"of.{k}" for k in keys], F.col("of.counts").cast("long").alias("n")))
+    return (blocks.select("block", "lang", "first", F.posexplode(F.arrays_zip(*keys, "counts")).alias("place", "of"))
+            .select("block", "lang", (F.col("first") + F.col("place") + 1).alias("number"), *[f"of.{k}" for k in keys], F.col("of.counts").cast("long").alias("n")))
 
 
 def _frequent(entries: DataFrame, keys: list[str], least: int) -> DataFrame:
@@ -119,7 +126,7 @@ def _with_known(blocks: DataFrame, entries: DataFrame, frequent: DataFrame, keys
     """Add to each block which of its phrases are frequent."""
     known = (entries.join(frequent.select(*keys, "id"), keys).groupBy("block")
              .agg(F.collect_list(F.struct("number", "id")).alias("known")))
-    return blocks.select("block", "lang", "codes").join(known, "block").select("block", "lang", "codes", "known.number", "known.id")
+    return blocks.where("size(codes) > 0").select("block", "lang", "codes").join(known, "block").select("block", "lang", "codes", "known.number", "known.id")
 
 
 def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, overlap: int = 50) -> DataFrame:
@@ -138,7 +145,7 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, overlap: in
     each, and an empty table gives an empty result.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).where("text is not null")
-    blocks = written(texts.mapInArrow(_occurrences, "block long, lang string, words array<binary>, counts array<long>, codes array<int>"), "phrase-blocks")
+    blocks = written(texts.mapInArrow(_occurrences, "block long, lang string, codes array<int>, first long, words array<binary>, counts array<long>"), "phrase-blocks")
     totals = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("words"))
     entries, keys = _entries(blocks, "words"), ["lang", "words"]
     frequent = _frequent(entries, keys, least)
@@ -147,7 +154,7 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, overlap: in
     lengths = []
     for length in range(2, longest + 1):
         blocks = _with_known(blocks, entries, frequent, keys).mapInArrow(
-            _extended, "block long, lang string, heads array<long>, tails array<long>, counts array<long>, codes array<int>")
+            _extended, "block long, lang string, codes array<int>, first long, heads array<long>, tails array<long>, counts array<long>")
         blocks = written(blocks, "phrase-blocks")
         entries, keys = _entries(blocks, "heads", "tails"), ["heads", "tails"]
         frequent = _frequent(entries, keys, least)
