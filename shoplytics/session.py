@@ -29,6 +29,23 @@ def build_session(app_name: str = "shoplytics", master: str | None = None,
     return builder.getOrCreate()
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for streaming queries beside ``spark``, with its settings and tables but its own temporary views.
+
+    State is kept in RocksDB, which holds more than memory does. A query that starts
+    afresh spreads its state over ``state_partitions`` and keeps that number for good.
+    """
+    session = spark.newSession()
+    own = {"spark.sql.streaming.stateStore.providerClass":
+           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+    if state_partitions:
+        own["spark.sql.shuffle.partitions"] = str(state_partitions)
+    for key, value in {**spark.conf.getAll, **own}.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

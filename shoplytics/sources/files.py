@@ -1,9 +1,7 @@
-"""Looking at, moving and marking files, in any file system that Spark can read."""
+"""Looking at files, in any file system that Spark can read."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -24,37 +22,3 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of what lies directly in ``folder``."""
     files, location = _located(spark, folder)
     return [status.getPath().getName() for status in files.listStatus(location)]
-
-
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Give a folder its final path in one step; ``target`` must not exist, its parent must."""
-    files, old = _located(spark, source)
-    if not files.rename(old, _located(spark, target)[1]):
-        raise OSError(f"{source} cannot be moved to {target}")
-
-
-def read_mark(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file; None if there is none."""
-    files, location = _located(spark, path)
-    if not files.exists(location):
-        return None
-    stream = files.open(location)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def write_mark(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file in one step, so that readers see the old or the new content."""
-    files, new = _located(spark, f"{path}.{uuid.uuid4().hex}")
-    stream = files.create(new)
-    stream.write(bytearray(text.encode()))
-    stream.close()
-    context = spark.sparkContext
-    jvm = context._jvm
-    how = context._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
-    how[0] = getattr(jvm.org.apache.hadoop.fs, "Options$Rename").OVERWRITE
-    target = files.makeQualified(_located(spark, path)[1])
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), context._jsc.hadoopConfiguration()).rename(
-        files.makeQualified(new), target, how)

@@ -13,37 +13,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.operators.ad_analytics import ad_click_total_entries
 from shoplytics.streaming import ad_streams, blacklist_stream
-from shoplytics.streaming.ad_streams import StreamFolders
+from shoplytics.streaming.results import StreamFolders
 
 AD_TRIGGER = {"processingTime": "2 seconds"}
 REFRESH_TRIGGER = {"processingTime": "6 seconds"}
 
 
-def served_folders(folders: StreamFolders) -> StreamFolders:
-    """Where the served results of the job live: totals, top ads and last hour."""
-    return StreamFolders(folders.checkpoint, folders.out("served"), folders.state_partitions)
-
-
 def start_ad_job(log: DataFrame, banned: DataFrame, folders: StreamFolders,
                  with_blacklist: bool = True, ad_trigger: dict = AD_TRIGGER,
                  refresh_trigger: dict = REFRESH_TRIGGER) -> list[StreamingQuery]:
     """Start the job's queries; returns them, the gate first when there is one."""
-    spark = log.sparkSession
     queries: list[StreamingQuery] = []
     if with_blacklist:
         queries.append(blacklist_stream.start_feedback(log, banned, folders, ad_trigger))
-        admitted = blacklist_stream.admitted_click_stream(spark, folders)
+        admitted = blacklist_stream.admitted_click_stream(log.sparkSession, folders)
     else:
         admitted = ad_streams.admitted_stream(log, banned)
-    served = served_folders(folders)
-    queries.append(ad_streams.start_totals(admitted, served, ad_trigger))
-    queries.append(ad_streams.start_last_hour(admitted, served, refresh_trigger))
+    queries.append(ad_streams.start_totals(admitted, folders, ad_trigger))
+    queries.append(ad_streams.start_last_hour(admitted, folders, refresh_trigger))
     return queries
 
 
 def served_entries(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     """Every served entry of the job: totals, top ads per area and day, last-hour series."""
-    served = served_folders(folders)
-    return (ad_click_total_entries(ad_streams.totals_view(spark, served))
-            .unionByName(ad_streams.top_ads_view(spark, served))
-            .unionByName(ad_streams.last_hour_view(spark, served)))
+    return (ad_click_total_entries(ad_streams.totals_view(spark, folders))
+            .unionByName(ad_streams.top_ads_view(spark, folders))
+            .unionByName(ad_streams.last_hour_view(spark, folders)))

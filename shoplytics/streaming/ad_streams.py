@@ -1,5 +1,4 @@
-"""Ad-click streams: ingest, running totals, top ads per area, the last-hour
-series, watermarked totals and the whole ad job.
+"""Ad-click streams: ingest, running totals, top ads per area, the last-hour series and totals that expire.
 
 Each ``start_*`` function starts one streaming query and returns it; each
 ``*_view`` function reads the query's current result. ``trigger`` is passed to
@@ -9,103 +8,21 @@ continuously, ``{"availableNow": True}`` processes what is there and stops.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.functions.ads import click_columns, click_minute, parses, reject_reason
 from shoplytics.functions.timeparts import instant_hour_minute, utc_day
 from shoplytics.operators import ad_analytics
-from shoplytics.schemas import AD_CLICK, AD_CLICK_COLUMNS
-from shoplytics.streaming import batches
-
-QUARANTINE = T.StructType([
-    T.StructField("record_id", T.LongType()),
-    T.StructField("arrival_ts", T.TimestampType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("reason", T.StringType()),
-])
-TOTALS = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("area", T.StringType()),
-    T.StructField("city", T.StringType()), T.StructField("ad_id", T.StringType()),
-    T.StructField("clicks", T.LongType()),
-])
+from shoplytics.schemas import AD_CLICK
+from shoplytics.streaming.results import StreamFolders, appended_rows, start_appending, start_counting, state_rows
+
+QUARANTINE = "record_id bigint, arrival_ts timestamp, value string, reason string"
+TOTALS = "day date, area string, city string, ad_id string, clicks bigint"
 TOTAL_KEYS = ["day", "area", "city", "ad_id"]
-ENTRIES = T.StructType([
-    T.StructField("hash_key", T.StringType()), T.StructField("field", T.StringType()),
-    T.StructField("value", T.StringType()),
-])
-ENTRY_KEYS = ["hash_key", "field"]
-PANES = T.StructType([
-    T.StructField("ad_id", T.StringType()), T.StructField("pane_start", T.TimestampType()),
-    T.StructField("clicks", T.LongType()), T.StructField("pane_hour", T.LongType()),
-])
-PANE_KEYS = ["ad_id", "pane_start"]
+PANES = "ad_id string, pane_start timestamp, clicks bigint"
 PANE_SECONDS = 6
-# Stored state is folded after every this many micro-batches.
-FOLD_EVERY = 100
-
-
-@dataclass(frozen=True)
-class StreamFolders:
-    """Where one streaming query keeps its checkpoint and writes its results.
-
-    ``state_partitions`` fixes the number of state-store partitions of a new
-    checkpoint (default: the session's ``spark.sql.shuffle.partitions``); a
-    restarted query keeps the number its checkpoint recorded.
-    """
-
-    checkpoint: str
-    output: str
-    state_partitions: int | None = None
-
-    def out(self, name: str) -> str:
-        return f"{self.output.rstrip('/')}/{name}"
-
-
-def _start(df: DataFrame, handler, folders: StreamFolders, trigger: dict, name: str,
-           mode: str = "append", reuse: bool = False, empty_handler=None) -> StreamingQuery:
-    """Start ``df`` with ``handler(batch_df, batch_id)`` per micro-batch.
-
-    With ``reuse`` the micro-batch is persisted while the handler runs, for
-    handlers that read it more than once; otherwise each read would fetch the
-    input (and rerun any aggregation) again. An empty micro-batch then goes to
-    ``empty_handler`` (by default ``handler``).
-    """
-    empty_handler = empty_handler or handler
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if not reuse:
-            handler(batch, batch_id)
-            return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # A batch without rows (one that only moves the watermark) changes
-            # no result; its folder is still written so the batch counts as done.
-            if batch.isEmpty():
-                empty_handler(batch, batch_id)
-            else:
-                handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (df.writeStream.outputMode(mode)
-              .option("checkpointLocation", f"{folders.checkpoint.rstrip('/')}/{name}")
-              .trigger(**trigger)
-              .foreachBatch(run))
-    if not folders.state_partitions:
-        return writer.start()
-    # The query copies the session's settings when it starts.
-    conf = df.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(folders.state_partitions))
-    try:
-        return writer.start()
-    finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_console(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "update",
@@ -129,178 +46,97 @@ def admitted_stream(log: DataFrame, banned: DataFrame) -> DataFrame:
 # --- ingest ---------------------------------------------------------------
 
 def start_ingest(log: DataFrame, folders: StreamFolders, trigger: dict) -> StreamingQuery:
-    """Parse the log stream; clicks to ``clicks``, unreadable messages to ``quarantine``."""
-    spark = log.sparkSession
-    batches.init_folder(spark, folders.out("clicks"), AD_CLICK)
-    batches.init_folder(spark, folders.out("quarantine"), QUARANTINE)
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        batches.write_batch(df.where(parses()).select("record_id", *click_columns()),
-                            folders.out("clicks"), batch_id)
-        batches.write_batch(df.where(~parses())
-                            .select("record_id", "arrival_ts", "value", reject_reason().alias("reason")),
-                            folders.out("quarantine"), batch_id)
-
-    return _start(log, handle, folders, trigger, "ingest", reuse=True)
+    """Append the parsed clicks of the log to the click table."""
+    return start_appending(parse_stream(log), folders, "clicks", trigger)
 
 
 def start_quarantine(log: DataFrame, folders: StreamFolders, trigger: dict) -> StreamingQuery:
-    """Set aside the unreadable messages of a log stream, with the reason, in ``quarantine``.
+    """Set aside the unreadable messages of a log stream, with the reason.
 
     Runs beside a query that consumes the parsed clicks, with its own checkpoint.
     """
-    batches.init_folder(log.sparkSession, folders.out("quarantine"), QUARANTINE)
-    rejected = log.where(~parses()).select("record_id", "arrival_ts", "value",
-                                           reject_reason().alias("reason"))
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        batches.write_batch(df, folders.out("quarantine"), batch_id)
-
-    return _start(rejected, handle, folders, trigger, "quarantine")
+    rejected = log.where(~parses()).select("record_id", "arrival_ts", "value", reject_reason().alias("reason"))
+    return start_appending(rejected, folders, "quarantine", trigger)
 
 
 def ingested_clicks_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return batches.read_all(spark, folders.out("clicks"), AD_CLICK).select(*AD_CLICK_COLUMNS)
+    return appended_rows(spark, folders, "clicks", AD_CLICK)
 
 
 def quarantined_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return batches.read_all(spark, folders.out("quarantine"), QUARANTINE).drop(batches.BATCH_COLUMN)
+    return appended_rows(spark, folders, "quarantine", QUARANTINE)
 
 
 # --- running totals and top ads per area ----------------------------------
 
-def start_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict,
-                 rank_top_ads: bool = True, top_n: int = 3,
-                 fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
-    """Running clicks per (day, area, city, ad), upserted as absolute totals.
-
-    The counts live in the query's state store; each micro-batch emits the
-    keys it changed with their new totals. With ``rank_top_ads`` every
-    (day, area) whose totals changed is re-ranked over all its ads, never a
-    partial set, and its served top-ads entry is replaced. Every
-    ``fold_every`` batches the stored totals and entries are folded.
-    """
-    spark = clicks.sparkSession
-    batches.init_folder(spark, folders.out("totals"), TOTALS, partition_by=["day"])
-    if rank_top_ads:
-        batches.init_folder(spark, folders.out("top_ads"), ENTRIES)
-    running = clicks.groupBy(*TOTAL_KEYS).agg(F.count(F.lit(1)).alias("clicks"))
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        # Totals are stored per day, so re-ranking reads only the days touched.
-        batches.write_batch(changed, folders.out("totals"), batch_id, partition_by=["day"], rebalance=True)
-        batches.maybe_fold(spark, folders.out("totals"), TOTALS, TOTAL_KEYS, batch_id, fold_every, ["day"])
-        if not rank_top_ads:
-            return
-        touched = changed.select("day", "area").distinct()
-        days = changed.agg(F.min("day"), F.max("day")).first()
-        current = batches.read_state(spark, folders.out("totals"), TOTALS, TOTAL_KEYS,
-                                     before=batch_id + 1, where=F.col("day").between(*map(F.lit, days)))
-        area_totals = (current.join(touched, ["day", "area"], "left_semi")
-                       .groupBy("day", "area", "ad_id").agg(F.sum("clicks").alias("clicks")))
-        entries = ad_analytics.area_top_ad_entries(ad_analytics.rank_area_ads(area_totals, top_n))
-        batches.write_batch(entries, folders.out("top_ads"), batch_id)
-        batches.maybe_fold(spark, folders.out("top_ads"), ENTRIES, ENTRY_KEYS, batch_id, fold_every)
-
-    def handle_empty(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("totals"), batch_id, partition_by=["day"])
-
-    return _start(running, handle, folders, trigger, "totals", mode="update", reuse=True,
-                  empty_handler=handle_empty)
+def start_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict) -> StreamingQuery:
+    """Running clicks per (day, area, city, ad), kept in the query's state; nothing expires."""
+    return start_counting(ad_analytics.ad_click_totals(clicks), folders, "totals", trigger)
 
 
 def totals_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return batches.read_latest(spark, folders.out("totals"), TOTALS, TOTAL_KEYS)
+    """The totals now, one row per key with its absolute value."""
+    return state_rows(spark, folders, "totals", TOTALS, {**{k: f"key.{k}" for k in TOTAL_KEYS}, "clicks": "value.count"})
 
 
-def top_ads_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return batches.read_latest(spark, folders.out("top_ads"), ENTRIES, ENTRY_KEYS)
+def top_ads_view(spark: SparkSession, folders: StreamFolders, top_n: int = 3) -> DataFrame:
+    """Served entries of the most clicked ads per day and area, always ranked over all of an area's ads."""
+    area_totals = totals_view(spark, folders).groupBy("day", "area", "ad_id").agg(F.sum("clicks").alias("clicks"))
+    return ad_analytics.area_top_ad_entries(ad_analytics.rank_area_ads(area_totals, top_n))
 
 
 # --- last hour ------------------------------------------------------------
 
-def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict,
-                    minutes: int = 60, fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
-    """The last-hour per-ad minute series, refreshed every micro-batch.
+def start_last_hour(clicks: DataFrame, folders: StreamFolders, trigger: dict, minutes: int = 60) -> StreamingQuery:
+    """Clicks per ad in 6-second panes, for the last-hour series.
 
-    Clicks count into 6-second panes kept in the state store. The watermark
-    trails the newest click by the window plus one pane, so a click it drops
-    could no longer fall into the window and pane state expires. Each
-    refresh takes ``as_of`` as the end of the pane holding the newest click
-    and replaces the whole served snapshot, so ads gone quiet disappear.
+    The watermark trails the newest click by the window plus one pane, so a click
+    it drops could no longer fall into the window, and older panes leave the state.
     """
-    spark = clicks.sparkSession
-    batches.init_folder(spark, folders.out("panes"), PANES, partition_by=["pane_hour"])
-    batches.init_folder(spark, folders.out("last_hour"), ENTRIES)
-    lateness = f"{minutes * 60 + PANE_SECONDS} seconds"
-    panes = (clicks.withWatermark("click_ts", lateness)
-             .groupBy("ad_id", F.window("click_ts", f"{PANE_SECONDS} seconds").alias("pane"))
-             .agg(F.count(F.lit(1)).alias("clicks"))
-             .select("ad_id", F.col("pane.start").alias("pane_start"), "clicks",
-                     F.floor(F.unix_seconds(F.col("pane.start")) / 3600).cast("bigint").alias("pane_hour")))
-    newest_pane: dict[str, int] = {}
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        # Panes are stored per hour, so a refresh reads only the hours it shows.
-        batches.write_batch(changed, folders.out("panes"), batch_id, partition_by=["pane_hour"],
-                            rebalance=True)
-        # One scalar: the newest pane start, from this batch and the ones before.
-        seen = changed.agg(F.max(F.unix_millis("pane_start"))).first()[0]
-        if "ms" not in newest_pane:
-            newest_pane["ms"] = batches.read_state(spark, folders.out("panes"), PANES, PANE_KEYS,
-                                                   before=batch_id).agg(
-                F.max(F.unix_millis("pane_start"))).first()[0]
-        candidates = [v for v in (seen, newest_pane["ms"]) if v is not None]
-        if not candidates:
-            return
-        newest = newest_pane["ms"] = max(candidates)
-        end_ms = newest + PANE_SECONDS * 1000
-        start_ms = end_ms - minutes * 60_000
-        # Panes before the current window can never be shown again: folds drop them.
-        batches.maybe_fold(spark, folders.out("panes"), PANES, PANE_KEYS, batch_id, fold_every,
-                           ["pane_hour"], keep=F.unix_millis("pane_start") >= F.lit(start_ms))
-        hours = F.col("pane_hour").between(start_ms // 3_600_000, end_ms // 3_600_000)
-        current = batches.read_state(spark, folders.out("panes"), PANES, PANE_KEYS,
-                                     before=batch_id + 1, where=hours)
-        recent = current.where((F.unix_millis("pane_start") >= start_ms)
-                               & (F.unix_millis("pane_start") < end_ms))
-        per_minute = (recent.groupBy("ad_id", click_minute("pane_start").alias("minute"))
-                      .agg(F.sum("clicks").alias("clicks"))
-                      .withColumn("label", instant_hour_minute(F.col("minute"))))
-        batches.write_snapshot(ad_analytics.last_hour_entries(per_minute), folders.out("last_hour"), batch_id)
-
-    def handle_empty(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("panes"), batch_id, partition_by=["pane_hour"])
-
-    return _start(panes, handle, folders, trigger, "last_hour", mode="update", reuse=True,
-                  empty_handler=handle_empty)
-
-
-def last_hour_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return batches.read_newest_batch(spark, folders.out("last_hour"), ENTRIES)
-
-
-# --- watermarked totals ---------------------------------------------------
-
-def start_watermarked_totals(clicks: DataFrame, folders: StreamFolders, trigger: dict,
-                             lateness: str = "1 hour", fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
-    """Daily totals per (area, city, ad) with bounded lateness.
-
-    The watermark trails the newest click time by ``lateness``. A day's state
-    is evicted once the watermark passes the day's end; from the next
-    micro-batch on, clicks for that day are dropped, so an evicted total is
-    never restarted from zero. Days are UTC days.
+    panes = (clicks.withWatermark("click_ts", f"{minutes * 60 + PANE_SECONDS} seconds")
+             .groupBy(F.window("click_ts", f"{PANE_SECONDS} seconds").alias("pane"), "ad_id")
+             .agg(F.count(F.lit(1)).alias("clicks")))
+    return start_counting(panes, folders, "last_hour", trigger)
+
+
+def last_hour_view(spark: SparkSession, folders: StreamFolders, minutes: int = 60) -> DataFrame:
+    """The served snapshot: each ad's clicks per minute in the hour that ends with the newest pane."""
+    panes = state_rows(spark, folders, "last_hour", PANES,
+                       {"ad_id": "key.ad_id", "pane_start": "key.window.start", "clicks": "value.count"})
+    newest = panes.agg(F.max(F.unix_millis("pane_start")).alias("newest"))
+    first = F.col("newest") + PANE_SECONDS * 1000 - minutes * 60_000
+    per_minute = (panes.crossJoin(F.broadcast(newest)).where(F.unix_millis("pane_start") >= first)
+                  .groupBy("ad_id", click_minute("pane_start").alias("minute")).agg(F.sum("clicks").alias("clicks"))
+                  .withColumn("label", instant_hour_minute(F.col("minute"))))
+    return ad_analytics.last_hour_entries(per_minute)
+
+
+# --- totals that expire ---------------------------------------------------
+
+def start_expiring_totals(log: DataFrame, folders: StreamFolders, trigger: dict,
+                          lateness: str = "1 hour", disorder: str = "6 hours") -> StreamingQuery:
+    """Daily totals per (area, city, ad) of clicks that arrive in time; closed days leave the state.
+
+    A click counts if it arrives at most ``lateness`` after its UTC day has ended,
+    so what counts follows from the click alone. ``disorder`` says how far records may
+    come out of order; a day is closed, and its totals appended to the result, once
+    the newest click is past its end by both. Clicks dated over ``disorder`` after
+    their arrival come from a wrong clock and are left out.
     """
-    spark = clicks.sparkSession
-    batches.init_folder(spark, folders.out("totals"), TOTALS)
-    daily = (clicks.withWatermark("click_ts", lateness)
-             .groupBy(F.window("click_ts", "1 day").alias("d"), "area", "city", "ad_id")
+    clicks = log.where(parses()).select("arrival_ts", *click_columns())
+    day_end = F.timestamp_millis(F.unix_date(F.date_add("day", 1)).cast("bigint") * 86_400_000)
+    in_time = ((F.col("arrival_ts") <= day_end + F.expr(f"INTERVAL {lateness}"))
+               & (F.col("click_ts") <= F.col("arrival_ts") + F.expr(f"INTERVAL {disorder}")))
+    daily = (clicks.where(in_time).withWatermark("click_ts", f"{lateness} {disorder}")
+             .groupBy(F.window("click_ts", "1 day").alias("span"), "area", "city", "ad_id")
              .agg(F.count(F.lit(1)).alias("clicks"))
-             .select(utc_day(F.unix_millis(F.col("d.start"))).alias("day"), "area", "city", "ad_id",
-                     "clicks"))
+             .select(utc_day(F.unix_millis(F.col("span.start"))).alias("day"), "area", "city", "ad_id", "clicks"))
+    return start_appending(daily, folders, "expiring_totals", trigger)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("totals"), batch_id, rebalance=True)
-        batches.maybe_fold(spark, folders.out("totals"), TOTALS, TOTAL_KEYS, batch_id, fold_every)
 
-    return _start(daily, handle, folders, trigger, "watermarked_totals", mode="update")
+def expiring_totals_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The totals of closed days, and those of open days so far."""
+    open_days = state_rows(spark, folders, "expiring_totals", TOTALS,
+                           {"day": "date_from_unix_date(CAST(floor(unix_seconds(key.window.start) / 86400) AS INT))",
+                            **{k: f"key.{k}" for k in TOTAL_KEYS[1:]}, "clicks": "value.count"})
+    return appended_rows(spark, folders, "expiring_totals", TOTALS).unionByName(open_days)

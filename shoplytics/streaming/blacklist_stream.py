@@ -1,48 +1,35 @@
 """The click-fraud feedback loop: a blacklist that updates itself from the clicks it admits.
 
-Records are grouped into logical batches by arrival time (``batch_seconds``
-per batch). A click is admitted unless its user was blacklisted before its
-batch; after each batch, a user whose admitted clicks on one ad in one day,
-over all batches so far, exceed the threshold joins the blacklist, effective
-from the next batch.
-
-A user's fate depends on that user's clicks alone, so one micro-batch can
-settle many logical batches at once: per (user, day, ad) the clicks of each
-logical batch are counted, added up in batch order on top of the counts of
-earlier micro-batches, and the first batch whose running count passes the
-threshold bans the user. Clicks after that batch are dropped. This gives the
-same result however the source cuts the log into micro-batches, as long as
-micro-batches follow each other in arrival order.
-
-State lives in tables written per micro-batch (new bans, admitted counts,
-admitted clicks), each replaced when a batch is replayed and read only for
-earlier batches, so a restart resumes and a replay adds nothing twice.
+Records are grouped into logical batches by arrival time (``BATCH_SECONDS``
+each). A click is admitted unless its user was blacklisted before its logical
+batch. After each of them, a user whose admitted clicks on one ad in one day
+exceed the threshold joins the blacklist, effective from the next one.
+
+Before the ban all of a user's clicks are admitted. So the ban follows the first
+logical batch by which one of the user's (day, ad) groups holds one click more than
+the threshold, and for each group it is enough to remember the earliest logical
+batches of that many clicks. Spark keeps them in one state per user. The
+blacklist is the same in whatever order and portions the log is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from bisect import insort
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from shoplytics.functions.ads import click_columns, parses, reject_reason
+from shoplytics.functions.ads import click_columns, parses
 from shoplytics.operators.ad_analytics import DEFAULT_THRESHOLD
 from shoplytics.schemas import AD_CLICK, AD_CLICK_COLUMNS
-from shoplytics.streaming import batches
-from shoplytics.streaming.ad_streams import FOLD_EVERY, QUARANTINE, StreamFolders, _start
+from shoplytics.streaming.results import StreamFolders, appended_rows, start_appending, state_rows
 
 BATCH_SECONDS = 2
-BANS = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("banned_from", T.TimestampType()),
-    T.StructField("ban_batch", T.LongType()),
-])
-COUNT_KEYS = ["day", "user_id", "ad_id"]
-COUNTS = T.StructType([
-    T.StructField("day", T.DateType()), T.StructField("user_id", T.StringType()),
-    T.StructField("ad_id", T.StringType()), T.StructField("clicks", T.LongType()),
-])
+#: A click with its logical batch.
+JUDGED_CLICK = T.StructType([*AD_CLICK.fields, T.StructField("logical_batch", T.LongType())])
 
 
 def logical_batch(arrival_ts: str = "arrival_ts", seconds: int = BATCH_SECONDS) -> F.Column:
@@ -52,139 +39,87 @@ def logical_batch(arrival_ts: str = "arrival_ts", seconds: int = BATCH_SECONDS)
     return ((micros - F.pmod(micros, span)) / span).cast("bigint")
 
 
-def split_by_prior_bans(clicks: DataFrame, prior_bans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clicks of users not banned before, and clicks admitted although their user is banned.
+class Gate(StatefulProcessor):
+    """Judges the clicks of one user at a time and returns the admitted ones."""
+
+    def __init__(self, threshold: int) -> None:
+        self.threshold = threshold
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.user = handle.getValueState(
+            "user", "last_admitted bigint, earliest array<struct<day: date, ad_id: string, batches: array<bigint>>>")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timer_values) -> Iterator[Row]:
+        last, earliest = self.user.get() or (None, [])
+        groups = {(day, ad): list(batches) for day, ad, batches in earliest}
+        waiting: list[Row] = []
+        most = 2 * self.threshold
+        for row in rows:
+            if last is not None and row.logical_batch > last:
+                continue
+            batches = groups.setdefault((row.day, row.ad_id), [])
+            insort(batches, row.logical_batch)
+            if len(batches) > self.threshold:
+                del batches[self.threshold + 1:]
+                last = batches[-1] if last is None else min(last, batches[-1])
+            waiting.append(row)
+            if len(waiting) > most:
+                # Clicks after an earlier ban go at once, so few wait however many a user sends.
+                waiting = [r for r in waiting if last is None or r.logical_batch <= last]
+                most = max(most, 2 * len(waiting))
+        self.user.update((last, [(*group, batches) for group, batches in groups.items()]))
+        yield from (row for row in waiting if last is None or row.logical_batch <= last)
+
+    def close(self) -> None:
+        pass
 
-    ``prior_bans`` holds the users banned before, with the logical batch after
-    which each ban took effect (``ban_batch``; null for users banned before the
-    stream, whose clicks are all dropped). A click of a banned user inside
-    that user's last admitted logical batch is still admitted.
-    """
-    judged = (clicks.join(prior_bans.select("user_id", "ban_batch", F.lit(True).alias("_banned")),
-                          "user_id", "left")
-              .where(F.col("_banned").isNull()
-                     | (F.col("ban_batch").isNotNull() & (F.col("lb") <= F.col("ban_batch")))))
-    open_clicks = judged.where(F.col("_banned").isNull()).drop("ban_batch", "_banned")
-    late_admitted = judged.where(F.col("_banned").isNotNull()).select(*AD_CLICK_COLUMNS)
-    return open_clicks, late_admitted
-
-
-def find_new_bans(open_clicks: DataFrame, prior_counts: DataFrame,
-                  threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per newly banned user, the first logical batch after which a (day, ad) count passed ``threshold``.
-
-    Clicks are counted per logical batch and added up in batch order on top of
-    ``prior_counts``; a group's rows are bounded by the logical batches in the
-    micro-batch, whatever its click volume.
-    """
-    per_batch = open_clicks.groupBy("day", "user_id", "ad_id", "lb").agg(F.count(F.lit(1)).alias("n"))
-    w = (Window.partitionBy("day", "user_id", "ad_id").orderBy("lb")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = (per_batch.join(prior_counts.withColumnRenamed("clicks", "before"),
-                              ["day", "user_id", "ad_id"], "left")
-               .withColumn("total", F.coalesce(F.col("before"), F.lit(0)) + F.sum("n").over(w)))
-    return (running.where(F.col("total") > threshold)
-            .groupBy("user_id").agg(F.min("lb").alias("ban_batch")))
-
-
-def admit(open_clicks: DataFrame, late_admitted: DataFrame, ban_batch: DataFrame) -> DataFrame:
-    """Clicks admitted: those up to their user's ban batch, and the late admitted ones."""
-    return (open_clicks.join(ban_batch, "user_id", "left")
-            .where(F.col("ban_batch").isNull() | (F.col("lb") <= F.col("ban_batch")))
-            .select(*AD_CLICK_COLUMNS)
-            .unionByName(late_admitted))
-
-
-def ban_rows(ban_batch: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Ban rows: the user, the end of the logical batch after which the ban holds, and that batch."""
-    span = F.lit(seconds * 1_000_000).cast("bigint")
-    return ban_batch.select(
-        "user_id", F.timestamp_micros((F.col("ban_batch") + 1) * span).alias("banned_from"), "ban_batch")
 
+def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, trigger: dict,
+                   threshold: int = DEFAULT_THRESHOLD) -> StreamingQuery:
+    """Stream the raw log through the self-updating blacklist and append the clicks it admits.
 
-def settle(clicks: DataFrame, prior_bans: DataFrame, prior_counts: DataFrame,
-           threshold: int = DEFAULT_THRESHOLD, seconds: int = BATCH_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Admitted clicks and new bans of one micro-batch of clicks with an ``lb`` column."""
-    open_clicks, late_admitted = split_by_prior_bans(clicks, prior_bans)
-    ban_batch = find_new_bans(open_clicks, prior_counts, threshold)
-    return admit(open_clicks, late_admitted, ban_batch), ban_rows(ban_batch, seconds)
+    ``banned`` is the blacklist kept before the stream starts. The session's state
+    store must be RocksDB, see ``shoplytics.session.stream_session``.
+    """
+    clicks = log.where(parses()).select("record_id", *click_columns(), logical_batch().alias("logical_batch"))
+    clicks = clicks.join(banned.select("user_id").where("user_id is not null"), "user_id", "left_anti")
+    admitted = clicks.select(*JUDGED_CLICK.names).groupBy("user_id").transformWithState(
+        Gate(threshold), JUDGED_CLICK, "append", "none")
+    return start_appending(admitted, folders, "admitted", trigger)
 
 
-def start_feedback(log: DataFrame, banned: DataFrame, folders: StreamFolders, trigger: dict,
-                   threshold: int = DEFAULT_THRESHOLD, seconds: int = BATCH_SECONDS,
-                   fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
-    """Stream the raw log through the self-updating blacklist.
-
-    Publishes per micro-batch: ``admitted`` clicks, ``bans`` found, the
-    admitted ``counts`` per (day, user, ad), and the unreadable messages in
-    ``quarantine``. ``banned`` is the blacklist kept
-    before the stream starts.
-    """
-    spark = log.sparkSession
-    batches.init_folder(spark, folders.out("admitted"), AD_CLICK)
-    batches.init_folder(spark, folders.out("quarantine"), QUARANTINE)
-    batches.init_folder(spark, folders.out("bans"), BANS)
-    batches.init_folder(spark, folders.out("counts"), COUNTS, partition_by=["day"])
-    initial = (banned.where(F.col("user_id").isNotNull())
-               .select("user_id", F.lit(None).cast("bigint").alias("ban_batch")))
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        # Admitted clicks are published last and in one step; once they are there the
-        # batch is complete, and a replay must not publish them again under new files.
-        if batches.batch_published(spark, folders.out("admitted"), batch_id):
-            return
-        clicks = (df.where(parses())
-                  .select("record_id", *click_columns(), logical_batch(seconds=seconds).alias("lb")))
-        prior_bans = initial.unionByName(
-            batches.read_latest(spark, folders.out("bans"), BANS, ["user_id"], before=batch_id)
-            .select("user_id", "ban_batch"))
-        # Counts are stored per day; only the span of days this micro-batch touches is read.
-        days = clicks.agg(F.min("day"), F.max("day")).first()
-        prior_counts = batches.read_state(spark, folders.out("counts"), COUNTS, COUNT_KEYS,
-                                          before=batch_id, where=F.col("day").between(*map(F.lit, days)), combine="sum")
-        open_clicks, late_admitted = split_by_prior_bans(clicks, prior_bans)
-        # Both are read twice below; the bans are one row per newly banned user.
-        ban_batch = find_new_bans(open_clicks, prior_counts, threshold).persist()
-        admitted = admit(open_clicks, late_admitted, ban_batch).persist()
-        try:
-            batches.write_batch(df.where(~parses()).select("record_id", "arrival_ts", "value",
-                                                           reject_reason().alias("reason")),
-                                folders.out("quarantine"), batch_id)
-            batches.write_batch(ban_rows(ban_batch, seconds), folders.out("bans"), batch_id)
-            batches.maybe_fold(spark, folders.out("bans"), BANS, ["user_id"], batch_id, fold_every)
-            counts = admitted.groupBy("day", "user_id", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
-            batches.write_batch(counts, folders.out("counts"), batch_id, partition_by=["day"])
-            batches.maybe_fold(spark, folders.out("counts"), COUNTS, COUNT_KEYS, batch_id, fold_every,
-                               ["day"], combine="sum")
-            batches.publish_batch(admitted, folders.out("admitted"), batch_id)
-        finally:
-            admitted.unpersist()
-            ban_batch.unpersist()
-
-    return _start(log, handle, folders, trigger, "blacklist", reuse=True)
+def _bans(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """The users that the stream has banned, each with the last logical batch that was admitted."""
+    return state_rows(spark, folders, "admitted", "user_id string, last_admitted bigint",
+                      {"user_id": "key.user_id", "last_admitted": "value.last_admitted"}, "user").where("last_admitted is not null")
 
 
 def blacklist_view(spark: SparkSession, banned: DataFrame, folders: StreamFolders) -> DataFrame:
     """The blacklist now: the users kept before (no start time) and those banned since."""
-    before = banned.where(F.col("user_id").isNotNull()).select(
-        "user_id", F.lit(None).cast("timestamp").alias("banned_from"))
-    found = batches.read_latest(spark, folders.out("bans"), BANS, ["user_id"]).select("user_id", "banned_from")
-    return before.unionByName(found.join(before.select("user_id"), "user_id", "left_anti"))
+    before = banned.where("user_id is not null").select("user_id", F.lit(None).cast("timestamp").alias("banned_from"))
+    start = F.timestamp_seconds((F.col("last_admitted") + 1) * BATCH_SECONDS)
+    return before.unionByName(_bans(spark, folders).select("user_id", start.alias("banned_from")))
+
+
+def _still_admitted(clicks: DataFrame, bans: DataFrame) -> DataFrame:
+    return (clicks.join(bans, "user_id", "left").where("last_admitted is null or logical_batch <= last_admitted")
+            .select(*AD_CLICK_COLUMNS))
 
 
 def admitted_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return batches.read_all(spark, folders.out("admitted"), AD_CLICK).select(*AD_CLICK_COLUMNS)
+    """All admitted clicks by what is known now.
+
+    If older records came in later and moved a ban forward, clicks that had been
+    admitted after it are left out again.
+    """
+    return _still_admitted(appended_rows(spark, folders, "admitted", JUDGED_CLICK), _bans(spark, folders))
 
 
 def admitted_click_stream(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The admitted clicks the loop publishes, as a stream for the queries that count them.
+    """The clicks that the loop admits, as a stream for the queries that count them, each once.
 
-    A micro-batch's clicks appear at once and only once (a replay skips a batch
-    already published), so each downstream query sees every admitted click exactly
-    once, also if the loop is stopped while it writes.
+    Bans known when this stream starts are applied once more, so that it is exact
+    over a log that the loop has read to its end.
     """
-    return (spark.readStream.schema(batches.with_batch_column(AD_CLICK))
-            .option("basePath", folders.out("admitted"))
-            .parquet(folders.out("admitted"))
-            .select(*AD_CLICK_COLUMNS))
-
+    clicks = spark.readStream.schema(JUDGED_CLICK).parquet(folders.out("admitted"))
+    return _still_admitted(clicks, _bans(spark, folders))

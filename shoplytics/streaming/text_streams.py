@@ -3,59 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplytics.operators import words
-from shoplytics.streaming import batches
-from shoplytics.streaming.ad_streams import FOLD_EVERY, StreamFolders, _start
+from shoplytics.streaming.results import StreamFolders, start_counting, state_rows
 
-WINDOW_COUNTS = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
-])
-WINDOW_KEYS = ["window_start", "word"]
-WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+WINDOW_COUNTS = "window_start timestamp, window_end timestamp, word string, count bigint"
 
 
 def start_sliding_word_count(lines: DataFrame, folders: StreamFolders, trigger: dict,
-                             window: str = "12 seconds", slide: str = "4 seconds",
-                             lateness: str | None = None, fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
-    """Word counts per sliding window of line time, upserted as they change.
-
-    Window counts live in the state store. Lines arriving out of time order
-    still count in their own windows; with ``lateness`` a watermark bounds how
-    late they may be and lets old windows expire.
-    """
-    batches.init_folder(lines.sparkSession, folders.out("windows"), WINDOW_COUNTS)
-    if lateness:
-        lines = lines.withWatermark("ts", lateness)
-    counts = words.sliding_word_count(lines, window, slide)
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("windows"), batch_id, rebalance=True)
-        batches.maybe_fold(lines.sparkSession, folders.out("windows"), WINDOW_COUNTS, WINDOW_KEYS,
-                           batch_id, fold_every)
-
-    return _start(counts, handle, folders, trigger, "sliding_words", mode="update")
+                             window: str = "12 seconds", slide: str = "4 seconds") -> StreamingQuery:
+    """Word counts per sliding window of line time; lines count in their own windows however late they come."""
+    return start_counting(words.sliding_word_count(lines, window, slide), folders, "sliding_words", trigger)
 
 
 def sliding_word_count_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return batches.read_latest(spark, folders.out("windows"), WINDOW_COUNTS, WINDOW_KEYS)
+    return state_rows(spark, folders, "sliding_words", WINDOW_COUNTS,
+                      {"window_start": "key.window.start", "window_end": "key.window.end", "word": "key.word", "count": "value.count"})
 
 
-def start_running_word_count(lines: DataFrame, folders: StreamFolders, trigger: dict,
-                             fold_every: int | None = FOLD_EVERY) -> StreamingQuery:
+def start_running_word_count(lines: DataFrame, folders: StreamFolders, trigger: dict) -> StreamingQuery:
     """Running count of every whitespace-separated word since the start."""
-    batches.init_folder(lines.sparkSession, folders.out("words"), WORD_COUNTS)
-    counts = words.running_word_count(lines)
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        batches.write_batch(changed, folders.out("words"), batch_id, rebalance=True)
-        batches.maybe_fold(lines.sparkSession, folders.out("words"), WORD_COUNTS, ["word"], batch_id, fold_every)
-
-    return _start(counts, handle, folders, trigger, "running_words", mode="update")
+    return start_counting(words.running_word_count(lines), folders, "running_words", trigger)
 
 
 def running_word_count_view(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    return batches.read_latest(spark, folders.out("words"), WORD_COUNTS, ["word"])
+    return state_rows(spark, folders, "running_words", "word string, count bigint", {"word": "key.word", "count": "value.count"})

@@ -1,24 +1,36 @@
-"""Streams over several micro-batches give the batch answer, survive restarts,
-and the blacklist loop matches a step-by-step simulation."""
+"""Streams over several micro-batches give the batch answer, in whatever order and portions the log is read,
+and survive restarts; the blacklist loop matches a step-by-step simulation."""
 
 import datetime as dt
 import os
 import tempfile
+import time
 from collections import defaultdict
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from shoplytics.operators import ad_analytics, ad_clicks, words
+from shoplytics.plans import result_sql
 from shoplytics.schemas import ADS_LOG
+from shoplytics.session import stream_session
 from shoplytics.sources.tables import read_table, read_table_stream
-from shoplytics.streaming import ad_streams, batches, blacklist_stream, text_streams
-from shoplytics.streaming.ad_streams import StreamFolders
+from shoplytics.streaming import ad_job, ad_streams, blacklist_stream, click_streams, text_streams
+from shoplytics.streaming.results import StreamFolders
 from tests.builders import millis, utc
-from tests.compare import data_folder
+from tests.compare import assert_same_rows, data_folder
 
 TO_THE_END = {"availableNow": True}
+LOG_SCHEMA = pa.schema([("record_id", pa.int64()), ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("arrival_ts", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+
+
+@pytest.fixture(scope="module")
+def live(spark):
+    """The session that streaming queries run in."""
+    return stream_session(spark, 4)
 
 
 def new_folders():
@@ -26,74 +38,87 @@ def new_folders():
     return StreamFolders(os.path.join(run, "checkpoint"), os.path.join(run, "output"))
 
 
-def split_table(src: str, name: str, sort_column: str, parts: int) -> list[pa.Table]:
-    table = pq.read_table(src).sort_by(sort_column)
+def split_table(scale: str, name: str, sort_column: str, parts: int) -> list[pa.Table]:
+    table = pq.read_table(f"{data_folder(scale)}/{name}.parquet").sort_by(sort_column)
     size = -(-table.num_rows // parts)
     return [table.slice(i * size, size) for i in range(parts)]
 
 
-def write_parts(folder: str, name: str, tables, first: int = 0):
+def by_partition(scale: str) -> list[pa.Table]:
+    """The log as a queue stores it: one file a partition, each over the whole time."""
+    table = pq.read_table(f"{data_folder(scale)}/ads_log.parquet")
+    return [table.filter(pc.equal(table["partition"], p)) for p in table["partition"].unique()]
+
+
+def write_parts(folder: str, name: str, tables, first: int = 0) -> str:
     """Write the parts as files the file source picks up in order (by modification time)."""
     base = 1_700_000_000
     for i, t in enumerate(tables):
         path = os.path.join(folder, f"{name}-{first + i:03d}.parquet")
         pq.write_table(t, path)
         os.utime(path, (base + first + i, base + first + i))
+    return folder
+
 
+def written(name: str, tables) -> str:
+    return write_parts(tempfile.mkdtemp(prefix="stream-src-"), name, tables)
 
-def finish(q):
-    q.awaitTermination()
-    assert q.exception() is None
+
+def finish(*queries):
+    for q in queries:
+        q.awaitTermination()
+        assert q.exception() is None
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
-@pytest.mark.parametrize("fold_every", [None, 2])
-def test_totals_and_top_ads_across_batches_and_a_restart(spark, fold_every):
-    source = data_folder("sf0.01")
-    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 6)
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    banned = read_table(spark, source, "banned_users")
-    folders = new_folders()
-    write_parts(folder, "ads_log", parts[:3])
+def forget_last_commit(checkpoint: str) -> None:
+    """Make the query replay its last micro-batch, as after a crash before the commit."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def admitted_clicks(spark, scale):
+    clicks = ad_clicks.parse_ad_clicks(read_table(spark, data_folder(scale), "ads_log"))
+    return ad_analytics.blacklist_filter(clicks, read_table(spark, data_folder(scale), "banned_users"))
+
+
+def test_totals_and_top_ads_across_batches_a_restart_and_a_replay(spark, live):
+    parts = split_table("sf0.01", "ads_log", "arrival_ts", 4)
+    folder, folders = written("ads_log", parts[:2]), new_folders()
+    banned = read_table(live, data_folder("sf0.01"), "banned_users")
 
     def run():
-        log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-        finish(ad_streams.start_totals(ad_streams.admitted_stream(log, banned), folders, TO_THE_END,
-                                       fold_every=fold_every))
+        log = read_table_stream(live, folder, "ads_log", max_files_per_trigger=1)
+        finish(ad_streams.start_totals(ad_streams.admitted_stream(log, banned), folders, TO_THE_END))
 
+    assert ad_streams.totals_view(live, folders).count() == 0
     run()
-    write_parts(folder, "ads_log", parts[3:], first=3)
-    run()  # the restart resumes after the first three files
-    clicks = ad_analytics.blacklist_filter(
-        ad_clicks.parse_ad_clicks(spark.read.parquet(f"{source}/ads_log.parquet")), banned)
-    assert rows(ad_streams.totals_view(spark, folders)) == rows(ad_analytics.ad_click_totals(clicks))
-    expected = ad_analytics.area_top_ad_entries(ad_analytics.area_top_ads(clicks))
-    assert rows(ad_streams.top_ads_view(spark, folders)) == rows(expected)
-    folded = os.path.isdir(os.path.join(folders.out("totals"), "_folds"))
-    assert folded == (fold_every is not None)
-
-
-def test_last_hour_stream_uses_the_newest_pane(spark):
-    source = data_folder("sf0.001")
-    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 4)
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    write_parts(folder, "ads_log", parts)
+    write_parts(folder, "ads_log", parts[2:], first=2)
+    run()  # the restart resumes after the first two files
+    forget_last_commit(folders.state("totals"))
+    run()
+    clicks = admitted_clicks(spark, "sf0.01")
+    assert rows(ad_streams.totals_view(live, folders)) == rows(ad_analytics.ad_click_totals(clicks))
+    assert rows(ad_streams.top_ads_view(live, folders)) == rows(ad_analytics.area_top_ad_entries(ad_analytics.area_top_ads(clicks)))
+
+
+@pytest.mark.parametrize("cut", [lambda: split_table("sf0.001", "ads_log", "arrival_ts", 4), lambda: by_partition("sf0.001")])
+def test_last_hour_stream_uses_the_newest_pane(spark, live, cut):
     folders = new_folders()
-    banned = read_table(spark, source, "banned_users")
-    log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-    finish(ad_streams.start_last_hour(ad_streams.admitted_stream(log, banned), folders, TO_THE_END,
-                                      fold_every=2))
-    clicks = ad_analytics.blacklist_filter(
-        ad_clicks.parse_ad_clicks(spark.read.parquet(f"{source}/ads_log.parquet")), banned)
-    newest = clicks.agg({"click_ts": "max"}).first()[0]
-    newest = newest.replace(tzinfo=dt.timezone.utc) if newest.tzinfo is None else newest
-    epoch = newest.timestamp()
-    as_of = dt.datetime.fromtimestamp((epoch // 6 + 1) * 6, dt.timezone.utc)
+    banned = read_table(live, data_folder("sf0.001"), "banned_users")
+    log = read_table_stream(live, written("ads_log", cut()), "ads_log", max_files_per_trigger=1)
+    finish(ad_streams.start_last_hour(ad_streams.admitted_stream(log, banned), folders, TO_THE_END))
+    clicks = admitted_clicks(spark, "sf0.001")
+    newest = clicks.selectExpr("max(unix_seconds(click_ts))").first()[0]
+    as_of = dt.datetime.fromtimestamp((newest // 6 + 1) * 6, dt.timezone.utc)
     expected = ad_analytics.last_hour_entries(ad_analytics.last_hour_ad_clicks(clicks, as_of))
-    assert rows(ad_streams.last_hour_view(spark, folders)) == rows(expected)
+    assert rows(ad_streams.last_hour_view(live, folders)) == rows(expected)
 
 
 def simulate_blacklist(records, banned, threshold, seconds=2):
@@ -129,45 +154,98 @@ def feedback_log(start):
     return out
 
 
-@pytest.mark.parametrize("parts,fold_every", [(1, None), (3, None), (7, None), (7, 2)])
-def test_blacklist_feedback_matches_simulation(spark, parts, fold_every):
-    start = utc(2025, 3, 14, 0, 0, 0)
-    records = feedback_log(start)
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    table = pa.Table.from_pylist([dict(zip(ADS_LOG.names, r)) for r in records],
-                                 schema=pa.schema([("record_id", pa.int64()), ("partition", pa.int32()),
-                                                   ("offset", pa.int64()),
-                                                   ("arrival_ts", pa.timestamp("us", tz="UTC")),
-                                                   ("value", pa.string())])).sort_by("arrival_ts")
+@pytest.mark.parametrize("parts,order", [(1, "arrival_ts"), (4, "arrival_ts"), (7, "offset"), (18, "value")])
+def test_blacklist_feedback_matches_simulation(live, parts, order):
+    records = feedback_log(utc(2025, 3, 14, 0, 0, 0))
+    table = pa.Table.from_pylist([dict(zip(ADS_LOG.names, r)) for r in records], schema=LOG_SCHEMA).sort_by([(order, "descending" if order == "value" else "ascending")])
     size = -(-table.num_rows // parts)
-    write_parts(folder, "ads_log", [table.slice(i * size, size) for i in range(parts)])
-    banned = spark.createDataFrame([(" u5", None)], "user_id string, banned_ts timestamp")
+    folder = written("ads_log", [table.slice(i, size) for i in range(0, table.num_rows, size)])
+    banned = live.createDataFrame([(" u5", None)], "user_id string, banned_ts timestamp")
     folders = new_folders()
-    log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-    finish(blacklist_stream.start_feedback(log, banned, folders, TO_THE_END, threshold=2,
-                                           fold_every=fold_every))
-    got = {r.user_id: r.banned_from for r in blacklist_stream.blacklist_view(spark, banned, folders).collect()}
+    log = read_table_stream(live, folder, "ads_log", max_files_per_trigger=1)
+    finish(blacklist_stream.start_feedback(log, banned, folders, TO_THE_END, threshold=2))
+    got = {r.user_id: r.banned_from for r in blacklist_stream.blacklist_view(live, banned, folders).collect()}
     parsed = [(r[3], dt.date.fromtimestamp(int(r[4].split(",")[0]) // 1000),
                r[4].split(",")[3], r[4].split(",")[4]) for r in records if r[4]]
     expected, admitted = simulate_blacklist(parsed, [" u5"], threshold=2)
-    assert {u: (t.replace(tzinfo=None) if t else None) for u, t in got.items()} == \
-        {u: (t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t else None) for u, t in expected.items()}
-    assert blacklist_stream.admitted_view(spark, folders).count() == admitted
-
-
-def test_word_counts_across_batches(spark):
-    source = data_folder("sf0.001")
-    parts = split_table(f"{source}/text_lines.parquet", "text_lines", "line_id", 5)
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    write_parts(folder, "text_lines", parts)
-    lines = read_table(spark, source, "text_lines")
-    sliding, running = new_folders(), new_folders()
-    stream = read_table_stream(spark, folder, "text_lines", max_files_per_trigger=1)
-    finish(text_streams.start_sliding_word_count(stream, sliding, TO_THE_END, fold_every=2))
-    stream = read_table_stream(spark, folder, "text_lines", max_files_per_trigger=2)
-    finish(text_streams.start_running_word_count(stream, running, TO_THE_END, fold_every=1))
-    assert rows(text_streams.sliding_word_count_view(spark, sliding)) == rows(words.sliding_word_count(lines))
-    assert rows(text_streams.running_word_count_view(spark, running)) == rows(words.running_word_count(lines))
+    assert got == {u: (t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t else None) for u, t in expected.items()}
+    assert blacklist_stream.admitted_view(live, folders).count() == admitted
+
+
+def test_the_ad_job_does_not_depend_on_how_the_log_is_stored(live):
+    banned = read_table(live, data_folder("sf0.001"), "banned_users")
+
+    def run(tables, files, replay):
+        folder, folders = written("ads_log", tables), new_folders()
+
+        def gate():
+            log = read_table_stream(live, folder, "ads_log", max_files_per_trigger=files)
+            finish(blacklist_stream.start_feedback(log, banned, folders, TO_THE_END, threshold=5))
+
+        gate()
+        if replay:
+            forget_last_commit(folders.state("admitted"))
+            gate()
+        admitted = blacklist_stream.admitted_click_stream(live, folders)
+        finish(ad_streams.start_totals(admitted, folders, TO_THE_END), ad_streams.start_last_hour(admitted, folders, TO_THE_END))
+        log = read_table_stream(live, folder, "ads_log", max_files_per_trigger=files)
+        finish(ad_streams.start_expiring_totals(log, folders, TO_THE_END, disorder="7 days"))
+        return [rows(df) for df in (blacklist_stream.blacklist_view(live, banned, folders), blacklist_stream.admitted_view(live, folders),
+                                    ad_job.served_entries(live, folders), ad_streams.expiring_totals_view(live, folders))]
+
+    whole = run(split_table("sf0.001", "ads_log", "arrival_ts", 1), 1, False)
+    assert len(whole[0]) > banned.count()  # the low threshold bans someone in this log
+    assert run(by_partition("sf0.001"), 1, True) == whole
+
+
+def test_few_clicks_of_a_hot_user_wait():
+    """One user's million clicks on one ad are judged while they are read."""
+    class State:
+        value = None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    class Click:
+        day, ad_id = dt.date(2025, 3, 14), "7"
+
+        def __init__(self, n):
+            self.logical_batch = n
+
+    gate = blacklist_stream.Gate(100)
+    gate.user = State()
+    admitted = list(gate.handleInputRows(("u",), (Click(n) for n in range(200_000, 0, -1)), None))
+    assert sorted(c.logical_batch for c in admitted) == list(range(1, 102))
+    assert gate.user.value[0] == 101 and len(gate.user.value[1][0][2]) == 101
+
+
+def test_live_ad_job_settles_to_the_batch_answer(live):
+    folder = written("ads_log", split_table("sf0.001", "ads_log", "arrival_ts", 2))
+    banned = read_table(live, data_folder("sf0.001"), "banned_users")
+    folders, often = new_folders(), {"processingTime": "1 second"}
+    os.makedirs(folders.out("admitted"))
+    queries = ad_job.start_ad_job(read_table_stream(live, folder, "ads_log"), banned, folders, ad_trigger=often, refresh_trigger=often)
+    try:
+        for q in queries:  # the gate first, then the queries reading what it published
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    published = blacklist_stream.admitted_view(live, folders)
+    assert published.count() > 0
+    assert rows(ad_streams.totals_view(live, folders)) == rows(ad_analytics.ad_click_totals(published))
+
+
+def test_word_counts_across_batches(spark, live):
+    folder = written("text_lines", split_table("sf0.001", "text_lines", "line_id", 5))
+    lines, folders = read_table(spark, data_folder("sf0.001"), "text_lines"), new_folders()
+    for files, start in ((1, text_streams.start_sliding_word_count), (2, text_streams.start_running_word_count)):
+        finish(start(read_table_stream(live, folder, "text_lines", max_files_per_trigger=files), folders, TO_THE_END))
+    assert rows(text_streams.sliding_word_count_view(live, folders)) == rows(words.sliding_word_count(lines))
+    assert rows(text_streams.running_word_count_view(live, folders)) == rows(words.running_word_count(lines))
 
 
 def test_word_split_rules(spark):
@@ -183,201 +261,80 @@ def test_word_split_rules(spark):
     assert running["a"] == 2 and running["word,"] == 1 and running["Word"] == 1 and running["café,"] == 1
 
 
-def test_quarantine_stream_matches_batch(spark):
-    source = data_folder("odd")
-    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 3)
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    write_parts(folder, "ads_log", parts)
-    folders = new_folders()
-    finish(ad_streams.start_quarantine(read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1),
-                                       folders, TO_THE_END))
-    expected = ad_clicks.quarantine_ad_lines(spark.read.parquet(f"{source}/ads_log.parquet"))
-    assert rows(ad_streams.quarantined_view(spark, folders)) == rows(expected)
-
-
-def test_ad_job_serves_totals_of_admitted_clicks(spark):
-    source = data_folder("sf0.001")
-    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 3)
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    write_parts(folder, "ads_log", parts)
-    banned = read_table(spark, source, "banned_users")
-    folders = new_folders()
-    log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-    finish(blacklist_stream.start_feedback(log, banned, folders, TO_THE_END, threshold=5))
-    served = StreamFolders(folders.checkpoint, folders.out("served"))
-    admitted = blacklist_stream.admitted_click_stream(spark, folders)
-    finish(ad_streams.start_totals(admitted, served, TO_THE_END))
-    published = blacklist_stream.admitted_view(spark, folders)
-    assert rows(ad_streams.totals_view(spark, served)) == rows(ad_analytics.ad_click_totals(published))
-    banned_now = {r.user_id for r in blacklist_stream.blacklist_view(spark, banned, folders).collect()}
-    assert len(banned_now) > banned.count()  # the low threshold bans someone in this log
-
-
-def test_live_ad_job_settles_to_the_batch_answer(spark):
-    from shoplytics.streaming import ad_job
-    source = data_folder("sf0.001")
-    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 2)
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    write_parts(folder, "ads_log", parts)
-    banned = read_table(spark, source, "banned_users")
-    folders = new_folders()
-    live = {"processingTime": "1 second"}
-    queries = ad_job.start_ad_job(read_table_stream(spark, folder, "ads_log"), banned, folders,
-                                  ad_trigger=live, refresh_trigger=live)
-    try:
-        for q in queries:  # the gate first, then the queries reading what it published
-            q.processAllAvailable()
-    finally:
-        for q in queries:
-            q.stop()
-    published = blacklist_stream.admitted_view(spark, folders)
-    served = ad_job.served_folders(folders)
-    assert rows(ad_streams.totals_view(spark, served)) == rows(ad_analytics.ad_click_totals(published))
-    assert ad_job.served_entries(spark, folders).count() > 0
-
-
-def test_watermarked_totals_drop_clicks_of_closed_days(spark):
-    day = utc(2025, 3, 14)
-    def msg(click, ad):
-        return f"{millis(click)},N,C,u,{ad}"
-
-    def at(hours, minutes):
-        return day + dt.timedelta(hours=hours, minutes=minutes)
-
-    # Spark drops a late click once the watermark that closed its day has been
-    # in force for a whole micro-batch (the batch that moves the watermark
-    # still aggregates, then evicts).
-    plan = [[(at(10, 0), msg(at(-1, 50), "1")),    # the day before, while no watermark exists yet
-             (at(10, 1), msg(at(10, 0), "1"))],    # moves the watermark to 09:00
-            [(at(10, 3), msg(at(10, 30), "3"))],   # the day before is evicted
-            [(at(10, 5), msg(at(-1, 30), "1")),    # its day closed at midnight: dropped
-             (at(10, 6), msg(at(9, 30), "2"))]]    # its day is still open: counted
-    schema = pa.schema([("record_id", pa.int64()), ("partition", pa.int32()), ("offset", pa.int64()),
-                        ("arrival_ts", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
-    tables, rid = [], 0
-    for part in plan:
-        rows_ = []
-        for arrival, value in part:
-            rid += 1
-            rows_.append({"record_id": rid, "partition": 0, "offset": rid, "arrival_ts": arrival, "value": value})
-        tables.append(pa.Table.from_pylist(rows_, schema=schema))
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    write_parts(folder, "ads_log", tables)
-    folders = new_folders()
-    clicks = ad_streams.parse_stream(read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1))
-    finish(ad_streams.start_watermarked_totals(clicks, folders, TO_THE_END, lateness="1 hour"))
-    got = {(r.day, r.ad_id, r.clicks) for r in ad_streams.totals_view(spark, folders).collect()}
-    assert got == {(dt.date(2025, 3, 13), "1", 1), (dt.date(2025, 3, 14), "1", 1),
-                   (dt.date(2025, 3, 14), "2", 1), (dt.date(2025, 3, 14), "3", 1)}
+def test_ingest_and_quarantine_match_batch(spark, live):
+    folder, folders = written("ads_log", split_table("odd", "ads_log", "arrival_ts", 3)), new_folders()
+    log = read_table_stream(live, folder, "ads_log", max_files_per_trigger=1)
+    finish(ad_streams.start_ingest(log, folders, TO_THE_END), ad_streams.start_quarantine(log, folders, TO_THE_END))
+    stored = read_table(spark, data_folder("odd"), "ads_log")
+    assert rows(ad_streams.quarantined_view(live, folders)) == rows(ad_clicks.quarantine_ad_lines(stored))
+    assert rows(ad_streams.ingested_clicks_view(live, folders)) == rows(ad_clicks.parse_ad_clicks(stored))
 
 
-def _forget_last_commit(checkpoint: str) -> None:
-    """Make the query replay its last micro-batch, as after a crash before the commit."""
-    commits = os.path.join(checkpoint, "commits")
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        path = os.path.join(commits, name)
-        if os.path.exists(path):
-            os.remove(path)
-
-
-def test_replayed_batches_add_nothing_twice(spark):
-    source = data_folder("sf0.001")
-    parts = split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 3)
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    write_parts(folder, "ads_log", parts)
-    banned = read_table(spark, source, "banned_users")
-
-    gate = new_folders()
-    def run_gate():
-        log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-        finish(blacklist_stream.start_feedback(log, banned, gate, TO_THE_END, threshold=5))
-    run_gate()
-    admitted = rows(blacklist_stream.admitted_view(spark, gate))
-    bans = rows(blacklist_stream.blacklist_view(spark, banned, gate))
-    _forget_last_commit(os.path.join(gate.checkpoint, "blacklist"))
-    run_gate()
-    assert rows(blacklist_stream.admitted_view(spark, gate)) == admitted
-    assert rows(blacklist_stream.blacklist_view(spark, banned, gate)) == bans
-
-    totals = new_folders()
-    def run_totals():
-        log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-        finish(ad_streams.start_totals(ad_streams.admitted_stream(log, banned), totals, TO_THE_END))
-    run_totals()
-    before = rows(ad_streams.totals_view(spark, totals))
-    _forget_last_commit(os.path.join(totals.checkpoint, "totals"))
-    run_totals()
-    assert rows(ad_streams.totals_view(spark, totals)) == before
-
-
-def test_a_gate_stopped_while_publishing_counts_no_click_twice(spark, monkeypatch):
-    source = data_folder("sf0.001")
-    folder = tempfile.mkdtemp(prefix="stream-src-")
-    write_parts(folder, "ads_log", split_table(f"{source}/ads_log.parquet", "ads_log", "arrival_ts", 3))
-    banned = read_table(spark, source, "banned_users")
-    gate, served = new_folders(), new_folders()
-
-    def run_gate():
-        log = read_table_stream(spark, folder, "ads_log", max_files_per_trigger=1)
-        blacklist_stream.start_feedback(log, banned, gate, TO_THE_END, threshold=5).awaitTermination()
-
-    def count_clicks():
-        finish(ad_streams.start_totals(blacklist_stream.admitted_click_stream(spark, gate), served, TO_THE_END))
-
-    def stop(_, source, target):
-        if target.endswith("batch_id=1"):
-            raise OSError("stopped")
-        move(_, source, target)
-
-    move = batches.move_folder
-    monkeypatch.setattr(batches, "move_folder", stop)
-    with pytest.raises(Exception, match="stopped"):
-        run_gate()
-    count_clicks()
-    monkeypatch.undo()
-    run_gate()
-    count_clicks()
-    admitted = blacklist_stream.admitted_view(spark, gate)
-    assert rows(ad_streams.totals_view(spark, served)) == rows(ad_analytics.ad_click_totals(admitted))
-    assert admitted.count() == admitted.select("record_id").distinct().count()
-
-
-def test_state_reads_look_only_at_batches_after_the_fold(spark):
-    folder = tempfile.mkdtemp(prefix="state-")
-    schema = spark.createDataFrame([], "k long, v long").schema
-    batches.init_folder(spark, folder, schema)
-    for n in range(8):
-        batches.write_batch(spark.createDataFrame([(n % 3, n)], schema), folder, n)
-        batches.maybe_fold(spark, folder, schema, ["k"], n, every=3)
-    state = batches.read_state(spark, folder, schema, ["k"], before=8)
-    assert rows(state) == [(0, 6), (1, 7), (2, 5)]
-    assert {f.split("/")[-2] for f in state.inputFiles()} == {"upto=3", "upto=6", "batch_id=7"}
-    assert rows(batches.read_state(spark, folder, schema, ["k"], before=6)) == [(0, 3), (1, 4), (2, 5)]
-    assert rows(batches.read_state(spark, folder, schema, ["k"])) == [(0, 6), (1, 7), (2, 5)]
-
-
-@pytest.mark.parametrize("combine", ["latest", "sum"])
-def test_folds_write_only_changed_keys_and_merge_now_and_then(spark, monkeypatch, combine):
-    monkeypatch.setattr(batches, "MOST_LAYERS", 2)
-    folder = tempfile.mkdtemp(prefix="state-")
-    schema = spark.createDataFrame([], "day int, k long, v long").schema
-    keys = ["day", "k"]
-    batches.init_folder(spark, folder, schema, ["day"])
-
-    def folded(upto):
-        return rows(spark.read.parquet(f"{folder}/_folds/upto={upto}").select("day", "k", "v"))
-
-    for n in range(1, 7):
-        batches.write_batch(spark.createDataFrame([(n, 0, n), (0, 0, 10 * n)], schema), folder, n, ["day"])
-        if n % 2 == 0:
-            batches.fold(spark, folder, schema, keys, n, ["day"], combine)
-            batches.fold(spark, folder, schema, keys, n, ["day"], combine)
-    often = {2: 20, 4: 40, 6: 60} if combine == "latest" else {2: 30, 4: 70, 6: 210}
-    assert folded(4) == [(0, 0, often[4]), (3, 0, 3), (4, 0, 4)]
-    assert folded(6) == [(0, 0, often[6])] + [(n, 0, n) for n in range(1, 7)]
-    assert batches.fold_layers(spark, folder) == [6]
-    assert batches.fold_layers(spark, folder, before=6) == [2, 4]
-    assert rows(batches.read_state(spark, folder, schema, keys, combine=combine)) == folded(6)
-    earlier = rows(batches.read_state(spark, folder, schema, keys, before=6, combine=combine))
-    assert earlier == [(0, 0, 50 if combine == "latest" else 150)] + [(n, 0, n) for n in range(1, 6)]
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_bursts_bills_and_matches_do_not_depend_on_the_order_of_files(live, scale):
+    parts, folders = by_partition(scale), new_folders()
+    folder = written("ads_log", parts[1:])
+    source = data_folder(scale)
+    write_parts(folder, "ad_impressions", split_table(scale, "ad_impressions", "report_id", 2))
+
+    def run():
+        log = read_table_stream(live, folder, "ads_log", max_files_per_trigger=1)
+        clicks = ad_streams.parse_stream(log)
+        shown = read_table_stream(live, folder, "ad_impressions", max_files_per_trigger=1)
+        finish(click_streams.start_bursts(clicks, folders, TO_THE_END), click_streams.start_billing(log, folders, TO_THE_END),
+               ad_streams.start_ingest(log, folders, TO_THE_END), click_streams.start_impression_matches(clicks, shown, folders, TO_THE_END))
+
+    run()
+    forget_last_commit(folders.state("billed"))
+    write_parts(folder, "ads_log", parts[:1], first=len(parts))
+    run()
+    assert_same_rows(click_streams.bursts_view(live, folders), source, result_sql("click_bursts"))
+    assert_same_rows(click_streams.billing_view(live, read_table(live, source, "banned_users"), folders), source, result_sql("billable_ad_clicks"))
+    matched = click_streams.matched_clicks_view(ad_streams.ingested_clicks_view(live, folders), folders)
+    assert_same_rows(matched, source, result_sql("clicks_matched_to_impressions"))
+
+
+def log_of(clicks):
+    """Made-up messages from (arrival, click time, ad)."""
+    return [pa.Table.from_pylist([{"record_id": 10 * i + j, "partition": 0, "offset": 10 * i + j, "arrival_ts": arrival, "value": f"{millis(click)},N,C,u,{ad}"}
+                                  for j, (arrival, click, ad) in enumerate(part)], schema=LOG_SCHEMA) for i, part in enumerate(clicks)]
+
+
+def test_closed_chains_leave_the_state_and_stay_billed(live):
+    start = utc(2025, 3, 1)
+    day = dt.timedelta(days=1)
+    click = (start, "1")
+    folder, folders = written("ads_log", log_of([[(start, *click), (start + day, *click)], [(start + 5 * day, *click)],
+                                                 [(start + 9 * day, start + 9 * day, "2")], [(start + 9 * day, start + 9 * day, "2")]])), new_folders()
+    log = read_table_stream(live, folder, "ads_log", max_files_per_trigger=1)
+    finish(click_streams.start_billing(log, folders, TO_THE_END, disorder="1 hour"))
+    banned = live.createDataFrame([("u", None), (None, None)], "user_id string, banned_ts timestamp").where("user_id is null")
+    assert rows(click_streams.billing_view(live, banned, folders)) == [
+        (dt.date(2025, 3, 1), "1", 3, 1, 0, 2), (dt.date(2025, 3, 10), "2", 2, 1, 0, 1)]
+    assert live.read.format("statestore").load(folders.state("billed")).count() == 1
+
+
+def test_days_close_for_clicks_that_come_too_late(live):
+    day, hour = utc(2025, 3, 14), dt.timedelta(hours=1)
+    before = day - hour
+    folder, folders = written("ads_log", log_of([[(day + hour, before, "in time"), (day + 2 * hour, before, "late")],
+                                                 [(day + 30 * hour, day + 30 * hour, "next"), (day, day + 99 * hour, "wrong clock")],
+                                                 [(day + 30 * hour, day + hour, "late")], [(day + 31 * hour, day + 31 * hour, "next")]])), new_folders()
+    log = read_table_stream(live, folder, "ads_log", max_files_per_trigger=1)
+    finish(ad_streams.start_expiring_totals(log, folders, TO_THE_END, lateness="1 hour", disorder="1 hour"))
+    assert rows(ad_streams.expiring_totals_view(live, folders).select("day", "ad_id", "clicks")) == [
+        (dt.date(2025, 3, 13), "in time", 1), (dt.date(2025, 3, 15), "next", 2)]
+    assert live.read.format("statestore").load(folders.state("expiring_totals")).count() == 1
+
+
+def test_a_stream_can_be_watched_on_the_console(live, capfd):
+    folder = written("text_lines", split_table("sf0.001", "text_lines", "line_id", 1))
+    lines = read_table_stream(live, folder, "text_lines")
+    finish(ad_streams.start_console(words.running_word_count(lines), new_folders().state("console"), TO_THE_END, rows=3))
+    shown = ""
+    for _ in range(50):
+        shown += capfd.readouterr().out
+        if "Batch: 0" in shown:
+            return
+        time.sleep(0.1)
+    raise AssertionError(f"nothing was printed: {shown!r}")
