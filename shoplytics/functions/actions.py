@@ -72,3 +72,9 @@ def parse_action_time(text: Column | str = "action_time") -> Column:
     c = _col(text)
     return F.when(c.rlike(ACTION_TIME_TEXT),
                   F.regexp_replace(c, "T", " ").try_cast("timestamp_ntz"))
+
+
+def clock_seconds(time: Column) -> Column:
+    """Seconds from 1970 to a ``timestamp_ntz``, on a clock that is never changed; taken as UTC, its epoch seconds."""
+    days = F.unix_date(time.cast("date")).cast("bigint")
+    return days * 86_400 + F.hour(time) * 3_600 + F.minute(time) * 60 + F.second(time)

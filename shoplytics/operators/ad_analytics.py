@@ -131,6 +131,28 @@ def ad_minute_clicks(clicks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("clicks")))
 
 
+def ad_peak_hours(clicks: DataFrame, pane_seconds: int = 6, minutes: int = 60) -> DataFrame:
+    """Each ad's busiest span of ``minutes``, out of all that end at a multiple of ``pane_seconds``.
+
+    Clicks are counted per pane. A pane's clicks enter the span that ends with it and
+    leave when it falls out, so the running sum of both gives every span's count, and
+    the work does not grow with how many spans overlap.
+    """
+    seconds = F.unix_seconds("click_ts")
+    panes = (clicks.groupBy("ad_id", F.floor(seconds / pane_seconds).alias("pane"))
+             .agg(F.count(F.lit(1)).alias("clicks")))
+    leaves = minutes * 60 // pane_seconds
+    changes = (panes.select("ad_id", F.explode(F.array(F.struct("pane", "clicks"),
+                                                       F.struct((F.col("pane") + leaves).alias("pane"), (-F.col("clicks")).alias("clicks")))).alias("change"))
+               .groupBy("ad_id", F.col("change.pane").alias("pane")).agg(F.sum("change.clicks").alias("change")))
+    so_far = Window.partitionBy("ad_id").orderBy("pane").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    busiest = (changes.withColumn("in_span", F.sum("change").over(so_far))
+               .groupBy("ad_id").agg(F.max(F.struct("in_span", (-F.col("pane")).alias("earliest"))).alias("peak")))
+    return (busiest.join(panes.groupBy("ad_id").agg(F.sum("clicks").alias("clicks")), "ad_id")
+            .select("ad_id", F.col("peak.in_span").alias("peak_clicks"),
+                    F.timestamp_seconds((1 - F.col("peak.earliest")) * pane_seconds).alias("hour_end"), "clicks"))
+
+
 def ad_clicks_by_area_hour(clicks: DataFrame) -> DataFrame:
     """Clicks per message area and UTC hour, the load curve of each area."""
     hour = F.timestamp_millis(F.unix_millis(F.col("click_ts"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.actions import is_click, parse_action_time
+from shoplytics.functions.actions import clock_seconds, is_click, parse_action_time
 
 DAY_SECONDS = 24 * 60 * 60
 
@@ -29,7 +29,7 @@ def ad_order_attribution(clicks: DataFrame, actions: DataFrame, seconds: int = D
     """
     orders = (actions.where(~is_click() & F.col("order_category_ids").isNotNull())
               .select(F.col("user_id").cast("string").alias("user_id"),
-                      F.unix_millis(parse_action_time("action_time").cast("timestamp")).alias("at"))
+                      (clock_seconds(parse_action_time("action_time")) * 1000).alias("at"))
               .where("user_id is not null and at is not null"))
     clicked = clicks.select("user_id", F.unix_millis("click_ts").alias("at"), "record_id", "ad_id")
     click = F.when(F.col("record_id").isNotNull(), F.struct("at", "record_id", "ad_id"))

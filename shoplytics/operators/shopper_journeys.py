@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.actions import action_categories, action_kind, parse_action_time
+from shoplytics.functions.actions import action_categories, action_kind, clock_seconds, parse_action_time
 from shoplytics.operators.categories import top_categories
 
 
@@ -15,7 +15,7 @@ def session_lengths(actions: DataFrame) -> DataFrame:
     A session counts once, under its earliest date. Percentiles are values that
     occur; sessions without a readable time have no minutes.
     """
-    seconds = F.unix_seconds(parse_action_time("action_time").cast("timestamp"))
+    seconds = clock_seconds(parse_action_time("action_time"))
     sessions = (actions.groupBy("session_id")
                 .agg(F.min("date").alias("date"), F.count(F.lit(1)).alias("actions"),
                      ((F.max(seconds) - F.min(seconds)) / 60).alias("minutes")))

@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplytics.functions.actions import action_categories, action_kind
+from shoplytics.functions.share_remark import register_share_remark
 from shoplytics.operators import area_products, categories, cohort, conversion, distinct_estimates, search, sessions
+from shoplytics.operators.audience import audience_report
 from shoplytics.operators.cohort import CohortBounds
 from shoplytics.sources.tables import read_table
 
@@ -130,3 +133,26 @@ def run_daily_session_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions, actions and buying sessions per load date."""
     return sessions.daily_session_stats(_actions(spark, folder))
 
+
+
+def run_audience_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Users, clicks, orders and pays by area, gender and profession, with every subtotal."""
+    return audience_report(_actions(spark, folder), read_table(spark, folder, "user_info"), read_table(spark, folder, "city_info"))
+
+
+def run_category_city_remark(spark: SparkSession, folder: str) -> DataFrame:
+    """Which cities pay for each category, by an SQL statement that uses the share remark."""
+    register_share_remark(spark)
+    paid = (_actions(spark, folder).where(action_kind() == "pay")
+            .select("city_id", F.explode(action_categories(distinct=True)).alias("category_id")))
+    return spark.sql("""
+        WITH paid_by_city AS (
+            SELECT category_id, city_name, count(*) AS pays
+            FROM {paid} LEFT JOIN {cities} USING (city_id) GROUP BY category_id, city_name
+        ), totals AS (
+            SELECT category_id, sum(pays) AS pays FROM paid_by_city GROUP BY category_id
+        ), remarks AS (
+            SELECT category_id, share_remark_of_counts(city_name, pays) AS city_remark FROM paid_by_city GROUP BY category_id
+        )
+        SELECT category_id, pays, city_remark FROM totals JOIN remarks USING (category_id)
+    """, paid=paid, cities=read_table(spark, folder, "city_info"))

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators import ad_analytics, ad_clicks, distinct_estimates
+from shoplytics.sources.catalog import replace_table
 from shoplytics.sources.tables import read_table
 
 # The end of the last-hour view: the close of the log's last day (UTC).
@@ -22,6 +23,15 @@ def _clicks(spark: SparkSession, folder: str) -> DataFrame:
     return ad_clicks.parse_ad_clicks(_log(spark, folder))
 
 
+def _served(entries: DataFrame, table: str) -> DataFrame:
+    """Store entries by hash and return them as stored.
+
+    The table is replaced whole, so values are absolute, a rerun changes nothing, and fields that
+    the result no longer has are gone.
+    """
+    return replace_table(entries.hint("rebalance", "hash_key"), table, partition_by=["hash_key"]).select(*entries.columns)
+
+
 def run_parse_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Typed clicks; unreadable messages dropped."""
     return _clicks(spark, folder)
@@ -49,7 +59,8 @@ def run_user_ad_day_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_user_ad_day_counts_keyvalue(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud counters as key-value entries."""
-    return ad_analytics.user_ad_day_entries(ad_analytics.user_ad_day_counts(_clicks(spark, folder)))
+    entries = ad_analytics.user_ad_day_entries(ad_analytics.user_ad_day_counts(_clicks(spark, folder)))
+    return _served(entries, "served_user_ad_days")
 
 
 def run_blacklist_detect(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +85,8 @@ def run_ad_click_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_ad_click_totals_keyvalue(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per (day, area, city, ad) as key-value entries."""
-    return ad_analytics.ad_click_total_entries(ad_analytics.ad_click_totals(_clicks(spark, folder)))
+    entries = ad_analytics.ad_click_total_entries(ad_analytics.ad_click_totals(_clicks(spark, folder)))
+    return _served(entries, "served_ad_totals")
 
 
 def run_area_top_ads(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +96,8 @@ def run_area_top_ads(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_area_top_ads_keyvalue(spark: SparkSession, folder: str) -> DataFrame:
     """The three most clicked ads per day and area, as JSON entries of one hash per day."""
-    return ad_analytics.area_top_ad_entries(ad_analytics.area_top_ads(_clicks(spark, folder)))
+    entries = ad_analytics.area_top_ad_entries(ad_analytics.area_top_ads(_clicks(spark, folder)))
+    return _served(entries, "served_top_ads")
 
 
 def run_ad_minute_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +112,8 @@ def run_last_hour_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_last_hour_keyvalue(spark: SparkSession, folder: str) -> DataFrame:
     """Each ad's last-hour minute series as a JSON entry."""
-    return ad_analytics.last_hour_entries(
-        ad_analytics.last_hour_ad_clicks(_clicks(spark, folder), LAST_HOUR_AS_OF))
+    entries = ad_analytics.last_hour_entries(ad_analytics.last_hour_ad_clicks(_clicks(spark, folder), LAST_HOUR_AS_OF))
+    return _served(entries, "served_last_hour")
 
 
 def run_last_hour_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +131,8 @@ def run_ad_clicks_by_area_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per message area and UTC hour."""
     return ad_analytics.ad_clicks_by_area_hour(_clicks(spark, folder))
 
+
+
+def run_ad_peak_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ad's busiest hour, sliding in steps of six seconds."""
+    return ad_analytics.ad_peak_hours(_clicks(spark, folder))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators import ad_analytics, ad_clicks, ingest
+from shoplytics.operators.session_table import session_table
+from shoplytics.operators.trending import daily_product_summaries, trending_products
 from shoplytics.session import checkpoint_root
-from shoplytics.sources.catalog import append_table, replace_table, stored_table
+from shoplytics.sources.catalog import append_table, replace_table, stored_table, table_location
 from shoplytics.sources.tables import read_table
 
 ACTIONS_TABLE = "user_actions"
@@ -18,6 +20,11 @@ ACTIONS_QUARANTINE_TABLE = "user_actions_quarantine"
 BAD_ACTIONS_TABLE = "bad_user_actions"
 AD_QUARANTINE_TABLE = "ads_log_quarantine"
 BLACKLIST_TABLE = "blacklist"
+SESSIONS_TABLE = "sessions"
+SESSION_ACTIONS_TABLE = "actions_by_session"
+PRODUCT_SUMMARIES_TABLE = "daily_product_summaries"
+# Bytes of raw actions for each bucket of the tables stored by session.
+BYTES_PER_BUCKET = 128 << 20
 DIMENSION_TABLES = ("user_info", "product_info", "city_info")
 
 
@@ -94,3 +101,28 @@ def upsert_blacklist(spark: SparkSession, clicks: DataFrame, table: str = BLACKL
     checkpoint_root(spark)
     merged = ad_analytics.blacklist_update(clicks, spark.table(table), threshold).checkpoint(eager=True)
     return replace_table(merged, table)
+
+
+def run_session_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the table of sessions, and that of single actions, both stored by session.
+
+    The sessions are added up from the stored actions without another shuffle, as
+    any later report by session is.
+    """
+    raw = read_table(spark, folder, "user_visit_action")
+    buckets = 8 + int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // BYTES_PER_BUCKET
+    actions = replace_table(raw, SESSION_ACTIONS_TABLE, bucket_by="session_id", buckets=buckets)
+    return replace_table(session_table(actions), SESSIONS_TABLE, bucket_by="session_id", buckets=buckets)
+
+
+def run_weekly_trending_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The products clicked most in the week up to each day, from a stored summary per day."""
+    summaries = daily_product_summaries(read_table(spark, folder, "user_visit_action"))
+    return trending_products(replace_days(summaries, PRODUCT_SUMMARIES_TABLE))
+
+
+def replace_days(rows: DataFrame, name: str) -> DataFrame:
+    """Replace the days that ``rows`` has in a table stored by ``day``, and leave its other days; returns these days."""
+    spark, location = rows.sparkSession, table_location(rows.sparkSession, name)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(location)
+    return spark.read.parquet(location)

@@ -27,17 +27,24 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
-                  root: str | None = None) -> DataFrame:
+                  root: str | None = None, bucket_by: str | None = None, buckets: int = 0) -> DataFrame:
     """Drop and rewrite table ``name`` with ``df``; returns the table as now stored.
 
+    With ``bucket_by``, rows with the same value of that column are stored together
+    in one of ``buckets`` files, and reports by that column need not shuffle them.
+
     The table is replaced whole, whatever the session's partition overwrite
     mode, so a rerun on the same input leaves the same table.
     """
     spark = df.sparkSession
+    if bucket_by:
+        df = df.repartition(buckets, bucket_by)
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
               .option("path", table_location(spark, name, root)))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     writer.saveAsTable(name)
     return spark.table(name)
 

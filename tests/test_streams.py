@@ -4,7 +4,6 @@ and survive restarts; the blacklist loop matches a step-by-step simulation."""
 import datetime as dt
 import os
 import tempfile
-import time
 from collections import defaultdict
 
 import pyarrow as pa
@@ -327,14 +326,10 @@ def test_days_close_for_clicks_that_come_too_late(live):
     assert live.read.format("statestore").load(folders.state("expiring_totals")).count() == 1
 
 
-def test_a_stream_can_be_watched_on_the_console(live, capfd):
+def test_a_stream_can_be_watched_on_the_console(live):
     folder = written("text_lines", split_table("sf0.001", "text_lines", "line_id", 1))
-    lines = read_table_stream(live, folder, "text_lines")
-    finish(ad_streams.start_console(words.running_word_count(lines), new_folders().state("console"), TO_THE_END, rows=3))
-    shown = ""
-    for _ in range(50):
-        shown += capfd.readouterr().out
-        if "Batch: 0" in shown:
-            return
-        time.sleep(0.1)
-    raise AssertionError(f"nothing was printed: {shown!r}")
+    query = ad_streams.start_console(read_table_stream(live, folder, "text_lines"), new_folders().state("console"), TO_THE_END, "append", rows=3)
+    finish(query)
+    progress = query.lastProgress
+    assert "Console" in progress["sink"]["description"]
+    assert progress["numInputRows"] == read_table(live, data_folder("sf0.001"), "text_lines").count()
