@@ -11,6 +11,7 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -28,7 +29,7 @@ IDENTIFIER = re.compile(r"""(?i:(?:user(?:_?name|_?id)?|login|account|client_?id
 KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{16,}=*(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"""(?i:(?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://)[^\s"'<>]{3,}|(?i:(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?)[\w.:-]{3,}""", re.ASCII)
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
-#: Most code points between two parts of one credential.
+#: Most code points between two parts of one credential, unless a caller sets another limit or none.
 REACH = 300
 
 Span = tuple[int, int, int]
@@ -43,9 +44,11 @@ def plain_secrets(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def linked_parts(text: str, known: list[Span], reach: int = REACH) -> list[Span]:
+def linked_parts(text: str, known: list[Span], reach: int | None = REACH) -> list[Span]:
     """Weak parts of credentials that lie within ``reach`` of a complementary part in the same scope.
 
+    Without ``reach`` the scope alone decides.
+
     An identifier needs a key and a key needs an identifier. An endpoint needs
     both. Known secrets count as keys, and access ids as identifiers. Scopes end
     at blank lines.
@@ -54,10 +57,11 @@ def linked_parts(text: str, known: list[Span], reach: int = REACH) -> list[Span]
     who += [(s, e, None) for s, kind, e in known if kind == 1]
     if not who:
         return []
-    taken = [(s, e) for s, _, e in known] + [(s, e) for s, e, _ in who]
+    taken = sorted([(s, e) for s, _, e in known] + [(s, e) for s, e, _ in who])
+    begins, reached = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
     what = [(s, e, None) for s, kind, e in known if kind != 1]
     what += [(m.start(), m.end(), (m.start(), 4, m.end())) for m in KEY.finditer(text)
-             if not any(s < m.end() and m.start() < e for s, e in taken)]
+             if reached[bisect_left(begins, m.end())] <= m.start()]
     ends = [m.start() for m in SCOPE_END.finditer(text)]
     found = set()
     pairs = _near(sorted(who, key=_start), sorted(what, key=_start), ends, reach)
@@ -74,7 +78,7 @@ def _start(part: tuple) -> int:
     return part[0]
 
 
-def _near(left: list, right: list, ends: list[int], reach: int) -> list[tuple]:
+def _near(left: list, right: list, ends: list[int], reach: int | None) -> list[tuple]:
     """Each part with the nearest one of the other list on either side, if in reach and in the same scope."""
     pairs = set()
     for one, other, turned in ((left, right, False), (right, left, True)):
@@ -83,28 +87,28 @@ def _near(left: list, right: list, ends: list[int], reach: int) -> list[tuple]:
             i = bisect_left(starts, a[0])
             for b in other[max(0, i - 1):i + 1]:
                 gap = max(a[0], b[0]) - min(a[1], b[1])
-                if gap <= reach and bisect_left(ends, a[0]) == bisect_left(ends, b[0]):
+                if (reach is None or gap <= reach) and bisect_left(ends, a[0]) == bisect_left(ends, b[0]):
                     pairs.add((b, a) if turned else (a, b))
     return list(pairs)
 
 
-def secret_spans(text: str | None) -> tuple[list[Span], list[Span]]:
+def secret_spans(text: str | None, reach: int | None = REACH) -> tuple[list[Span], list[Span]]:
     """The plain secrets of a text, and all of its secrets."""
     if not text:
         return [], []
     plain = plain_secrets(text)
-    return plain, sorted(plain + linked_parts(text, plain))
+    return plain, sorted(plain + linked_parts(text, plain, reach))
 
 
 def _listed(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], reach: int | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, digests, spans = [], [], []
         for text in batch.column(1):
-            plain, every = secret_spans(text.as_py())
+            plain, every = secret_spans(text.as_py(), reach)
             kinds = [kind for _, kind, _ in plain]
             counts.append([kinds.count(k) for k in range(3)])
             digests.append(hashlib.sha256(_listed(plain).encode()).hexdigest())
@@ -114,26 +118,27 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
 
 
-def scan_secrets(docs: DataFrame) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = REACH) -> DataFrame:
     """Find the secrets of every whole text.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns per
     row ``doc_id``; ``n_assign``, ``n_access`` and ``n_hex`` (secrets by kind that
     show by their own form); ``base_sha256`` (digest of their list) and ``spans``
     (the list of all secrets, linked parts included), each as ``kind:start:end``
-    in code points, end exclusive, by start.
+    in code points, end exclusive, by start. Parts of one credential are linked over
+    at most ``reach`` code points, or over their whole scope if it is None.
 
     Null and empty texts have none. Repeated rows are scanned each. An empty
     table gives an empty result.
     """
     return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
-            .mapInArrow(_scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_assign long, n_access long, "
+            .mapInArrow(lambda batches: _scan(batches, reach), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_assign long, n_access long, "
                                "n_hex long, base_sha256 string, spans string"))
 
 
-def redact(text: str | None, mark: str = "[secret]") -> str | None:
+def redact(text: str | None, mark: str = "[secret]", reach: int | None = REACH) -> str | None:
     """The text with every secret replaced by ``mark``; overlapping ones by one."""
-    spans, parts, at = secret_spans(text)[1], [], 0
+    spans, parts, at = secret_spans(text, reach)[1], [], 0
     if not spans:
         return text
     for start, _, end in spans:
