@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from shoplytics.llm.tables import written
 
-SHARD, DEGREE = 4096, 24
+SHARD, DEGREE = 16_384, 24
 #: Vectors that a search keeps in view, while a graph is built and for an answer.
 BEAM, ANSWER_BEAM = 64, 160
 #: How much closer a kept neighbour must be to a candidate than the vector itself is, to make the candidate's edge needless.
@@ -119,9 +119,21 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & fine & F.exists(vector, lambda x: x != 0)
 
 
+def _frame(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    """The mean of a shard's vectors and how far from it they typically are."""
+    vectors = vectors.astype(np.float64)
+    centre = vectors.mean(axis=0)
+    return centre, float(np.median(np.abs(vectors - centre).max(axis=1))) or 1.0
+
+
+def _placed(vectors: np.ndarray, frame: tuple[np.ndarray, float]) -> np.ndarray:
+    """Vectors seen from a shard's mean and at its scale, where single precision tells near from far."""
+    return np.clip((vectors.astype(np.float64) - frame[0]) / frame[1], -1e15, 1e15).astype(np.float32)
+
+
 def _build(parts: pd.DataFrame) -> pd.DataFrame:
     vectors = np.stack(parts["vector"]).astype(np.float32)
-    graph = Graph(vectors)
+    graph = Graph(_placed(vectors, _frame(vectors)))
     sizes = parts["ids"].map(len).to_numpy(np.int32)
     return pd.DataFrame({"dims": parts["dims"].iloc[:1], "shard": parts["shard"].iloc[:1], "vectors": [vectors.tobytes()],
                          "edges": [graph.edges.astype(np.int32).tobytes()], "sizes": [sizes.tobytes()],
@@ -138,11 +150,12 @@ def _search(k: int):
 def _nearest(row: tuple, k: int) -> pd.DataFrame:
     """The ``k`` nearest vectors of one shard for a block of queries."""
     vectors = np.frombuffer(row.vectors, np.float32).reshape(-1, row.dims)
-    graph = Graph(vectors, np.frombuffer(row.edges, np.int32).reshape(len(vectors) + 1, -1).astype(np.int64))
+    frame = _frame(vectors)
+    graph = Graph(_placed(vectors, frame), np.frombuffer(row.edges, np.int32).reshape(len(vectors) + 1, -1).astype(np.int64))
     ids, ends = np.frombuffer(row.ids, np.int64), np.cumsum(np.frombuffer(row.sizes, np.int32))
-    queries = np.stack([q["vector"] for q in row.queries]).astype(np.float32)
+    queries = np.stack([q["vector"] for q in row.queries])
     found = []
-    for q, near in zip(row.queries, graph.search(queries, max(ANSWER_BEAM, 4 * k))):
+    for q, near in zip(row.queries, graph.search(_placed(queries, frame), max(ANSWER_BEAM, 4 * k))):
         near = near[near < len(vectors)]
         far = np.sqrt(((vectors[near].astype(np.float64) - np.asarray(q["vector"], np.float64)) ** 2).sum(axis=1))
         members = [(d, i) for c, d in zip(near, far) for i in ids[ends[c - 1] if c else 0:ends[c]].tolist() if i != q["query_id"]]
