@@ -145,7 +145,7 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, overlap: in
     each, and an empty table gives an empty result.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).where("text is not null")
-    blocks = written(texts.mapInArrow(_occurrences, "block long, lang string, codes array<int>, first long, words array<binary>, counts array<long>"), "phrase-blocks")
+    blocks = written(texts.mapInArrow(_occurrences, "block long, lang string, codes array<int>, first long, words array<binary>, counts array<long>"), "phrase-blocks", "zstd")
     totals = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("words"))
     entries, keys = _entries(blocks, "words"), ["lang", "words"]
     frequent = _frequent(entries, keys, least)
@@ -155,7 +155,7 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, overlap: in
     for length in range(2, longest + 1):
         blocks = _with_known(blocks, entries, frequent, keys).mapInArrow(
             _extended, "block long, lang string, codes array<int>, first long, heads array<long>, tails array<long>, counts array<long>")
-        blocks = written(blocks, "phrase-blocks")
+        blocks = written(blocks, "phrase-blocks", "zstd")
         entries, keys = _entries(blocks, "heads", "tails"), ["heads", "tails"]
         frequent = _frequent(entries, keys, least)
         head = known.select(F.col("id").alias("heads"), "lang", F.col("words").alias("begin"), "firsts")

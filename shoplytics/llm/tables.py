@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shoplytics.session import new_run_folder
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage: a lost executor costs its tasks and not the steps
@@ -15,5 +15,5 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_run_folder(spark, name)
-    df.write.parquet(folder)
+    df.write.option("compression", compression).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
