@@ -35,19 +35,16 @@ def category_funnel(actions: DataFrame, n: int = 10) -> DataFrame:
                              F.explode(action_categories(distinct=True)).alias("category_id"))
               .where(F.col("ts").isNotNull()).join(leading, "category_id"))
     key = ["rank", "category_id", "session_id"]
-
-    def first(kind: str, name: str, after: DataFrame | None = None) -> DataFrame:
-        """When each session first did ``kind``, at or after the step before."""
-        found = events.where(F.col("kind") == kind)
-        if after is not None:
-            found = found.join(after, key).where(F.col("ts") >= F.col("since"))
-        return found.groupBy(*key).agg(F.min("ts").alias("since")).withColumn("step", F.lit(name))
-
-    clicked = first("click", "clicked")
-    ordered = first("order", "ordered", clicked.drop("step"))
-    paid = first("pay", "paid", ordered.drop("step"))
-    steps = clicked.unionByName(ordered).unionByName(paid).groupBy("rank").agg(
-        *[F.count_if(F.col("step") == s).alias(f"{s}_sessions") for s in ("clicked", "ordered", "paid")])
+    # When each session first took a step, at or after the one before; all steps share one shuffle.
+    before = None
+    for kind, step in (("click", "clicked"), ("order", "ordered"), ("pay", "paid")):
+        counts_here = F.col("kind") == kind
+        if before:
+            counts_here &= F.col("ts") >= F.col(before)
+        events = events.withColumn(step, F.min(F.when(counts_here, F.col("ts"))).over(Window.partitionBy(*key)))
+        before = step
+    steps = (events.groupBy(*key).agg(*[F.min(s).alias(s) for s in ("clicked", "ordered", "paid")])
+             .groupBy("rank").agg(*[F.count(s).alias(f"{s}_sessions") for s in ("clicked", "ordered", "paid")]))
     counts = [F.coalesce(f"{s}_sessions", F.lit(0)).alias(f"{s}_sessions") for s in ("clicked", "ordered", "paid")]
     return leading.join(steps, "rank", "left").select("rank", "category_id", *counts)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.operators import ad_results, recommendations, shopper_journeys
+from shoplytics.operators import ad_results, recommendations, shopper_journeys, shopper_models
 from shoplytics.operators.ad_clicks import parse_ad_clicks
 from shoplytics.sources.tables import read_table
 
@@ -50,3 +50,17 @@ def run_ad_order_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Orders credited to the ad that their user clicked last in the day before."""
     return ad_results.ad_order_attribution(parse_ad_clicks(read_table(spark, folder, "ads_log")),
                                            read_table(spark, folder, "user_visit_action"))
+
+
+#: The first day of the campaign that buyers are wanted for.
+CAMPAIGN_FROM = "2025-03-11"
+
+
+def run_likely_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each user is to order in the four days of the campaign."""
+    return shopper_models.likely_buyers(read_table(spark, folder, "user_visit_action"), CAMPAIGN_FROM)
+
+
+def run_shopper_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Five segments of users who browse and buy alike."""
+    return shopper_models.shopper_segments(read_table(spark, folder, "user_visit_action"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.operators import ad_analytics, ad_clicks, ingest
+from shoplytics.operators.category_loads import LOADED, category_counts_of_loads, category_totals
 from shoplytics.operators.session_table import session_table
 from shoplytics.operators.trending import daily_product_summaries, trending_products
 from shoplytics.session import checkpoint_root
@@ -23,6 +24,8 @@ BLACKLIST_TABLE = "blacklist"
 SESSIONS_TABLE = "sessions"
 SESSION_ACTIONS_TABLE = "actions_by_session"
 PRODUCT_SUMMARIES_TABLE = "daily_product_summaries"
+CATEGORY_LOADS_TABLE = "category_loads"
+CATEGORY_TOTALS_TABLE = "category_totals"
 # Bytes of raw actions for each bucket of the tables stored by session.
 BYTES_PER_BUCKET = 128 << 20
 DIMENSION_TABLES = ("user_info", "product_info", "city_info")
@@ -118,11 +121,30 @@ def run_session_table(spark: SparkSession, folder: str) -> DataFrame:
 def run_weekly_trending_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products clicked most in the week up to each day, from a stored summary per day."""
     summaries = daily_product_summaries(read_table(spark, folder, "user_visit_action"))
-    return trending_products(replace_days(summaries, PRODUCT_SUMMARIES_TABLE))
+    return trending_products(replace_parts(summaries, PRODUCT_SUMMARIES_TABLE))
 
 
-def replace_days(rows: DataFrame, name: str) -> DataFrame:
-    """Replace the days that ``rows`` has in a table stored by ``day``, and leave its other days; returns these days."""
+def run_category_totals_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the action log one load date at a time and keep each day's category totals right as late rows come."""
+    raw = read_table(spark, folder, "user_visit_action")
+    for row in raw.select("date").distinct().orderBy("date").collect():
+        totals = load_categories(raw.where(F.col("date") == row.date))
+    return totals
+
+
+def load_categories(actions: DataFrame) -> DataFrame:
+    """Add a load of actions to the stored category totals; returns all of them.
+
+    What a load adds is stored by its date, so loading it again replaces that and
+    changes nothing. Earlier loads are read as their few counts, not as actions.
+    """
+    loaded = replace_parts(category_counts_of_loads(actions), CATEGORY_LOADS_TABLE, "load", LOADED)
+    return replace_table(category_totals(loaded), CATEGORY_TOTALS_TABLE)
+
+
+def replace_parts(rows: DataFrame, name: str, by: str = "day", schema: str | None = None) -> DataFrame:
+    """Replace those parts of a table stored by column ``by`` that ``rows`` has, and leave the others; returns all."""
     spark, location = rows.sparkSession, table_location(rows.sparkSession, name)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(location)
-    return spark.read.parquet(location)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(location)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(location)

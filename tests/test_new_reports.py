@@ -99,7 +99,7 @@ def test_few_tracked_products_keep_the_stated_error(spark):
 
 def test_loading_a_day_again_replaces_only_that_day(spark):
     def load(rows):
-        return {tuple(r) for r in table_jobs.replace_days(spark.createDataFrame(rows, "day date, n int"), "some_days").select("day", "n").collect()}
+        return {tuple(r) for r in table_jobs.replace_parts(spark.createDataFrame(rows, "day date, n int"), "some_days").select("day", "n").collect()}
 
     one, two = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
     load([(one, 1), (two, 2)])
