@@ -1 +1 @@
-"""Column expressions shared by the jobs. All run inside the JVM, no Python UDFs."""
+"""Column expressions shared by the jobs. They run inside the JVM; only the share remark for SQL is a Python aggregate."""
