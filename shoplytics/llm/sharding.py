@@ -41,9 +41,12 @@ def shard_tree(shards: int = 8, racks: int = 2, per_rack: int = 2) -> Node:
 
 
 def with_new_region(tree: Node, shard: int, weight: float = 1.0) -> Node:
-    """The tree with one more shard in a region of its own, so that rows move into that shard and nowhere else."""
+    """The tree with one more shard in a region of its own, so that rows move into that shard and nowhere else.
+
+    For a tree of whole regions this is what ``shard_tree`` gives for one more shard.
+    """
     leaf = Node(f"shard-{shard}", shard=shard, own_weight=weight)
-    return Node(tree.name, (*tree.children, Node(f"region-of-{shard}", (Node(f"rack-of-{shard}", (leaf,)),))))
+    return Node(tree.name, (*tree.children, Node(f"region-{shard}", (Node(f"rack-{shard}", (leaf,)),))))
 
 
 def placed(key: Column, node: Node) -> Column:
