@@ -9,6 +9,7 @@ frequent phrase is frequent, nothing else can become one.
 The relation is stored in blocks, each a run of pieces. A block lists its distinct
 phrases and holds a number of one of them for each position, so the merge is a look
 at neighbours, and the counts of a block meet those of others already added up.
+Blocks are merged one at a time, so a task's memory follows a block and not the corpus.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from shoplytics.llm.tables import written
 
 #: Bytes of text in a block; it ends where a piece does.
 BLOCK_BYTES = 8 << 20
-#: Distinct phrases in one row of a block.
-ENTRIES = 4096
+#: Positions and distinct phrases in one row of a block.
+ENTRIES = 1024
 _KINDS = np.zeros(256, np.uint8)           # 0: part of a word
 _KINDS[[0x20, 0x09]] = 1                   # between words
 _KINDS[[*b".,;:!?", *range(10, 14)]] = 2   # between pieces
@@ -83,31 +84,33 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stored(block: int, lang: str, codes: np.ndarray, **phrases: pa.Array) -> pa.RecordBatch:
-    """A block as rows: one with the ``codes`` of all positions, and others with ``ENTRIES`` distinct phrases each."""
+    """A block as rows of ``ENTRIES`` positions and as many distinct phrases, each from number ``first`` on."""
     n = len(next(iter(phrases.values())))
-    starts = np.arange(0, n, ENTRIES)
-    bounds = pa.array(np.concatenate(([0], starts, [n])), pa.int32())
-    lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in (phrases | {"counts": pa.array(_counted(codes, n))}).items()}
-    rows = len(starts) + 1
-    positions = pa.ListArray.from_arrays(pa.array([0, *[len(codes)] * rows], pa.int32()), pa.array(codes))
-    return pa.record_batch([pa.array([block] * rows), pa.array([lang] * rows), positions, pa.array(np.concatenate(([0], starts))), *lists.values()],
-                           ["block", "lang", "codes", "first", *lists])
+    starts = np.arange(0, max(len(codes), n, 1), ENTRIES)
+    rows = len(starts)
 
+    def cut(values: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.minimum([*starts, len(values)], len(values)), pa.int32()), values)
 
-def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each block's occurrences of frequent phrases with those one position later."""
-    for batch in batches:
-        for i in range(len(batch)):
-            codes, numbers, ids = (batch.column(c)[i].values.to_numpy() for c in (2, 3, 4))
-            frequent = np.zeros(int(codes.max(initial=0)) + 1, np.int64)
-            frequent[numbers] = np.arange(1, len(numbers) + 1)
-            kept = frequent[codes]
-            meet = np.flatnonzero((kept[:-1] > 0) & (kept[1:] > 0))
-            pairs, found = np.unique(kept[meet] * (len(numbers) + 1) + kept[meet + 1], return_inverse=True)
-            codes = np.zeros(len(codes), np.int32)
-            codes[meet] = found + 1
-            heads, tails = np.divmod(pairs, len(numbers) + 1)
-            yield _stored(batch.column(0)[i].as_py(), batch.column(1)[i].as_py(), codes, heads=pa.array(ids[heads - 1]), tails=pa.array(ids[tails - 1]))
+    lists = {name: cut(values) for name, values in ({"codes": pa.array(codes)} | phrases | {"counts": pa.array(_counted(codes, n))}).items()}
+    return pa.record_batch([pa.array([block] * rows), pa.array([lang] * rows), pa.array(starts), *lists.values()], ["block", "lang", "first", *lists])
+
+
+def _extended(block: pa.Table, known: pa.Table) -> pa.Table:
+    """Merge a block's occurrences of frequent phrases with those one position later."""
+    block = block.sort_by("first").combine_chunks()
+    codes = block["codes"].combine_chunks().flatten().to_numpy() if len(block) else np.zeros(0, np.int32)
+    numbers, ids = known["number"].to_numpy(), known["id"].to_numpy()
+    frequent = np.zeros(int(codes.max(initial=0)) + 1, np.int64)
+    frequent[numbers] = np.arange(1, len(numbers) + 1)
+    kept = frequent[codes]
+    meet = np.flatnonzero((kept[:-1] > 0) & (kept[1:] > 0))
+    pairs, found = np.unique(kept[meet] * (len(numbers) + 1) + kept[meet + 1], return_inverse=True)
+    codes = np.zeros(len(codes), np.int32)
+    codes[meet] = found + 1
+    heads, tails = np.divmod(pairs, len(numbers) + 1)
+    return pa.Table.from_batches([_stored(block["block"][0].as_py(), block["lang"][0].as_py(), codes,
+                                          heads=pa.array(ids[heads - 1], pa.int64()), tails=pa.array(ids[tails - 1], pa.int64()))])
 
 
 def _entries(blocks: DataFrame, *keys: str) -> DataFrame:
@@ -116,17 +119,17 @@ def _entries(blocks: DataFrame, *keys: str) -> DataFrame:
             .select("block", "lang", (F.col("first") + F.col("place") + 1).alias("number"), *[f"of.{k}" for k in keys], F.col("of.counts").cast("long").alias("n")))
 
 
-def _frequent(entries: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """The phrases that occur at least ``least`` times, each with an ``id``."""
-    counts = entries.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return written(counts.withColumn("id", F.monotonically_increasing_id()), "phrase-counts")
+def _frequent(entries: DataFrame, keys: list[str], least: int) -> tuple[DataFrame, DataFrame]:
+    """The phrases that occur at least ``least`` times, each with an ``id``, and where they stand in the lists of blocks.
 
-
-def _with_known(blocks: DataFrame, entries: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
-    """Add to each block which of its phrases are frequent."""
-    known = (entries.join(frequent.select(*keys, "id"), keys).groupBy("block")
-             .agg(F.collect_list(F.struct("number", "id")).alias("known")))
-    return blocks.where("size(codes) > 0").select("block", "lang", "codes").join(known, "block").select("block", "lang", "codes", "known.number", "known.id")
+    Both are stored as one table: a phrase is spelled in its first row only.
+    """
+    phrase = Window.partitionBy(*keys)
+    places = (entries.withColumn("own", F.monotonically_increasing_id())
+              .withColumns({"id": F.min("own").over(phrase), "n": F.sum("n").over(phrase)}).where(F.col("n") >= least))
+    first = F.col("own") == F.col("id")
+    places = written(places.select("block", "number", "id", *[F.when(first, F.col(k)).alias(k) for k in (*keys, "n")]), "phrase-places", "zstd")
+    return places.where("n is not null").select("id", *keys, "n"), places.select("block", "number", "id")
 
 
 def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, overlap: int = 50) -> DataFrame:
@@ -145,19 +148,19 @@ def mine_phrases(docs: DataFrame, longest: int = 3, least: int = 10, overlap: in
     each, and an empty table gives an empty result.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).where("text is not null")
-    blocks = written(texts.mapInArrow(_occurrences, "block long, lang string, codes array<int>, first long, words array<binary>, counts array<long>"), "phrase-blocks", "zstd")
+    blocks = written(texts.mapInArrow(_occurrences, "block long, lang string, first long, codes array<int>, words array<binary>, counts array<long>"), "phrase-blocks", "zstd")
     totals = blocks.select("lang", F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b).alias("n")).groupBy("lang").agg(F.sum("n").alias("words"))
     entries, keys = _entries(blocks, "words"), ["lang", "words"]
-    frequent = _frequent(entries, keys, least)
+    frequent, places = _frequent(entries, keys, least)
     # What is known of each frequent phrase: its words, and how often its beginnings and its ends of 1, 2 ... words occur.
     known = frequent.select("id", "lang", F.array(F.col("words").cast("string")).alias("words"), F.array("n").alias("firsts"), F.array("n").alias("lasts"), "n")
     lengths = []
     for length in range(2, longest + 1):
-        blocks = _with_known(blocks, entries, frequent, keys).mapInArrow(
-            _extended, "block long, lang string, codes array<int>, first long, heads array<long>, tails array<long>, counts array<long>")
+        blocks = (blocks.where("size(codes) > 0").select("block", "lang", "first", "codes").groupBy("block")
+                  .cogroup(places.groupBy("block")).applyInArrow(_extended, "block long, lang string, first long, codes array<int>, heads array<long>, tails array<long>, counts array<long>"))
         blocks = written(blocks, "phrase-blocks", "zstd")
         entries, keys = _entries(blocks, "heads", "tails"), ["heads", "tails"]
-        frequent = _frequent(entries, keys, least)
+        frequent, places = _frequent(entries, keys, least)
         head = known.select(F.col("id").alias("heads"), "lang", F.col("words").alias("begin"), "firsts")
         tail = known.select(F.col("id").alias("tails"), F.element_at("words", -1).alias("end"), "lasts")
         known = written(frequent.join(head, "heads").join(tail, "tails").select(

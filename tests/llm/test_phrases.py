@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplytics.llm import phrases
@@ -63,3 +64,11 @@ def test_best_phrases_of_each_language(spark):
 
 def test_no_documents(spark):
     assert mine_phrases(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_a_large_block_is_stored_in_short_rows():
+    codes = np.arange(1, 5001, dtype=np.int32)
+    rows = phrases._stored(7, "en", codes, heads=pa.array(codes), tails=pa.array(codes))
+    assert max(rows["codes"].value_lengths().to_pylist()) <= phrases.ENTRIES
+    assert rows["codes"].flatten().to_pylist() == rows["heads"].flatten().to_pylist() == codes.tolist()
+    assert rows["first"].to_pylist() == list(range(0, 5000, phrases.ENTRIES))
