@@ -32,7 +32,9 @@ SHORT = 64
 #: Characters after which a long text is cut at the next place that is a split in any case.
 CHUNK = 1 << 20
 #: Known matches that a task keeps before it starts anew.
-MOST_KNOWN = 1 << 19
+MOST_KNOWN = 1 << 18
+#: Tokens that are spelled at a time.
+SPELLED = 1 << 16
 
 _SPLIT = regex.compile(SPLIT)
 _SURE_SPLIT = regex.compile(r"(?<=\p{L}) (?=\p{L})")
@@ -252,6 +254,19 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
             .mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids array<int>"))
 
 
+def spell(v: Ranks, tokens: np.ndarray, bounds: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The bytes of all tokens, and where those of each run between ``bounds`` begin; worked out ``SPELLED`` tokens at a time."""
+    if len(tokens) and not (0 <= tokens.min() and tokens.max() < v.size):
+        raise ValueError("an id is not in the vocabulary")
+    data, ends = [], [np.zeros(1, np.int64)]
+    for start in range(0, len(tokens), SPELLED):
+        some = tokens[start:start + SPELLED].astype(np.int64)
+        sizes = v.bounds[some + 1] - v.bounds[some]
+        data.append(v.spelled[ragged(v.bounds[some], sizes)].tobytes())
+        ends.append(ends[-1][-1] + np.cumsum(sizes))
+    return b"".join(data), np.concatenate(ends)[bounds]
+
+
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Turn the column ``ids`` into the bytes that it stands for, as column ``octets``; other columns stay.
 
@@ -262,16 +277,16 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = read_ranks(ranks)
         for batch in batches:
-            ids = batch.column(len(kept))
-            tokens = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            if len(tokens) and not (0 <= tokens.min() and tokens.max() < v.size):
-                raise ValueError("an id is not in the vocabulary")
-            sizes = v.bounds[tokens + 1] - v.bounds[tokens]
-            lengths = np.array(ids.value_lengths().fill_null(0), np.int64)
-            ends = np.concatenate(([0], np.cumsum(sizes)))[np.concatenate(([0], np.cumsum(lengths)))]
-            data = v.spelled[ragged(v.bounds[tokens], sizes)].tobytes()
-            octets = [data[a:b] if there else None for a, b, there in zip(ends[:-1], ends[1:], ids.is_valid().to_pylist())]
-            yield pa.record_batch([*batch.columns[:len(kept)], pa.array(octets, pa.binary())], [*(f.name for f in kept), "octets"])
+            ids, row = batch.column(len(kept)), 0
+            tokens = ids.flatten().to_numpy(zero_copy_only=False)
+            bounds = np.concatenate(([0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)))
+            while row < len(batch):
+                end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SPELLED, "right")) - 1)
+                data, ends = spell(v, tokens[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row])
+                part = batch.slice(row, end - row)
+                octets = [data[a:b] if there else None for a, b, there in zip(ends[:-1], ends[1:], part.column(len(kept)).is_valid().to_pylist())]
+                yield pa.record_batch([*part.columns[:len(kept)], pa.array(octets, pa.binary())], [*(f.name for f in kept), "octets"])
+                row = end
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "octets binary"])
     return encoded.select(*(f"`{f.name}`" for f in kept), "ids").mapInArrow(run, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoplytics.llm import byte_encoding
 from shoplytics.llm.byte_encoding import Encoder, decode_documents, encode_documents, merge_alone, read_ranks
 from shoplytics.llm.jobs import tokenizer_file
+from shoplytics.llm.textbytes import ragged
 from shoplytics.llm.token_counts import SPLIT
 
 ODD_TEXTS = [None, "", " ", "a", "\n\n  x", "it's we'll 1234 !!?", "日本語 😀", "<|endoftext|>", "x" * 5000, " " * 5000 + "y", "\x1c\x85 z", "one two", "one two"]
@@ -65,3 +66,15 @@ def test_bytes_that_are_not_text_are_kept(spark, ranks):
     docs = spark.sql("select 1L doc_id, cast(x'61FF20C3' as string) text")
     assert [bytes(r.octets) for r in decode_documents(encode_documents(docs, ranks), ranks).collect()] == [b"a\xff \xc3"]
 
+
+
+def test_many_texts_are_decoded_in_runs(ranks, monkeypatch):
+    spelled = []
+    monkeypatch.setattr(byte_encoding, "SPELLED", 7)
+    monkeypatch.setattr(byte_encoding, "ragged", lambda starts, lengths: spelled.append(len(starts)) or ragged(starts, lengths))
+    texts, v = random_texts(50, 80), read_ranks(ranks)
+    ids, lengths = Encoder(v).encode(texts)
+    spelled.clear()
+    data, ends = byte_encoding.spell(v, ids, np.concatenate(([0], np.cumsum(lengths))))
+    assert [data[a:b].decode() for a, b in zip(ends[:-1], ends[1:])] == texts
+    assert max(spelled) == 7
