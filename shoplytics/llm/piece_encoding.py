@@ -26,6 +26,8 @@ SPACE = 0x2581
 #: Stands for a mark U+2581 that the text itself has; it is spelled in bytes, since the vocabulary's mark means a space.
 _OWN_MARK = 0x110000
 _NEVER = np.iinfo(np.int64).max
+#: Bytes of text that are encoded together; a task's memory is a multiple of this.
+SLICE_BYTES = 3 << 18
 
 
 @dataclass(frozen=True, eq=False)
@@ -252,7 +254,7 @@ def _encode(model: bytes, dropout: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary(model)
         for batch in batches:
-            for row, data, bounds in text_slices(batch.column(1), 2 << 20):
+            for row, data, bounds in text_slices(batch.column(1), SLICE_BYTES):
                 ids, lengths = encode(v, data, bounds, dropout, seed)
                 back, ends = decode(v, ids, lengths)
                 if not (np.array_equal(back, data) and np.array_equal(ends, bounds)):
