@@ -31,8 +31,8 @@ BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 #: Sets compared with one copy of a centre's text.
 GROUP = 500
-#: Counters that tell rare shingles from common ones, and the most sets that are counted.
-SLOTS, COUNTED = 1 << 20, 20_000
+#: Counters that tell rare shingles from common ones.
+SLOTS = 1 << 20
 
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _EDGES = (np.arange(BINS, dtype=np.float64) * (2.0 ** 64 / BINS)).astype(np.uint64)
@@ -153,6 +153,12 @@ def _count(words: int):
     return run
 
 
+def shingle_counts(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """In how many sets of all ``nodes`` the shingles of each ``slot`` occur."""
+    return (texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id").select("text")
+            .mapInArrow(_count(words), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")))
+
+
 def _rarest(words: int, percent: int, shared: int, common: np.ndarray):
     """The rarest shingles of each set: so many that two similar sets have ``shared`` of them in common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,14 +182,10 @@ def pairs_by_rare_shingles(nodes: DataFrame, texts: DataFrame, words: int, perce
     The shingles of all sets are put in one order, rare ones first. Two sets of
     sizes m and n that are similar have at least ``percent * (m + n) / (100 +
     percent)`` shingles in common, so the first of these stand near the front of
-    both. The order only decides how many pairs are tried, so counts from some
-    of the sets do.
+    both.
     """
     shared = 2 if percent >= 67 else 1
-    every = max(1, nodes.count() // COUNTED)
-    some = nodes.where(F.pmod(F.xxhash64("node"), F.lit(every)) == 0).select(F.col("node").alias("doc_id"))
-    counts = (texts.join(some, "doc_id").select("text").mapInArrow(_count(words), "slot long, n long")
-              .groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toArrow())
+    counts = shingle_counts(nodes, texts, words).where("n > 1").toArrow()
     common = np.zeros(SLOTS, np.uint8)
     common[counts["slot"].to_numpy()] = np.minimum(255, 8 * np.log2(counts["n"].to_numpy()))
     rare = written(nodes.join(texts.withColumnRenamed("doc_id", "node"), "node").select("node", "component", "text")

@@ -10,6 +10,12 @@ from shoplytics.llm import main_text, near_duplicates, piece_encoding
 from shoplytics.llm.jobs import tokenizer_file
 
 
+def test_rare_shingles_are_told_by_all_sets(spark):
+    texts = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit("two words").alias("text"))
+    counts = near_duplicates.shingle_counts(texts.select(F.col("doc_id").alias("node")), texts, 2)
+    assert [r.n for r in counts.collect()] == [50_000]
+
+
 def test_encoding_many_texts_takes_little_memory():
     draw = np.random.default_rng(5)
     words = ["".join(draw.choice(list("abcdehnorst"), draw.integers(2, 9))) for _ in range(5000)]
