@@ -24,6 +24,8 @@ from shoplytics.llm.samples import Adam
 
 PATH_BITS, WORD_BITS, HIDDEN = 256, 32, 16
 INPUTS = PATH_BITS + WORD_BITS + 3
+#: The words of a longer block weigh as much as those of a block of this many.
+FEW_WORDS = 12
 
 #: Elements that stand alone, that never show text, and that stay within a block.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -99,7 +101,7 @@ class _Blocks(HTMLParser):
                     break
                 if self.open[i][0] in CONTAINERS:
                     break
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))[:500]
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         self.open.append((tag, (self.open[-1][1] if self.open else 0) | _names(tag, names)))
         self.hidden += tag in HIDDEN_TAGS
         self.links += tag == "a"
@@ -166,9 +168,9 @@ def inputs(blocks: list[tuple[int, str, float]]) -> np.ndarray:
         bits = np.frombuffer(b"".join(path.to_bytes(PATH_BITS // 8, "little") for path, _, _ in blocks), np.uint8)
         x[:, :PATH_BITS] = np.unpackbits(bits.reshape(len(blocks), -1), axis=1, bitorder="little")
     for row, (_, text, linked) in zip(x, blocks):
-        words = text[:200].lower().split()[:12]
-        for word in words:
-            row[PATH_BITS + crc32(word.encode()) % WORD_BITS] += 0.1
+        words = text.lower().split()
+        counts = np.bincount(np.array([crc32(word.encode()) % WORD_BITS for word in words], np.int64), minlength=WORD_BITS)
+        row[PATH_BITS:PATH_BITS + WORD_BITS] = counts * (0.1 * min(1, FEW_WORDS / max(1, len(words))))
         row[-3:] = np.log1p(len(text)) / 8, linked, 1
     return x
 

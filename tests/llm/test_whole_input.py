@@ -16,6 +16,13 @@ def test_rare_shingles_are_told_by_all_sets(spark):
     assert [r.n for r in counts.collect()] == [50_000]
 
 
+def test_a_block_is_judged_by_all_its_words():
+    start = "one two three four five six seven eight nine ten eleven twelve "
+    a, b = (main_text.inputs([(0, start + end, 0.0)])[0] for end in ("subscribe " * 30, "newspaper " * 30))
+    assert not np.array_equal(a, b)
+    assert np.isclose(a[main_text.PATH_BITS:-3].sum(), 1.2) and np.isclose(b[main_text.PATH_BITS:-3].sum(), 1.2)
+
+
 def test_encoding_many_texts_takes_little_memory():
     draw = np.random.default_rng(5)
     words = ["".join(draw.choice(list("abcdehnorst"), draw.integers(2, 9))) for _ in range(5000)]
