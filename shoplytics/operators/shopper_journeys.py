@@ -72,12 +72,11 @@ def related_products(actions: DataFrame, n: int = 10) -> DataFrame:
     seen = (actions.where(F.col("click_product_id") >= 0)
             .select("session_id", F.col("click_product_id").alias("product_id")).distinct())
     sessions = seen.groupBy("product_id").agg(F.count(F.lit(1)).alias("sessions"))
-    other = seen.select("session_id", F.col("product_id").alias("related_product_id"))
+    # Pairs are many more than clicks, so they carry these counts and are shuffled only once.
+    seen = seen.join(sessions, "product_id")
+    other = seen.select("session_id", F.col("product_id").alias("related_product_id"), F.col("sessions").alias("others"))
     shared = (seen.join(other, "session_id").where(F.col("product_id") < F.col("related_product_id"))
-              .groupBy("product_id", "related_product_id").agg(F.count(F.lit(1)).alias("shared_sessions"))
-              .join(sessions, "product_id")
-              .join(sessions.select(F.col("product_id").alias("related_product_id"), F.col("sessions").alias("others")),
-                    "related_product_id")
+              .groupBy("product_id", "related_product_id", "sessions", "others").agg(F.count(F.lit(1)).alias("shared_sessions"))
               .withColumn("similarity", F.col("shared_sessions") / (F.col("sessions") + F.col("others") - F.col("shared_sessions"))))
     both = shared.select("product_id", "related_product_id", "shared_sessions", "similarity").unionByName(
         shared.select(F.col("related_product_id").alias("product_id"), F.col("product_id").alias("related_product_id"),
