@@ -14,7 +14,7 @@ from shoplytics.operators.session_table import session_table
 from shoplytics.operators.trending import daily_product_summaries, trending_products
 from shoplytics.session import checkpoint_root
 from shoplytics.sources.catalog import append_table, replace_table, stored_table, table_location
-from shoplytics.sources.tables import read_table
+from shoplytics.sources.tables import parts_of, read_table
 
 ACTIONS_TABLE = "user_actions"
 ACTIONS_QUARANTINE_TABLE = "user_actions_quarantine"
@@ -27,7 +27,7 @@ PRODUCT_SUMMARIES_TABLE = "daily_product_summaries"
 CATEGORY_LOADS_TABLE = "category_loads"
 CATEGORY_TOTALS_TABLE = "category_totals"
 # Bytes of raw actions for each bucket of the tables stored by session.
-BYTES_PER_BUCKET = 128 << 20
+BYTES_PER_BUCKET = 16 << 20
 DIMENSION_TABLES = ("user_info", "product_info", "city_info")
 
 
@@ -113,7 +113,7 @@ def run_session_table(spark: SparkSession, folder: str) -> DataFrame:
     any later report by session is.
     """
     raw = read_table(spark, folder, "user_visit_action")
-    buckets = 8 + int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // BYTES_PER_BUCKET
+    buckets = 7 + parts_of(raw, BYTES_PER_BUCKET)
     actions = replace_table(raw, SESSION_ACTIONS_TABLE, bucket_by="session_id", buckets=buckets)
     return replace_table(session_table(actions), SESSIONS_TABLE, bucket_by="session_id", buckets=buckets)
 

@@ -43,6 +43,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return check_schema(df, TABLES[name], name)
 
 
+def parts_of(table: DataFrame, size: int) -> int:
+    """How many parts of about ``size`` stored bytes the files of ``table`` make, at least one."""
+    return 1 + int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // size
+
+
 def read_catalog_table(spark: SparkSession, name: str, kind: str | None = None) -> DataFrame:
     """Read catalog table ``name`` and check it against the schema of raw table ``kind``
     (by default the table's own name)."""

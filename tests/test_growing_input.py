@@ -14,6 +14,14 @@ from tests.builders import actions
 from tests.test_plans import plan_text
 
 
+def test_sessions_are_stored_in_small_buckets(spark, folder, monkeypatch):
+    monkeypatch.setattr(table_jobs, "BYTES_PER_BUCKET", table_jobs.BYTES_PER_BUCKET >> 7)
+    assert table_jobs.run_session_table(spark, folder).count() == 20_000
+    files = stored_table(spark, table_jobs.SESSIONS_TABLE).select(F.input_file_name()).distinct().count()
+    # A bucket of more than 16 MB of stored actions takes more memory to sort than a task should have.
+    assert files >= 7 + (2 << 20) // (16 << 13)
+
+
 def test_pairs_of_products_are_not_joined_again_once_counted(spark):
     log = actions(spark, [{"session_id": f"s{s}", "click_product_id": p} for s in range(9) for p in range(s % 4 + 1)])
     above, _, _ = plan_text(related_products(log)).partition("HashAggregate")
