@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.session import new_run_folder, stream_session
-from shoplytics.sources.tables import read_table, read_table_stream
+from shoplytics.sources.tables import parts_of, read_table, read_table_stream
 from shoplytics.streaming import ad_job, ad_streams, blacklist_stream, click_streams, text_streams
 from shoplytics.streaming.results import StreamFolders
 
@@ -20,15 +20,16 @@ TO_THE_END = {"availableNow": True}
 FILES_PER_BATCH = 256
 # Bytes of input for each partition of a query's state.
 BYTES_PER_PARTITION = 64 << 20
+# The same for text whose every word is counted in several windows.
+TEXT_BYTES_PER_PARTITION = 1 << 20
 
 
 class Run:
     """One run of a job: a session for its streams, its folders, and the tables it reads."""
 
-    def __init__(self, spark: SparkSession, folder: str, job: str, largest: str) -> None:
-        size = read_table(spark, folder, largest)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        partitions = max(spark.sparkContext.defaultParallelism, int(str(size)) // BYTES_PER_PARTITION)
-        self.spark, self.folder = stream_session(spark, partitions), folder
+    def __init__(self, spark: SparkSession, folder: str, job: str, largest: str, size: int = BYTES_PER_PARTITION) -> None:
+        self.partitions = max(spark.sparkContext.defaultParallelism, parts_of(read_table(spark, folder, largest), size))
+        self.spark, self.folder = stream_session(spark, self.partitions), folder
         run = new_run_folder(spark, job)
         self.folders = StreamFolders(checkpoint=f"{run}/checkpoint", output=f"{run}/output")
 
@@ -134,8 +135,10 @@ def run_clicks_matched_to_impressions(spark: SparkSession, folder: str) -> DataF
 
 def run_sliding_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts per 12-second window sliding by 4 seconds, from the text stream."""
-    run = Run(spark, folder, "sliding_word_count", "text_lines")
-    _finish(text_streams.start_sliding_word_count(run.stream("text_lines"), run.folders, TO_THE_END))
+    run = Run(spark, folder, "sliding_word_count", "text_lines", TEXT_BYTES_PER_PARTITION)
+    # Lines are dealt out before they become words, since a single file can hold very many.
+    lines = run.stream("text_lines").repartition(run.partitions, "line_id")
+    _finish(text_streams.start_sliding_word_count(lines, run.folders, TO_THE_END))
     return text_streams.sliding_word_count_view(run.spark, run.folders)
 
 

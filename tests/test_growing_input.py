@@ -22,6 +22,12 @@ def test_sessions_are_stored_in_small_buckets(spark, folder, monkeypatch):
     assert files >= 7 + (2 << 20) // (16 << 13)
 
 
+def test_text_streams_have_state_for_every_megabyte(spark, folder, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext.__class__, "defaultParallelism", 1)
+    run = stream_jobs.Run(spark, folder, "words", "text_lines", stream_jobs.TEXT_BYTES_PER_PARTITION)
+    assert run.partitions >= 3 and run.spark.conf.get("spark.sql.shuffle.partitions") == str(run.partitions)
+
+
 def test_pairs_of_products_are_not_joined_again_once_counted(spark):
     log = actions(spark, [{"session_id": f"s{s}", "click_product_id": p} for s in range(9) for p in range(s % 4 + 1)])
     above, _, _ = plan_text(related_products(log)).partition("HashAggregate")
