@@ -13,7 +13,7 @@ EVERYTHING = -1
 TIE_PARTS = 64
 
 
-def product_recommendations(actions: DataFrame, n: int = 10) -> DataFrame:
+def product_recommendations(actions: DataFrame, n: int = 10, parts: int | None = None) -> DataFrame:
     """For each user, the ``n`` products they are likeliest to click next among those they haven't clicked.
 
     A product's chance is its share of its category's clicks, times how often the
@@ -22,7 +22,8 @@ def product_recommendations(actions: DataFrame, n: int = 10) -> DataFrame:
 
     Of a category in which a user knows ``m`` products, only the ``m + n`` most
     clicked can matter, so candidates grow with the clicks and not with users
-    times products.
+    times products. They are many times larger than what they are made from, so
+    for a long log users should be dealt into ``parts``, more for more clicks.
     """
     clicks = (actions.where(F.col("click_product_id") >= 0)
               .groupBy("user_id", F.col("click_product_id").alias("product_id"), F.col("click_category_id").alias("category_id"))
@@ -34,6 +35,8 @@ def product_recommendations(actions: DataFrame, n: int = 10) -> DataFrame:
     habits = (seen.join(products.select("product_id", "category_id"), "product_id")
               .select("user_id", "clicks", F.explode(F.array(F.coalesce("category_id", F.lit(EVERYTHING)), F.lit(EVERYTHING))).alias("list"))
               .groupBy("user_id", "list").agg(F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("known")))
+    if parts:
+        habits = habits.repartition(parts, "user_id")
     wanted = habits.select("user_id", "list", F.when(F.col("list") == EVERYTHING, 0).otherwise(F.col("clicks")).alias("leaning"),
                            F.explode(F.sequence(F.lit(1).cast("long"), F.col("known") + n)).alias("place"))
     score = F.col("leaning") * F.col("share") + PRIOR_CLICKS * F.col("overall_share")
