@@ -9,6 +9,7 @@ returns the final state of its result. Run with a processing-time trigger
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplytics.session import new_run_folder, stream_session
 from shoplytics.sources.tables import parts_of, read_table, read_table_stream
@@ -128,8 +129,10 @@ def run_clicks_matched_to_impressions(spark: SparkSession, folder: str) -> DataF
     """Each click with the impressions of its ad in its area just before, to find clicks that none explains."""
     run = Run(spark, folder, "matched_impressions", "ads_log")
     clicks = ad_streams.parse_stream(run.stream("ads_log"))
+    # Each report answers for several minutes; those of an ad's hour come together first, so that they are summed before they move again.
+    reports = run.stream("ad_impressions").repartition(run.partitions, "area", "ad_id", F.date_trunc("hour", "minute"))
     _finish(ad_streams.start_ingest(run.stream("ads_log"), run.folders, TO_THE_END),
-            click_streams.start_impression_matches(clicks, run.stream("ad_impressions"), run.folders, TO_THE_END))
+            click_streams.start_impression_matches(clicks, reports, run.folders, TO_THE_END))
     return click_streams.matched_clicks_view(ad_streams.ingested_clicks_view(run.spark, run.folders), run.folders)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplytics.functions.ads import click_columns, parses
+from shoplytics.functions.ads import MAX_MILLIS, click_columns, parses
 from shoplytics.streaming.results import StreamFolders, appended_rows, committed_batches, start_appending, start_counting, state_rows
 
 #: How far records may come out of order before a stream forgets what it would need for them.
@@ -79,37 +79,49 @@ def billing_view(spark: SparkSession, banned: DataFrame, folders: StreamFolders)
 
 # --- impressions before a click -------------------------------------------
 
-MATCHES = "record_id bigint, minute timestamp, impressions bigint"
+MATCHES = "minute timestamp, area string, ad_id string, clicks bigint, impressions bigint, last_shown timestamp"
+# Only minutes that have both clicks and impressions tell more than their absence.
+MATCHED = "clicks > 0 AND impressions IS NOT NULL"
+
+
+def _minute_number(instant: str) -> F.Column:
+    return F.floor(F.unix_seconds(instant) / 60)
+
+
+def _minute(number: F.Column) -> F.Column:
+    """The instant at which a minute starts, by its number since 1970; null if no timestamp can hold it."""
+    return F.when(F.abs(number) <= MAX_MILLIS // 60_000, F.timestamp_seconds(number * 60))
 
 
 def start_impression_matches(clicks: DataFrame, impressions: DataFrame, folders: StreamFolders, trigger: dict,
                              minutes: int = 10, disorder: str = DISORDER) -> StreamingQuery:
-    """Match clicks to the reports of their ad and area in the ``minutes`` before, whichever stream runs ahead.
+    """Match minutes with clicks to the reports of their ad and area in the ``minutes`` before, whichever stream runs ahead.
 
-    Each side waits in the join's state for the other one, until ``disorder`` has
-    passed. Both are also keyed by spans of time, so a click is compared with the reports
-    of two short spans and not with all those of its ad.
+    A click asks for its own minute, and a report answers for its minute and those after it.
+    Both meet in one sum for each area, ad and minute, so a busy ad costs no more than its minutes,
+    however many clicks and reports they hold. A minute leaves the state when ``disorder`` has passed.
     """
-    span = (minutes + 1) * 60
-
-    def number(instant: str) -> F.Column:
-        return F.floor(F.unix_seconds(instant) / span)
-
-    asked = (clicks.withWatermark("click_ts", disorder)
-             .select("record_id", "click_ts", "area", "ad_id", F.explode(F.array(number("click_ts"), number("click_ts") - 1)).alias("span")))
-    reports = (impressions.withWatermark("minute", disorder)
-               .select("minute", "impressions", F.col("area").alias("shown_area"), F.col("ad_id").alias("shown_ad"), number("minute").alias("shown_span")))
-    last = F.timestamp_seconds(F.unix_seconds("click_ts") - F.pmod(F.unix_seconds("click_ts"), F.lit(60)))
-    same = ((F.col("area") == F.col("shown_area")) & (F.col("ad_id") == F.col("shown_ad")) & (F.col("span") == F.col("shown_span"))
-            & F.col("minute").between(last - F.expr(f"INTERVAL {minutes} MINUTES"), last)
-            # The same range in terms of the event times alone, by which old state is dropped.
-            & (F.col("minute") <= F.col("click_ts")) & (F.col("minute") > F.col("click_ts") - F.expr(f"INTERVAL {minutes + 1} MINUTES")))
-    return start_appending(asked.join(reports, same).select("record_id", "minute", "impressions"), folders, "matches", trigger)
+    asked = (clicks.select(_minute(_minute_number("click_ts")).alias("minute"), "area", "ad_id", F.lit(1).alias("click"),
+                           F.lit(None).cast("bigint").alias("impressions"), F.lit(None).cast("timestamp").alias("shown"))
+             .where("minute IS NOT NULL"))
+    number = _minute_number("shown")
+    answered = (impressions.select("area", "ad_id", "impressions", F.col("minute").alias("shown"))
+                .withColumn("number", F.explode(F.sequence(number, number + minutes)))
+                .select(_minute(F.col("number")).alias("minute"), "area", "ad_id", F.lit(None).cast("int").alias("click"), "impressions", "shown")
+                .where("minute >= shown"))
+    matches = (asked.withWatermark("minute", disorder).unionByName(answered.withWatermark("minute", disorder))
+               .groupBy("minute", "area", "ad_id")
+               .agg(F.count("click").alias("clicks"), F.sum("impressions").alias("impressions"),
+                    F.max(F.when(F.col("impressions") > 0, F.col("shown"))).alias("last_shown")))
+    return start_appending(matches.where(MATCHED), folders, "matches", trigger)
 
 
 def matched_clicks_view(clicks: DataFrame, folders: StreamFolders) -> DataFrame:
     """All ``clicks`` with the impressions found for them so far and the last minute that had any."""
-    matches = appended_rows(clicks.sparkSession, folders, "matches", MATCHES).groupBy("record_id").agg(
-        F.sum("impressions").alias("impressions"), F.max(F.when(F.col("impressions") > 0, F.col("minute"))).alias("last_shown"))
-    return (clicks.join(matches, "record_id", "left")
+    spark = clicks.sparkSession
+    waiting = state_rows(spark, folders, "matches", MATCHES,
+                         {"minute": "key.minute", "area": "key.area", "ad_id": "key.ad_id", "clicks": "value.count",
+                          "impressions": "value.sum", "last_shown": "value.max"})
+    matches = appended_rows(spark, folders, "matches", MATCHES).unionByName(waiting.where(MATCHED)).drop("clicks")
+    return (clicks.withColumn("minute", _minute(_minute_number("click_ts"))).join(matches, ["minute", "area", "ad_id"], "left")
             .select("record_id", "click_ts", "area", "ad_id", F.coalesce("impressions", F.lit(0)).alias("impressions"), "last_shown"))

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from shoplytics.functions.ads import MAX_MILLIS
 from shoplytics.operators import ad_analytics, ad_clicks, words
 from shoplytics.plans import result_sql
 from shoplytics.schemas import ADS_LOG
@@ -313,6 +314,50 @@ def test_closed_chains_leave_the_state_and_stay_billed(live):
     assert live.read.format("statestore").load(folders.state("billed")).count() == 1
 
 
+def match_impressions(live, log_parts, reports, **options):
+    """Match a log to made-up reports of area N, one file a micro-batch; the matched clicks and how many minutes wait."""
+    folder, folders = written("ads_log", log_parts), new_folders()
+    write_parts(folder, "ad_impressions", [pa.Table.from_pylist(
+        [{"report_id": 1000 * i + j, "minute": minute, "area": "N", "ad_id": ad, "impressions": shown} for j, (minute, ad, shown) in enumerate(part)],
+        schema=pa.schema([("report_id", pa.int64()), ("minute", pa.timestamp("us", tz="UTC")), ("area", pa.string()), ("ad_id", pa.string()),
+                          ("impressions", pa.int64())])) for i, part in enumerate(reports)])
+    log = read_table_stream(live, folder, "ads_log", max_files_per_trigger=1)
+    matching = click_streams.start_impression_matches(ad_streams.parse_stream(log), read_table_stream(live, folder, "ad_impressions", max_files_per_trigger=1),
+                                                      folders, TO_THE_END, **options)
+    finish(ad_streams.start_ingest(log, folders, TO_THE_END), matching)
+    matched = click_streams.matched_clicks_view(ad_streams.ingested_clicks_view(live, folders), folders)
+    return matched, sum(operator["numRowsTotal"] for operator in matching.lastProgress["stateOperators"])
+
+
+def test_a_busy_ad_costs_its_minutes_and_not_its_pairs(live):
+    noon, second = utc(2025, 3, 14, 12), dt.timedelta(seconds=1)
+    clicks = [(noon, noon + n % 60 * second, "1") for n in range(300)]
+    matched, waiting = match_impressions(live, log_of([clicks]), [[(noon, "1", 2)] * 200])
+    assert matched.groupBy("ad_id", "impressions").count().collect() == [("1", 400, 300)]
+    assert waiting == 11
+
+
+def test_closed_minutes_leave_the_state_and_stay_matched(live):
+    noon, minute, day = utc(2025, 3, 14, 12), dt.timedelta(minutes=1), dt.timedelta(days=1)
+    clicks = [[(noon, noon, "1"), (noon, noon + 10 * minute, "1"), (noon, noon + 11 * minute, "1")], [(noon + day, noon + day, "1")]]
+    # The second report is not of a whole minute, so noon's click came before it.
+    reports = [[(noon, "1", 5), (noon + minute / 2, "1", 7), (noon + minute, "1", None)], [(noon + day, "1", 0)]]
+    matched, waiting = match_impressions(live, log_of(clicks), reports, disorder="1 hour")
+    naive = noon.replace(tzinfo=None)
+    assert rows(matched.select("record_id", "impressions", "last_shown")) == [
+        (0, 5, naive), (1, 12, naive + minute / 2), (10, 0, None), (2, 0, None)]
+    assert waiting == 11
+
+
+def test_clicks_at_the_ends_of_time_find_no_impressions(live):
+    noon = utc(2025, 3, 14, 12)
+    # Made-up messages with the first and the last instant that a timestamp holds.
+    log = pa.Table.from_pylist([{"record_id": n, "partition": 0, "offset": n, "arrival_ts": noon, "value": f"{sign}{MAX_MILLIS},N,C,u,1"}
+                                for n, sign in enumerate(("-", ""))], schema=LOG_SCHEMA)
+    matched, _ = match_impressions(live, [log], [[(-MAX_MILLIS * 1000, "1", 3), (noon, "1", 3), (MAX_MILLIS * 1000, "1", 3)]])
+    assert rows(matched.select("record_id", "impressions", "last_shown")) == [(0, 0, None), (1, 0, None)]
+
+
 def test_days_close_for_clicks_that_come_too_late(live):
     day, hour = utc(2025, 3, 14), dt.timedelta(hours=1)
     before = day - hour
